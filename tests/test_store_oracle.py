@@ -1,0 +1,27 @@
+"""Every point-in-time job against a brute-force range-join reference in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same, duck_query
+from tests.conftest import data_dir
+from tidemark.jobs import store as jobs
+from tidemark.plans.sql import reference_sql
+
+KEYS = {
+    "data_bounds": [],
+    "reference_calendar": ["reference_date"],
+    "usage_account_day": ["account_id", "usage_date"],
+    "build_report": [],
+}
+SPINE_KEY = ["reference_date", "account_id"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference(spark, folder, name):
+    source = data_dir(folder)
+    expected = duck_query(source, reference_sql()[name])
+    got = getattr(jobs, name)(spark, source)
+    assert_same(got, expected, KEYS.get(name, SPINE_KEY))

@@ -294,7 +294,11 @@ def open_ticket_deltas(tickets: DataFrame, cal: Calendar) -> DataFrame:
     are summed per (account, k) so long-open tickets are never exploded.
     """
     k_open = F.greatest(cal.first_index_after_instant(F.col("opened_at")), F.lit(0)).cast("int")
-    k_close = F.greatest(cal.first_index_after_instant(F.col("closed_at")), F.lit(0)).cast("int")
+    # greatest() skips nulls, so a ticket still open keeps a null closing index.
+    k_close = F.when(
+        F.col("closed_at").isNotNull(),
+        F.greatest(cal.first_index_after_instant(F.col("closed_at")), F.lit(0)),
+    ).cast("int")
     live = tickets.select("account_id", k_open.alias("k_open"), k_close.alias("k_close")).where(
         F.col("k_close").isNull() | (F.col("k_close") > F.col("k_open"))
     )
