@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 DEFAULT_BUCKETS = 512
 
 
@@ -44,9 +46,11 @@ def cumulative(
     edges = counted.groupBy(*keys).agg(
         F.percentile_approx(F.col(value), probs, 10 * buckets).alias("_edges")
     )
-    bucketed = counted.join(edges, keys, "inner").select(
-        *keys, value, *names,
-        F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value))).alias("_bucket"),
+    bucketed = cut_lineage(
+        counted.join(edges, keys, "inner").select(
+            *keys, value, *names,
+            F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value))).alias("_bucket"),
+        )
     )
     per_bucket = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(n).alias(f"size_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
 # coalescing, skew splitting and broadcast conversion of sides measured small).
@@ -15,8 +15,14 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Cap rendered plan text; jobs with many self-joins otherwise spend
+    # driver memory on plan strings.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
+# Used only when a session is created here without a memory setting.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(
     master: str | None = None,
@@ -32,7 +38,9 @@ def build_session(
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in (conf or {}).items():
+    conf = dict(conf or {})
+    conf.setdefault("spark.driver.memory", LOCAL_DRIVER_MEMORY)
+    for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -52,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a derived table feeds several self-joins, so later plans (and
+    recomputation after a lost executor) start from the written data.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
