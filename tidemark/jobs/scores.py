@@ -85,7 +85,7 @@ def mrr_outcome_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         "model_name", OUTCOME_NAMES.alias("outcome"), bin_.alias("bin"), "m"
     )
     counts = binned.groupBy("model_name", "outcome", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    medians = exact_quantiles(binned, ["model_name", "outcome", "bin"], "m", [0.5]).select(
+    medians = exact_quantiles(binned, ["model_name", "outcome", "bin"], "m", [0.5], midpoint_mean=True).select(
         "model_name", "outcome", "bin", F.col("m").alias("median_mrr")
     )
     return counts.join(medians, ["model_name", "outcome", "bin"])

@@ -126,14 +126,22 @@ def _average_precision(df: DataFrame, keys: list[str], score: str, label: str) -
     )
 
 
-def _lerp(a: Column, b: Column, t: Column) -> Column:
-    """Linear interpolation, exact at both ends (as numpy's quantile does)."""
+def _lerp(a: Column, b: Column, t: Column, midpoint_mean: bool = False) -> Column:
+    """Linear interpolation, exact at both ends (as numpy's quantile does).
+
+    With ``midpoint_mean`` a point halfway between two values is their mean,
+    the usual definition of a median of an even count.
+    """
     diff = b - a
-    return F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t)
+    out = F.when(t >= 0.5, b - diff * (1 - t)).otherwise(a + diff * t)
+    if midpoint_mean:
+        out = F.when(t == 0.5, (a + b) / 2).otherwise(out)
+    return out
 
 
 def exact_quantiles(
-    df: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int = DEFAULT_BUCKETS,
+    midpoint_mean: bool = False,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
@@ -142,11 +150,11 @@ def exact_quantiles(
     the requested order statistics are read row by row.
     """
     df, inner = _grouped(df, keys)
-    return _ungrouped(_exact_quantiles(df, inner, value, probs, buckets), keys)
+    return _ungrouped(_exact_quantiles(df, inner, value, probs, buckets, midpoint_mean), keys)
 
 
 def _exact_quantiles(
-    df: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int
+    df: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int, midpoint_mean: bool
 ) -> DataFrame:
     data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias(value))
     cum = cumulative(data, keys, value, {"n": F.lit(1)}, buckets)
@@ -176,11 +184,11 @@ def _exact_quantiles(
     out = targets.join(lo, [*keys, "q", "_lo"]).join(hi, [*keys, "q", "_hi"])
     return out.select(
         *keys, "q",
-        _lerp(F.col("_a"), F.col("_b"), F.col("_h") - F.col("_lo")).alias(value),
+        _lerp(F.col("_a"), F.col("_b"), F.col("_h") - F.col("_lo"), midpoint_mean).alias(value),
         F.col("total_n").cast("bigint").alias("n"),
     )
 
 
 def median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
-    return exact_quantiles(df, keys, value, [0.5]).drop("q")
+    return exact_quantiles(df, keys, value, [0.5], midpoint_mean=True).drop("q")
