@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import outcome_rows, scored_outcomes as _scored, workspace
 from tidemark.operators.ranking import exact_quantiles
 from tidemark.plans import economics, evaluation, outcomes, registry
-from tidemark.plans.outcomes import OUTCOME_NAMES
+from tidemark.plans.outcomes import outcome_name
 from tidemark.sources.storage import path_exists, read_parquet, write_parquet
 
 MODEL = ["model_name"]
@@ -82,7 +82,7 @@ def mrr_outcome_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         F.least(F.floor((x - F.col("lo")) / width) + 1, F.lit(30))
     ).cast("int")
     binned = rows.join(lo, "model_name").select(
-        "model_name", OUTCOME_NAMES.alias("outcome"), bin_.alias("bin"), "m"
+        "model_name", outcome_name().alias("outcome"), bin_.alias("bin"), "m"
     )
     counts = binned.groupBy("model_name", "outcome", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     medians = exact_quantiles(binned, ["model_name", "outcome", "bin"], "m", [0.5], midpoint_mean=True).select(

@@ -182,16 +182,18 @@ def top_risk_accounts(prediction_log: DataFrame, accounts: DataFrame, k: int = 5
     )
 
 
-OUTCOME_NAMES = (
-    F.when(F.col("decision") & F.col("label"), "caught")
-    .when(F.col("decision") & ~F.col("label"), "false_alarm")
-    .when(~F.col("decision") & F.col("label"), "missed")
-    .otherwise("quiet")
-)
+def outcome_name() -> Column:
+    """caught / false_alarm / missed / quiet from the stored decision and the label."""
+    return (
+        F.when(F.col("decision") & F.col("label"), "caught")
+        .when(F.col("decision") & ~F.col("label"), "false_alarm")
+        .when(~F.col("decision") & F.col("label"), "missed")
+        .otherwise("quiet")
+    )
 
 
 def confusion_outcomes(scored: DataFrame) -> DataFrame:
-    counts = scored.groupBy("model_name", "version", OUTCOME_NAMES.alias("outcome")).agg(
+    counts = scored.groupBy("model_name", "version", outcome_name().alias("outcome")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     total = F.sum("rows").over(Window.partitionBy("model_name", "version"))

@@ -21,11 +21,18 @@ def store_query(final_select: str) -> str:
     return _read("store_prelude") + "\n" + final_select
 
 
+def _blocks(name: str) -> dict[str, str]:
+    out = {}
+    for block in _read(name).split("-- name: ")[1:]:
+        query, _, body = block.partition("\n")
+        out[query.strip()] = body.strip()
+    return out
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
-    finals = _read("store_queries")
-    out: dict[str, str] = {}
-    for block in finals.split("-- name: ")[1:]:
-        name, _, body = block.partition("\n")
-        out[name.strip()] = store_query(body.strip())
+    out = {name: store_query(body) for name, body in _blocks("store_queries").items()}
+    model = _read("model_prelude")
+    for name, body in _blocks("model_queries").items():
+        out[name] = store_query(model + "\n" + body)
     return out

@@ -31,3 +31,84 @@ SELECT count(DISTINCT reference_date) AS reference_dates, count(*) AS rows,
        coalesce(100.0 * count(*) FILTER (WHERE churned_in_horizon) / nullif(count(churned_in_horizon), 0), 0)
            AS base_rate_pct
 FROM lab
+-- name: table_row_counts
+SELECT 'accounts' AS table_name, (SELECT count(*) FROM accounts) AS row_count
+UNION ALL SELECT 'usage_daily', (SELECT count(*) FROM usage_daily)
+UNION ALL SELECT 'support_tickets', (SELECT count(*) FROM support_tickets)
+UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices)
+UNION ALL SELECT 'nps_responses', (SELECT count(*) FROM nps_responses)
+UNION ALL SELECT 'account_events', (SELECT count(*) FROM account_events)
+UNION ALL SELECT 'prediction_log', (SELECT count(*) FROM prediction_log)
+UNION ALL SELECT 'training_runs', (SELECT count(*) FROM training_runs)
+UNION ALL SELECT 'model_versions', (SELECT count(*) FROM model_versions)
+UNION ALL SELECT 'evaluations', (SELECT count(*) FROM evaluations)
+-- name: clean_sources
+, known AS (SELECT DISTINCT account_id FROM accounts),
+u_d AS (SELECT DISTINCT * FROM usage_daily),
+t_l AS (SELECT * FROM tickets_d QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC, closed_at DESC NULLS LAST) = 1),
+i_d AS (SELECT DISTINCT invoice_id, account_id, issued_at, due_at, paid_at, amount_eur, lower(trim(status)) AS status FROM invoices),
+n_d AS (SELECT DISTINCT * FROM nps_responses),
+e_d AS (SELECT DISTINCT event_id, account_id, occurred_at, lower(trim(event_type)) AS event_type, detail FROM account_events),
+tagged AS (
+    SELECT 'usage_daily' AS table_name, CASE
+        WHEN account_id NOT IN (SELECT account_id FROM known) THEN 'orphan'
+        WHEN coalesce(active_users, 0) < 0 OR coalesce(sessions, 0) < 0 OR coalesce(api_calls, 0) < 0
+          OR coalesce(features_used, 0) < 0 OR coalesce(error_events, 0) < 0 THEN 'negative_count' END AS rule
+    FROM u_d
+    UNION ALL
+    SELECT 'support_tickets', CASE
+        WHEN account_id NOT IN (SELECT account_id FROM known) THEN 'orphan'
+        WHEN priority IS NULL OR priority NOT IN ('p1', 'p2', 'p3') THEN 'bad_priority'
+        WHEN closed_at < opened_at THEN 'closed_before_open'
+        WHEN satisfaction IS NOT NULL AND satisfaction NOT BETWEEN 1 AND 5 THEN 'bad_satisfaction' END
+    FROM t_l
+    UNION ALL
+    SELECT 'invoices', CASE
+        WHEN account_id NOT IN (SELECT account_id FROM known) THEN 'orphan'
+        WHEN status IS NULL OR status NOT IN ('paid', 'open', 'failed', 'written_off') THEN 'bad_status' END
+    FROM i_d
+    UNION ALL
+    SELECT 'nps_responses', CASE
+        WHEN account_id NOT IN (SELECT account_id FROM known) THEN 'orphan'
+        WHEN score IS NULL OR score NOT BETWEEN 0 AND 10 THEN 'bad_score' END
+    FROM n_d
+    UNION ALL
+    SELECT 'account_events', CASE
+        WHEN account_id NOT IN (SELECT account_id FROM known) THEN 'orphan'
+        WHEN event_type IS NULL OR event_type NOT IN ('signup', 'plan_upgrade', 'plan_downgrade', 'seat_increase',
+            'seat_decrease', 'champion_left', 'renewal', 'qbr_held', 'churn') THEN 'bad_event_type' END
+    FROM e_d
+),
+removed AS (
+    SELECT table_name, rule, count(*) AS rows FROM tagged WHERE rule IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT 'accounts', 'duplicate', (SELECT count(*) FROM accounts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts))
+    UNION ALL SELECT 'usage_daily', 'duplicate', (SELECT count(*) FROM usage_daily) - (SELECT count(*) FROM u_d)
+    UNION ALL SELECT 'support_tickets', 'duplicate', (SELECT count(*) FROM support_tickets) - (SELECT count(*) FROM tickets_d)
+    UNION ALL SELECT 'support_tickets', 'superseded', (SELECT count(*) FROM tickets_d) - (SELECT count(*) FROM t_l)
+    UNION ALL SELECT 'invoices', 'duplicate', (SELECT count(*) FROM invoices) - (SELECT count(*) FROM i_d)
+    UNION ALL SELECT 'nps_responses', 'duplicate', (SELECT count(*) FROM nps_responses) - (SELECT count(*) FROM n_d)
+    UNION ALL SELECT 'account_events', 'duplicate', (SELECT count(*) FROM account_events) - (SELECT count(*) FROM e_d)
+)
+SELECT table_name, rule, CAST(rows AS BIGINT) AS rows FROM removed WHERE rows > 0
+-- name: source_quality_report
+, known AS (SELECT DISTINCT account_id FROM accounts),
+checks AS (
+    SELECT 'accounts' AS table_name, 'bad_segment' AS "check", count(*) FILTER (WHERE segment IS NULL OR segment NOT IN ('smb', 'mid_market', 'enterprise')) AS violations FROM accounts
+    UNION ALL SELECT 'accounts', 'seats_not_positive', count(*) FILTER (WHERE seats <= 0) FROM accounts
+    UNION ALL SELECT 'accounts', 'mrr_negative', count(*) FILTER (WHERE mrr_eur < 0) FROM accounts
+    UNION ALL SELECT 'accounts', 'churn_not_after_signup', count(*) FILTER (WHERE churn_date <= signup_date) FROM accounts
+    UNION ALL SELECT 'usage_daily', 'negative_count', count(*) FILTER (WHERE active_users < 0 OR sessions < 0 OR api_calls < 0 OR features_used < 0 OR error_events < 0) FROM usage_daily
+    UNION ALL SELECT 'usage_daily', 'duplicate_key', count(*) - (SELECT count(*) FROM (SELECT DISTINCT account_id, workspace_id, usage_date FROM usage_daily)) FROM usage_daily
+    UNION ALL SELECT 'support_tickets', 'bad_priority', count(*) FILTER (WHERE priority IS NULL OR priority NOT IN ('p1', 'p2', 'p3')) FROM support_tickets
+    UNION ALL SELECT 'support_tickets', 'bad_satisfaction', count(*) FILTER (WHERE satisfaction IS NOT NULL AND satisfaction NOT BETWEEN 1 AND 5) FROM support_tickets
+    UNION ALL SELECT 'support_tickets', 'orphan', count(*) FILTER (WHERE account_id NOT IN (SELECT account_id FROM known)) FROM support_tickets
+    UNION ALL SELECT 'invoices', 'bad_status', count(*) FILTER (WHERE status IS NULL OR status NOT IN ('paid', 'open', 'failed', 'written_off')) FROM invoices
+    UNION ALL SELECT 'invoices', 'duplicate_key', count(*) - count(DISTINCT invoice_id) FROM invoices
+    UNION ALL SELECT 'invoices', 'orphan', count(*) FILTER (WHERE account_id NOT IN (SELECT account_id FROM known)) FROM invoices
+    UNION ALL SELECT 'nps_responses', 'bad_score', count(*) FILTER (WHERE score IS NULL OR score NOT BETWEEN 0 AND 10) FROM nps_responses
+    UNION ALL SELECT 'nps_responses', 'orphan', count(*) FILTER (WHERE account_id NOT IN (SELECT account_id FROM known)) FROM nps_responses
+    UNION ALL SELECT 'account_events', 'bad_event_type', count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('signup', 'plan_upgrade', 'plan_downgrade', 'seat_increase', 'seat_decrease', 'champion_left', 'renewal', 'qbr_held', 'churn')) FROM account_events
+    UNION ALL SELECT 'account_events', 'orphan', count(*) FILTER (WHERE account_id NOT IN (SELECT account_id FROM known)) FROM account_events
+    UNION ALL SELECT 'model_versions', 'extra_production', coalesce(sum(n - 1), 0) FROM (SELECT model_name, count(*) AS n FROM model_versions WHERE stage = 'production' GROUP BY model_name)
+)
+SELECT table_name, "check", CAST(violations AS BIGINT) AS violations FROM checks
