@@ -14,44 +14,39 @@ MAX_LATENESS_DAYS = 60
 
 
 # -- usage ------------------------------------------------------------------
-USAGE_DELTA = (
-    "account_id string, usage_date date, active_users bigint, sessions bigint, api_calls bigint, "
-    "features_used int, error_events bigint, workspaces bigint"
-)
+USAGE_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["usage_daily"].fields)
 
 
 def usage_rows(stream: DataFrame, accounts: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
-    """Usable usage rows of a stream: on time, non-negative, known account, copies once."""
+    """Usable usage rows of a stream: on time, non-negative, known account.
+
+    Lateness is a property of each row (load time against usage day), so
+    rows are judged as they arrive, in any order, without streaming state.
+    """
     late = F.unix_micros("loaded_at") - F.unix_date("usage_date").cast("long") * MICROS_PER_DAY > F.lit(
         max_lateness_days * MICROS_PER_DAY
     )
     negative = F.lit(False)
     for c in USAGE_COUNTS:
         negative = negative | (F.coalesce(F.col(c), F.lit(0)) < 0)
-    usable = stream.where(~late & ~negative).join(accounts.select("account_id"), "account_id", "left_semi")
-    # Re-sent copies are identical, arrival time included; the watermark bounds the state.
-    return usable.withWatermark("loaded_at", "1 day").dropDuplicates(usable.columns)
+    return stream.where(~late & ~negative).join(accounts.select("account_id"), "account_id", "left_semi")
 
 
 def usage_delta(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("account_id", "usage_date").agg(
-        F.sum("active_users").cast("bigint").alias("active_users"),
-        F.sum("sessions").cast("bigint").alias("sessions"),
-        F.sum(F.coalesce(F.col("api_calls"), F.lit(0))).cast("bigint").alias("api_calls"),
-        F.max(F.coalesce(F.col("features_used"), F.lit(0))).cast("int").alias("features_used"),
-        F.sum("error_events").cast("bigint").alias("error_events"),
-        F.count(F.lit(1)).alias("workspaces"),
-    )
+    """Accepted rows of one micro-batch, copies within the batch removed."""
+    return batch.dropDuplicates()
 
 
 def usage_table(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("account_id", "usage_date").agg(
+    """Account-day totals over all accepted rows; re-sent copies count once
+    whichever batches they arrived in."""
+    return deltas.dropDuplicates().groupBy("account_id", "usage_date").agg(
         F.sum("active_users").cast("bigint").alias("active_users"),
         F.sum("sessions").cast("bigint").alias("sessions"),
-        F.sum("api_calls").cast("bigint").alias("api_calls"),
-        F.max("features_used").cast("int").alias("features_used"),
+        F.sum(F.coalesce(F.col("api_calls"), F.lit(0))).cast("bigint").alias("api_calls"),
+        F.max(F.coalesce(F.col("features_used"), F.lit(0))).cast("int").alias("features_used"),
         F.sum("error_events").cast("bigint").alias("error_events"),
-        F.sum("workspaces").cast("int").alias("workspaces"),
+        F.count_distinct("workspace_id").cast("int").alias("workspaces"),
     )
 
 
@@ -59,7 +54,7 @@ def usage_stream_rollup(spark: SparkSession, source_dir: str, table_dir: str, ch
     accounts = read_table(spark, source_dir, "accounts")
     stream = usage_rows(read_stream(spark, source_dir, "usage_daily"), accounts)
     run_to_deltas(stream, table_dir, checkpoint_dir, usage_delta)
-    return usage_table(read_deltas(spark, table_dir, USAGE_DELTA))
+    return usage_table(read_deltas(spark, table_dir, USAGE_ROWS))
 
 
 # -- tickets ----------------------------------------------------------------
