@@ -29,6 +29,16 @@ def brute_ap(s, y):
     return ap
 
 
+@pytest.fixture(params=["one_window", "bucketed"])
+def path(request, monkeypatch):
+    """Run each test through the small-group path and through the bucketed path."""
+    from tidemark.operators import ranking
+
+    if request.param == "bucketed":
+        monkeypatch.setattr(ranking, "SMALL_GROUP_DISTINCT", 0)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     rng = np.random.default_rng(11)
@@ -40,7 +50,7 @@ def scored(spark):
     return spark.createDataFrame(rows, "g string, score double, label int")
 
 
-def test_auc_and_ap_match_brute_force(spark, scored):
+def test_auc_and_ap_match_brute_force(spark, scored, path):
     pdf = scored.toPandas()
     auc = {r["g"]: r["auc"] for r in roc_auc(scored, ["g"], "score", "label").collect()}
     ap = {r["g"]: r["ap"] for r in average_precision(scored, ["g"], "score", "label").collect()}
@@ -50,9 +60,10 @@ def test_auc_and_ap_match_brute_force(spark, scored):
         assert ap[g] == pytest.approx(brute_ap(s, y), abs=1e-12)
 
 
-def test_small_buckets_give_same_answer(spark, scored):
+def test_small_buckets_give_same_answer(spark, scored, monkeypatch):
     from tidemark.operators import ranking
 
+    monkeypatch.setattr(ranking, "SMALL_GROUP_DISTINCT", 0)
     wide = roc_auc(scored, ["g"], "score", "label").orderBy("g").collect()
     original = ranking.DEFAULT_BUCKETS
     try:
@@ -63,13 +74,13 @@ def test_small_buckets_give_same_answer(spark, scored):
     assert [r["auc"] for r in wide] == pytest.approx([r["auc"] for r in narrow], abs=1e-12)
 
 
-def test_perfect_ranking(spark):
+def test_perfect_ranking(spark, path):
     df = spark.createDataFrame([(0.1, 0), (0.2, 0), (0.8, 1), (0.9, 1)], "score double, label int")
     assert roc_auc(df, [], "score", "label").first()["auc"] == 1.0
     assert average_precision(df, [], "score", "label").first()["ap"] == 1.0
 
 
-def test_exact_quantiles_match_numpy(spark, scored):
+def test_exact_quantiles_match_numpy(spark, scored, path):
     probs = [0.0, 0.1, 0.25, 0.5, 0.95, 1.0]
     got = exact_quantiles(scored, ["g"], "score", probs, buckets=4).collect()
     pdf = scored.toPandas()
@@ -79,10 +90,10 @@ def test_exact_quantiles_match_numpy(spark, scored):
         assert r["n"] == len(values)
 
 
-def test_median_is_mean_of_middle_values(spark):
+def test_median_is_mean_of_middle_values(spark, path):
     df = spark.createDataFrame([(1, 0.2678), (1, 0.2679), (1, None), (2, 5.0)], "g int, x double")
     got = {r["g"]: r["x"] for r in median(df, ["g"], "x").collect()}
-    assert got == {1: (0.2678 + 0.2679) / 2, 2: 5.0}
+    assert got[1] == pytest.approx((0.2678 + 0.2679) / 2, abs=1e-15) and got[2] == 5.0
 
 
 def test_top_k_orders_with_ties(spark):

@@ -132,7 +132,7 @@ def estimator(algorithm: str, n_rows: int):
         # losses: regParam = 1 / (C * sum of weights), and balanced weights sum to n.
         return LogisticRegression(
             featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (LOGISTIC_C * n_rows),
-            elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-7,
+            elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-6,
         )
     if algorithm == "boosting":
         return GBTClassifier(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,15 @@ class Workspace:
         columns = [c for c in tagged.columns if c not in ("copies", "rule")]
         return tagged.where(F.col("rule") == cleaning.KEEP).select(*columns)
 
+    def tag_all(self) -> None:
+        """Materialise the six tagged tables, as concurrent Spark jobs."""
+        pending = [n for n in SOURCE_TABLES if f"tagged:{n}" not in self._memo]
+        if len(pending) > 1:
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                list(pool.map(self.tagged, pending))
+
     def clean_tables(self) -> dict[str, DataFrame]:
+        self.tag_all()
         return {name: self.clean(name) for name in SOURCE_TABLES}
 
     def quarantine(self, name: str) -> DataFrame:
@@ -109,6 +118,7 @@ class Workspace:
         return tagged.where(F.col("rule") != cleaning.KEEP).drop("copies")
 
     def removal_counts(self) -> DataFrame:
+        self.tag_all()
         parts = [cleaning.removal_counts(name, self.tagged(name)) for name in SOURCE_TABLES]
         return reduce(DataFrame.unionByName, parts)
 
