@@ -149,12 +149,23 @@ def training_frame(train: DataFrame, weight: Column) -> DataFrame:
     )
 
 
+ROWS_PER_FIT_PARTITION = 250_000
+
+
 def fit(train: DataFrame, algorithm: str) -> PipelineModel:
-    """Preprocessing and classifier fitted on train rows only."""
+    """Preprocessing and classifier fitted on train rows only.
+
+    Iterative learners run one Spark job per iteration, so the training
+    frame gets as many partitions as its size needs (one per 250k rows, at
+    most the cluster's parallelism) rather than a fixed shuffle width.
+    """
     prep = fit_preprocessing(train)
     stages, _ = preprocessing_stages(prep)
     weight, n = class_weight_column(train)
-    return Pipeline(stages=[*stages, estimator(algorithm, n)]).fit(training_frame(train, weight))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-n // ROWS_PER_FIT_PARTITION)))
+    frame = training_frame(train, weight).repartition(parts)
+    return Pipeline(stages=[*stages, estimator(algorithm, n)]).fit(frame)
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "probability_raw") -> DataFrame:
