@@ -67,7 +67,7 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str], tol: float = 1
             if a is None or b is None:
                 ok = a is None and b is None
             elif isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-                ok = abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
+                ok = a == b or abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
             else:
                 ok = a == b
             if not ok:

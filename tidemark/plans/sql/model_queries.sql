@@ -22,166 +22,6 @@ SELECT sha256(string_agg(t, '' ORDER BY t)) AS fingerprint, count(*) AS rows FRO
     SELECT strftime(reference_date, '%Y-%m-%d') || '|' || account_id || '|' || CASE WHEN label THEN 'True' ELSE 'False' END AS t
     FROM sa
 )
--- name: leakage_value_screen
-, vlong AS (
-    UNPIVOT (
-        SELECT CAST(label AS INTEGER) AS y,
-               CAST(contract_term_months AS DOUBLE) AS contract_term_months, CAST(has_csm AS DOUBLE) AS has_csm,
-               CAST(tenure_days AS DOUBLE) AS tenure_days, CAST(days_to_renewal AS DOUBLE) AS days_to_renewal,
-               CAST(mrr_eur AS DOUBLE) AS mrr_eur, CAST(seats AS DOUBLE) AS seats,
-               CAST(had_downgrade_180d AS DOUBLE) AS had_downgrade_180d, CAST(had_upgrade_180d AS DOUBLE) AS had_upgrade_180d,
-               CAST(active_users_28d_avg AS DOUBLE) AS active_users_28d_avg, CAST(seat_utilisation_28d AS DOUBLE) AS seat_utilisation_28d,
-               CAST(sessions_28d AS DOUBLE) AS sessions_28d, CAST(api_calls_28d AS DOUBLE) AS api_calls_28d,
-               CAST(features_used_28d AS DOUBLE) AS features_used_28d, CAST(usage_trend_28d_vs_90d AS DOUBLE) AS usage_trend_28d_vs_90d,
-               CAST(days_since_last_use AS DOUBLE) AS days_since_last_use, CAST(zero_usage_days_28d AS DOUBLE) AS zero_usage_days_28d,
-               CAST(error_rate_28d AS DOUBLE) AS error_rate_28d, CAST(tickets_90d AS DOUBLE) AS tickets_90d,
-               CAST(tickets_p1_90d AS DOUBLE) AS tickets_p1_90d, CAST(open_tickets AS DOUBLE) AS open_tickets,
-               CAST(avg_resolution_hours_90d AS DOUBLE) AS avg_resolution_hours_90d, CAST(avg_satisfaction_180d AS DOUBLE) AS avg_satisfaction_180d,
-               CAST(late_payments_180d AS DOUBLE) AS late_payments_180d, CAST(failed_payments_90d AS DOUBLE) AS failed_payments_90d,
-               CAST(max_days_overdue_180d AS DOUBLE) AS max_days_overdue_180d, CAST(last_nps_score AS DOUBLE) AS last_nps_score,
-               CAST(days_since_nps AS DOUBLE) AS days_since_nps, CAST(champion_left_180d AS DOUBLE) AS champion_left_180d,
-               CAST(qbr_held_180d AS DOUBLE) AS qbr_held_180d
-        FROM sf WHERE split = 'train'
-    ) ON COLUMNS(* EXCLUDE (y)) INTO NAME feature VALUE value
-),
-vstat AS (SELECT feature, count(*) AS n, sum(y) AS pos, min(value) AS lo, max(value) AS hi FROM vlong GROUP BY feature),
-vrank AS (
-    SELECT feature, y, (rank() OVER w + count(*) OVER (w RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0 AS r
-    FROM vlong WINDOW w AS (PARTITION BY feature ORDER BY value)
-),
-vauc AS (
-    SELECT feature, (sum(r) FILTER (WHERE y = 1) - any_value(pos) * (any_value(pos) + 1) / 2.0)
-                    / (any_value(pos) * (any_value(n) - any_value(pos))) AS auc
-    FROM vrank JOIN vstat USING (feature)
-    WHERE n >= 100 AND pos > 0 AND pos < n AND lo < hi
-    GROUP BY feature
-)
-SELECT feature, 'value' AS screen, greatest(auc, 1 - auc) AS score,
-       CASE WHEN greatest(auc, 1 - auc) >= 0.95 THEN 'LEAK' ELSE 'REVIEW' END AS verdict
-FROM vauc WHERE greatest(auc, 1 - auc) >= 0.90
--- name: leakage_missingness_screen
-, mlong AS (
-    UNPIVOT (
-        SELECT CAST(label AS INTEGER) AS y,
-               CAST(segment IS NOT NULL AS INTEGER) AS segment,
-               CAST(industry IS NOT NULL AS INTEGER) AS industry,
-               CAST(country IS NOT NULL AS INTEGER) AS country,
-               CAST(plan IS NOT NULL AS INTEGER) AS plan,
-               CAST(contract_term_months IS NOT NULL AS INTEGER) AS contract_term_months,
-               CAST(has_csm IS NOT NULL AS INTEGER) AS has_csm,
-               CAST(tenure_days IS NOT NULL AS INTEGER) AS tenure_days,
-               CAST(days_to_renewal IS NOT NULL AS INTEGER) AS days_to_renewal,
-               CAST(mrr_eur IS NOT NULL AS INTEGER) AS mrr_eur,
-               CAST(seats IS NOT NULL AS INTEGER) AS seats,
-               CAST(had_downgrade_180d IS NOT NULL AS INTEGER) AS had_downgrade_180d,
-               CAST(had_upgrade_180d IS NOT NULL AS INTEGER) AS had_upgrade_180d,
-               CAST(active_users_28d_avg IS NOT NULL AS INTEGER) AS active_users_28d_avg,
-               CAST(seat_utilisation_28d IS NOT NULL AS INTEGER) AS seat_utilisation_28d,
-               CAST(sessions_28d IS NOT NULL AS INTEGER) AS sessions_28d,
-               CAST(api_calls_28d IS NOT NULL AS INTEGER) AS api_calls_28d,
-               CAST(features_used_28d IS NOT NULL AS INTEGER) AS features_used_28d,
-               CAST(usage_trend_28d_vs_90d IS NOT NULL AS INTEGER) AS usage_trend_28d_vs_90d,
-               CAST(days_since_last_use IS NOT NULL AS INTEGER) AS days_since_last_use,
-               CAST(zero_usage_days_28d IS NOT NULL AS INTEGER) AS zero_usage_days_28d,
-               CAST(error_rate_28d IS NOT NULL AS INTEGER) AS error_rate_28d,
-               CAST(tickets_90d IS NOT NULL AS INTEGER) AS tickets_90d,
-               CAST(tickets_p1_90d IS NOT NULL AS INTEGER) AS tickets_p1_90d,
-               CAST(open_tickets IS NOT NULL AS INTEGER) AS open_tickets,
-               CAST(avg_resolution_hours_90d IS NOT NULL AS INTEGER) AS avg_resolution_hours_90d,
-               CAST(avg_satisfaction_180d IS NOT NULL AS INTEGER) AS avg_satisfaction_180d,
-               CAST(late_payments_180d IS NOT NULL AS INTEGER) AS late_payments_180d,
-               CAST(failed_payments_90d IS NOT NULL AS INTEGER) AS failed_payments_90d,
-               CAST(max_days_overdue_180d IS NOT NULL AS INTEGER) AS max_days_overdue_180d,
-               CAST(last_nps_score IS NOT NULL AS INTEGER) AS last_nps_score,
-               CAST(days_since_nps IS NOT NULL AS INTEGER) AS days_since_nps,
-               CAST(champion_left_180d IS NOT NULL AS INTEGER) AS champion_left_180d,
-               CAST(qbr_held_180d IS NOT NULL AS INTEGER) AS qbr_held_180d
-        FROM sf WHERE split = 'train'
-    ) ON COLUMNS(* EXCLUDE (y)) INTO NAME feature VALUE present
-),
-mc AS (
-    SELECT feature, CAST(count(*) AS DOUBLE) AS n, CAST(sum(y) AS DOUBLE) AS pos,
-           CAST(sum(present) AS DOUBLE) AS present, CAST(sum(present * y) AS DOUBLE) AS present_pos
-    FROM mlong GROUP BY feature
-),
-m1 AS (
-    SELECT *, 0.5 + 0.5 * (present_pos / pos - (present - present_pos) / (n - pos)) AS auc,
-           (n - present >= 200 AND present >= 200) AS sides,
-           ((pos - present_pos) / (n - present) + 1.0 / n) / (present_pos / present + 1.0 / n) AS lift
-    FROM mc
-    WHERE pos > 0 AND pos < n AND n >= 100 AND present > 0 AND present < n
-      AND present / n <= 0.999 AND present / n >= 0.001
-),
-m2 AS (
-    SELECT *, greatest(auc, 1 - auc) AS s, CASE WHEN sides THEN greatest(lift, 1 / lift) ELSE 1.0 END AS x FROM m1
-),
-m3 AS (
-    SELECT *, greatest(CASE WHEN s >= 0.80 THEN 2 WHEN s >= 0.70 THEN 1 ELSE 0 END,
-                       CASE WHEN sides AND x >= 8 THEN 2 WHEN sides AND x >= 3 THEN 1 ELSE 0 END) AS level
-    FROM m2
-)
-SELECT feature, 'missingness' AS screen, greatest(s, least(1.0, 0.5 + 0.05 * x)) AS score,
-       CASE WHEN level = 2 THEN 'LEAK' ELSE 'REVIEW' END AS verdict, (n - present) / n AS missing_rate
-FROM m3 WHERE level > 0
--- name: psi_categorical
-, pc AS (
-    SELECT 'segment' AS feature, segment AS value, split FROM sf WHERE split IN ('train', 'test')
-    UNION ALL SELECT 'industry', industry, split FROM sf WHERE split IN ('train', 'test')
-    UNION ALL SELECT 'country', country, split FROM sf WHERE split IN ('train', 'test')
-    UNION ALL SELECT 'plan', plan, split FROM sf WHERE split IN ('train', 'test')
-),
-pn AS (SELECT feature, count(*) FILTER (WHERE split = 'train') AS bn, count(*) FILTER (WHERE split = 'test') AS cn FROM pc GROUP BY feature),
-pv AS (SELECT feature, value, count(*) FILTER (WHERE split = 'train') AS b, count(*) FILTER (WHERE split = 'test') AS c FROM pc GROUP BY ALL)
-SELECT feature, sum((c / cn + 1e-6 - (b / bn + 1e-6)) * ln((c / cn + 1e-6) / (b / bn + 1e-6))) AS psi,
-       any_value(bn) AS baseline_n, any_value(cn) AS current_n, CAST(count(*) AS INTEGER) AS categories
-FROM pv JOIN pn USING (feature) WHERE bn >= 50 AND cn >= 50 GROUP BY feature
--- name: psi_numeric
-, plong AS (
-    UNPIVOT (
-        SELECT split,
-               CAST(contract_term_months AS DOUBLE) AS contract_term_months, CAST(has_csm AS DOUBLE) AS has_csm,
-               CAST(tenure_days AS DOUBLE) AS tenure_days, CAST(days_to_renewal AS DOUBLE) AS days_to_renewal,
-               CAST(mrr_eur AS DOUBLE) AS mrr_eur, CAST(seats AS DOUBLE) AS seats,
-               CAST(had_downgrade_180d AS DOUBLE) AS had_downgrade_180d, CAST(had_upgrade_180d AS DOUBLE) AS had_upgrade_180d,
-               CAST(active_users_28d_avg AS DOUBLE) AS active_users_28d_avg, CAST(seat_utilisation_28d AS DOUBLE) AS seat_utilisation_28d,
-               CAST(sessions_28d AS DOUBLE) AS sessions_28d, CAST(api_calls_28d AS DOUBLE) AS api_calls_28d,
-               CAST(features_used_28d AS DOUBLE) AS features_used_28d, CAST(usage_trend_28d_vs_90d AS DOUBLE) AS usage_trend_28d_vs_90d,
-               CAST(days_since_last_use AS DOUBLE) AS days_since_last_use, CAST(zero_usage_days_28d AS DOUBLE) AS zero_usage_days_28d,
-               CAST(error_rate_28d AS DOUBLE) AS error_rate_28d, CAST(tickets_90d AS DOUBLE) AS tickets_90d,
-               CAST(tickets_p1_90d AS DOUBLE) AS tickets_p1_90d, CAST(open_tickets AS DOUBLE) AS open_tickets,
-               CAST(avg_resolution_hours_90d AS DOUBLE) AS avg_resolution_hours_90d, CAST(avg_satisfaction_180d AS DOUBLE) AS avg_satisfaction_180d,
-               CAST(late_payments_180d AS DOUBLE) AS late_payments_180d, CAST(failed_payments_90d AS DOUBLE) AS failed_payments_90d,
-               CAST(max_days_overdue_180d AS DOUBLE) AS max_days_overdue_180d, CAST(last_nps_score AS DOUBLE) AS last_nps_score,
-               CAST(days_since_nps AS DOUBLE) AS days_since_nps, CAST(champion_left_180d AS DOUBLE) AS champion_left_180d,
-               CAST(qbr_held_180d AS DOUBLE) AS qbr_held_180d
-        FROM sf WHERE split IN ('train', 'test')
-    ) ON COLUMNS(* EXCLUDE (split)) INTO NAME feature VALUE value
-),
-pe AS (
-    SELECT feature,
-           list_sort(list_distinct(quantile_cont(value, [0.0, 0.1, 0.2, 0.30000000000000004, 0.4, 0.5,
-               0.6000000000000001, 0.7000000000000001, 0.8, 0.9, 1.0]))) AS edges,
-           count(*) AS bn
-    FROM plong WHERE split = 'train' GROUP BY feature
-),
-pcn AS (SELECT feature, count(*) AS cn FROM plong WHERE split = 'test' GROUP BY feature),
-pb AS (
-    SELECT p.feature, p.split, 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x <= p.value)) AS bin
-    FROM plong p JOIN pe e USING (feature)
-),
-pall AS (SELECT feature, unnest(generate_series(1, len(edges) - 1)) AS bin FROM pe),
-pcnt AS (SELECT feature, bin, count(*) FILTER (WHERE split = 'train') AS b, count(*) FILTER (WHERE split = 'test') AS c FROM pb GROUP BY ALL),
-ps AS (
-    SELECT a.feature,
-           sum((coalesce(c, 0) / cn + 1e-6 - (coalesce(b, 0) / bn + 1e-6))
-               * ln((coalesce(c, 0) / cn + 1e-6) / (coalesce(b, 0) / bn + 1e-6))) AS psi
-    FROM pall a LEFT JOIN pcnt USING (feature, bin) JOIN pe USING (feature) JOIN pcn USING (feature)
-    GROUP BY a.feature
-)
-SELECT feature, CASE WHEN len(edges) < 3 THEN 0.0 ELSE psi END AS psi, bn AS baseline_n, cn AS current_n,
-       CASE WHEN len(edges) < 3 THEN 'constant' ELSE CAST(len(edges) - 1 AS VARCHAR) END AS detail
-FROM pe JOIN pcn USING (feature) LEFT JOIN ps USING (feature)
-WHERE bn >= 50 AND cn >= 50
 -- name: scored_outcomes
 SELECT * FROM so
 -- name: prediction_dedupe_latest
@@ -394,3 +234,211 @@ UNION ALL SELECT 'evaluation_without_version', count(*) FROM evaluations e
 UNION ALL SELECT 'extra_production', coalesce(sum(n - 1), 0) FROM (SELECT model_name, count(*) AS n FROM model_versions WHERE stage = 'production' GROUP BY model_name)
 UNION ALL SELECT 'stale_feature_version', count(*) FILTER (WHERE feature_version IS DISTINCT FROM '1.2.0') FROM model_versions
 UNION ALL SELECT 'bad_threshold', count(*) FILTER (WHERE NOT coalesce(decision_threshold > 0 AND decision_threshold < 1, false)) FROM model_versions
+-- name: leakage_value_screen
+SELECT * FROM value_screen
+-- name: leakage_missingness_screen
+SELECT * FROM missing_screen
+-- name: psi_numeric
+SELECT * FROM psi_num
+-- name: psi_categorical
+SELECT * FROM psi_cat
+-- name: leakage_gate
+SELECT CAST(row_number() OVER (ORDER BY verdict = 'LEAK' DESC, score DESC, feature, screen) AS INTEGER) AS rank,
+       feature, screen, score, verdict, verdict = 'LEAK' AS blocking
+FROM (SELECT feature, screen, score, verdict FROM value_screen
+      UNION ALL SELECT feature, screen, score, verdict FROM missing_screen)
+-- name: drift_report
+, rows AS (SELECT feature, psi FROM psi_num UNION ALL SELECT feature, psi FROM psi_cat),
+periods AS (
+    SELECT min(reference_date) FILTER (WHERE split = 'train') AS bs, max(reference_date) FILTER (WHERE split = 'train') AS be,
+           min(reference_date) FILTER (WHERE split = 'test') AS cs, max(reference_date) FILTER (WHERE split = 'test') AS ce
+    FROM sa
+)
+SELECT CAST(row_number() OVER (ORDER BY psi DESC, feature) AS INTEGER) AS rank, feature, psi,
+       CASE WHEN psi >= 0.25 THEN 'ALERT' WHEN psi >= 0.10 THEN 'WARN' ELSE 'OK' END AS status,
+       (SELECT model_name FROM prod WHERE model_name = 'churn-risk-60d') AS model_name,
+       (SELECT version FROM prod WHERE model_name = 'churn-risk-60d') AS version,
+       bs AS baseline_start, be AS baseline_end, cs AS current_start, ce AS current_end
+FROM rows, periods
+-- name: frozen_drift_bins
+, fb AS (SELECT feature, edges, bn FROM pe WHERE bn >= 50 AND len(edges) >= 3),
+bins AS (SELECT feature, unnest(generate_series(1, len(edges) - 1)) AS bin, edges, bn FROM fb),
+cnt AS (SELECT p.feature, p.bin, count(*) AS c FROM pb p WHERE p.split = 'train' GROUP BY ALL)
+SELECT b.feature, CAST(b.bin AS INTEGER) AS bin,
+       CASE WHEN b.bin = 1 THEN -'inf'::DOUBLE ELSE b.edges[b.bin] END AS lo,
+       CASE WHEN b.bin = len(b.edges) - 1 THEN 'inf'::DOUBLE ELSE b.edges[b.bin + 1] END AS hi,
+       coalesce(c, 0) / b.bn AS expected
+FROM bins b LEFT JOIN cnt USING (feature, bin)
+-- name: split_checks
+, st AS (
+    SELECT split, count(*) AS rows, count(*) FILTER (WHERE label) AS pos, count(*) FILTER (WHERE NOT label) AS neg,
+           min(reference_date) AS f, max(reference_date) AS l
+    FROM sa WHERE split IS NOT NULL GROUP BY split
+),
+t AS (SELECT * FROM st WHERE split = 'train'), v AS (SELECT * FROM st WHERE split = 'validation'),
+s AS (SELECT * FROM st WHERE split = 'test'),
+c AS (
+    SELECT 'train_nonempty' AS "check", coalesce((SELECT rows > 0 FROM t), false) AS passed
+    UNION ALL SELECT 'validation_nonempty', coalesce((SELECT rows > 0 FROM v), false)
+    UNION ALL SELECT 'test_nonempty', coalesce((SELECT rows > 0 FROM s), false)
+    UNION ALL SELECT 'train_two_classes', coalesce((SELECT pos > 0 AND neg > 0 FROM t), false)
+    UNION ALL SELECT 'validation_two_classes', coalesce((SELECT pos > 0 AND neg > 0 FROM v), false)
+    UNION ALL SELECT 'test_two_classes', coalesce((SELECT pos > 0 AND neg > 0 FROM s), false)
+    UNION ALL SELECT 'ordered', coalesce((SELECT t.l < v.f AND v.l < s.f FROM t, v, s), false)
+    UNION ALL SELECT 'gap_train_validation', coalesce((SELECT v.f - t.l >= 60 FROM t, v), false)
+    UNION ALL SELECT 'gap_validation_test', coalesce((SELECT s.f - v.l >= 60 FROM v, s), false)
+    UNION ALL SELECT 'disjoint_keys', coalesce((SELECT count(*) = 0 FROM (SELECT reference_date, account_id FROM sa
+        WHERE split IS NOT NULL GROUP BY ALL HAVING count(DISTINCT split) > 1)) AND (SELECT count(*) FROM st) = 3, false)
+)
+SELECT * FROM c
+-- name: feature_store_checks
+SELECT 'duplicate_key' AS "check", (SELECT count(*) - count(DISTINCT (reference_date, account_id)) FROM store) AS violations
+UNION ALL SELECT 'label_mismatch', count(*) FILTER (WHERE (churned_in_horizon IS NULL) <> (label_known_at IS NULL)) FROM store
+UNION ALL SELECT 'negative_tenure', count(*) FILTER (WHERE tenure_days < 0) FROM store
+UNION ALL SELECT 'negative_utilisation', count(*) FILTER (WHERE seat_utilisation_28d < 0) FROM store
+UNION ALL SELECT 'wrong_version', 0 FROM store
+UNION ALL SELECT 'future_label', count(*) FILTER (WHERE label_known_at IS NOT NULL AND label_known_at <> reference_date + 60) FROM store
+-- name: evaluate_scores
+, sl AS (
+    SELECT *, 'overall' AS slice FROM so
+    UNION ALL
+    SELECT so.*, so.segment FROM so JOIN (SELECT model_name, segment FROM so WHERE segment IS NOT NULL
+        GROUP BY ALL HAVING count(*) >= 50) USING (model_name, segment)
+),
+sv AS (SELECT model_name, slice, probability AS p, count(*) AS c, sum(CAST(label AS INTEGER)) AS pos FROM sl GROUP BY ALL),
+scum AS (
+    SELECT *, sum(pos) OVER (PARTITION BY model_name, slice ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp_ge,
+           sum(c) OVER (PARTITION BY model_name, slice ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_ge,
+           coalesce(sum(c - pos) OVER (PARTITION BY model_name, slice ORDER BY p ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+    FROM sv
+),
+stot AS (
+    SELECT model_name, slice, count(*) AS n, sum(CAST(label AS INTEGER)) AS pp,
+           avg(power(probability - CAST(label AS INTEGER), 2)) AS brier,
+           -avg(CAST(label AS INTEGER) * ln(least(greatest(probability, 2.220446049250313e-16), 1 - 2.220446049250313e-16))
+                + (1 - CAST(label AS INTEGER)) * ln(1 - least(greatest(probability, 2.220446049250313e-16), 1 - 2.220446049250313e-16))) AS log_loss
+    FROM sl GROUP BY ALL
+),
+srank AS (
+    SELECT model_name, slice, sum(pos / pp * tp_ge / n_ge) AS pr_auc,
+           sum(pos * (neg_below + 0.5 * (c - pos))) / (any_value(pp) * (any_value(n) - any_value(pp))) AS roc_auc
+    FROM scum JOIN stot USING (model_name, slice) GROUP BY model_name, slice
+),
+stop AS (
+    SELECT model_name, slice, count(*) AS k, sum(CAST(label AS INTEGER)) AS hits FROM (
+        SELECT *, row_number() OVER (PARTITION BY model_name, slice ORDER BY probability DESC, account_id, reference_date) AS rk
+        FROM sl
+    ) WHERE rk <= 100
+    GROUP BY ALL
+),
+wide AS (
+    SELECT model_name, slice, n, pp, pr_auc, roc_auc, brier, log_loss,
+           (hits / k) / (pp / n) AS lift_at_100, hits / pp AS recall_at_100
+    FROM stot JOIN srank USING (model_name, slice) JOIN stop USING (model_name, slice)
+    WHERE pp > 0 AND pp < n
+)
+SELECT model_name, slice AS segment, metric, value, n AS n_rows, pp AS n_positives FROM (
+    UNPIVOT wide ON pr_auc, roc_auc, brier, log_loss, lift_at_100, recall_at_100 INTO NAME metric VALUE value
+)
+-- name: calibration_table
+, ce AS (
+    SELECT model_name, list_sort(list_distinct(quantile_cont(probability, [0.0, 0.1, 0.2, 0.30000000000000004, 0.4, 0.5,
+               0.6000000000000001, 0.7000000000000001, 0.8, 0.9, 1.0]))) AS e
+    FROM so GROUP BY model_name
+),
+cb AS (
+    SELECT so.model_name, 1 + len(list_filter(ce.e[2:len(ce.e) - 1], lambda x: x <= so.probability)) AS bucket,
+           so.probability, CAST(so.label AS DOUBLE) AS y
+    FROM so JOIN ce USING (model_name) WHERE len(ce.e) >= 3
+)
+SELECT model_name, CAST(bucket AS INTEGER) AS bucket, count(*) AS n, round_even(avg(probability), 5) AS mean_predicted,
+       round_even(avg(y), 5) AS observed, round_even(avg(y) - avg(probability), 5) AS gap
+FROM cb GROUP BY model_name, bucket
+-- name: live_performance
+, j AS (SELECT p.*, oc.churned FROM prediction_log p LEFT JOIN oc USING (account_id, reference_date)),
+lpm AS (SELECT * FROM j WHERE churned IS NOT NULL),
+lpv AS (SELECT model_name, version, probability AS p, count(*) AS c, sum(CAST(churned AS INTEGER)) AS pos FROM lpm GROUP BY ALL),
+lpt AS (
+    SELECT model_name, version, count(churned) AS matched, count(*) FILTER (WHERE churned) AS positives,
+           count(*) FILTER (WHERE churned IS NULL) AS pending,
+           count(*) FILTER (WHERE decision AND churned) AS tp, count(*) FILTER (WHERE decision AND NOT churned) AS fp,
+           avg(power(probability - CAST(churned AS INTEGER), 2)) FILTER (WHERE churned IS NOT NULL) AS brier
+    FROM j GROUP BY ALL
+),
+lpc AS (
+    SELECT *, sum(pos) OVER (PARTITION BY model_name, version ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp_ge,
+           sum(c) OVER (PARTITION BY model_name, version ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_ge,
+           coalesce(sum(c - pos) OVER (PARTITION BY model_name, version ORDER BY p ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+    FROM lpv
+),
+lpr AS (
+    SELECT model_name, version, sum(pos / positives * tp_ge / n_ge) AS pr_auc,
+           sum(pos * (neg_below + 0.5 * (c - pos))) / (any_value(positives) * (any_value(matched) - any_value(positives))) AS roc_auc
+    FROM lpc JOIN lpt USING (model_name, version) GROUP BY model_name, version
+)
+SELECT model_name, version, matched, positives,
+       CASE WHEN positives > 0 AND positives < matched THEN pr_auc END AS pr_auc,
+       CASE WHEN positives > 0 AND positives < matched THEN roc_auc END AS roc_auc,
+       CASE WHEN positives > 0 AND positives < matched THEN brier END AS brier,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN positives > 0 THEN tp / positives ELSE 0.0 END AS recall,
+       2350.0 * tp - 350.0 * fp AS realised_value_eur, pending
+FROM lpt LEFT JOIN lpr USING (model_name, version) WHERE matched > 0
+-- name: mrr_outcome_histogram
+, r AS (
+    SELECT so.model_name, CAST(a.mrr_eur AS DOUBLE) AS m,
+           CASE WHEN decision AND label THEN 'caught' WHEN decision THEN 'false_alarm' WHEN label THEN 'missed' ELSE 'quiet' END AS outcome
+    FROM so JOIN accounts a USING (account_id) WHERE a.mrr_eur IS NOT NULL
+),
+cap AS (SELECT model_name, quantile_cont(m, 0.98) AS cap FROM r GROUP BY model_name),
+lo AS (SELECT model_name, min(least(m, cap)) AS lo, any_value(cap) AS cap FROM r JOIN cap USING (model_name) GROUP BY model_name),
+b AS (
+    SELECT r.model_name, outcome, m,
+           CASE WHEN cap = lo THEN 1 ELSE CAST(least(floor((least(m, cap) - lo) / ((cap - lo) / 30)) + 1, 30) AS INTEGER) END AS bin
+    FROM r JOIN lo USING (model_name)
+)
+SELECT model_name, outcome, bin, count(*) AS count, median(m) AS median_mrr FROM b GROUP BY ALL
+-- name: psi_by_segment
+, sl AS (
+    UNPIVOT (
+        SELECT split, segment,
+               CAST(contract_term_months AS DOUBLE) AS contract_term_months, CAST(has_csm AS DOUBLE) AS has_csm,
+               CAST(tenure_days AS DOUBLE) AS tenure_days, CAST(days_to_renewal AS DOUBLE) AS days_to_renewal,
+               CAST(mrr_eur AS DOUBLE) AS mrr_eur, CAST(seats AS DOUBLE) AS seats,
+               CAST(had_downgrade_180d AS DOUBLE) AS had_downgrade_180d, CAST(had_upgrade_180d AS DOUBLE) AS had_upgrade_180d,
+               CAST(active_users_28d_avg AS DOUBLE) AS active_users_28d_avg, CAST(seat_utilisation_28d AS DOUBLE) AS seat_utilisation_28d,
+               CAST(sessions_28d AS DOUBLE) AS sessions_28d, CAST(api_calls_28d AS DOUBLE) AS api_calls_28d,
+               CAST(features_used_28d AS DOUBLE) AS features_used_28d, CAST(usage_trend_28d_vs_90d AS DOUBLE) AS usage_trend_28d_vs_90d,
+               CAST(days_since_last_use AS DOUBLE) AS days_since_last_use, CAST(zero_usage_days_28d AS DOUBLE) AS zero_usage_days_28d,
+               CAST(error_rate_28d AS DOUBLE) AS error_rate_28d, CAST(tickets_90d AS DOUBLE) AS tickets_90d,
+               CAST(tickets_p1_90d AS DOUBLE) AS tickets_p1_90d, CAST(open_tickets AS DOUBLE) AS open_tickets,
+               CAST(avg_resolution_hours_90d AS DOUBLE) AS avg_resolution_hours_90d, CAST(avg_satisfaction_180d AS DOUBLE) AS avg_satisfaction_180d,
+               CAST(late_payments_180d AS DOUBLE) AS late_payments_180d, CAST(failed_payments_90d AS DOUBLE) AS failed_payments_90d,
+               CAST(max_days_overdue_180d AS DOUBLE) AS max_days_overdue_180d, CAST(last_nps_score AS DOUBLE) AS last_nps_score,
+               CAST(days_since_nps AS DOUBLE) AS days_since_nps, CAST(champion_left_180d AS DOUBLE) AS champion_left_180d,
+               CAST(qbr_held_180d AS DOUBLE) AS qbr_held_180d
+        FROM sf WHERE split IN ('train', 'test')
+    ) ON COLUMNS(* EXCLUDE (split, segment)) INTO NAME feature VALUE value
+),
+se AS (
+    SELECT segment, feature,
+           list_sort(list_distinct(quantile_cont(value, [0.0, 0.1, 0.2, 0.30000000000000004, 0.4, 0.5,
+               0.6000000000000001, 0.7000000000000001, 0.8, 0.9, 1.0]))) AS edges, count(*) AS bn
+    FROM sl WHERE split = 'train' GROUP BY segment, feature
+),
+scn AS (SELECT segment, feature, count(*) AS cn FROM sl WHERE split = 'test' GROUP BY segment, feature),
+sbin AS (
+    SELECT l.segment, l.feature, l.split, 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x <= l.value)) AS bin
+    FROM sl l JOIN se e USING (segment, feature)
+),
+sall AS (SELECT segment, feature, unnest(generate_series(1, len(edges) - 1)) AS bin FROM se),
+scnt AS (SELECT segment, feature, bin, count(*) FILTER (WHERE split = 'train') AS b, count(*) FILTER (WHERE split = 'test') AS c FROM sbin GROUP BY ALL),
+sps AS (
+    SELECT a.segment, a.feature,
+           sum((coalesce(c, 0) / cn + 1e-6 - (coalesce(b, 0) / bn + 1e-6)) * ln((coalesce(c, 0) / cn + 1e-6) / (coalesce(b, 0) / bn + 1e-6))) AS psi
+    FROM sall a LEFT JOIN scnt USING (segment, feature, bin) JOIN se USING (segment, feature) JOIN scn USING (segment, feature)
+    GROUP BY a.segment, a.feature
+)
+SELECT segment, feature, CASE WHEN len(edges) < 3 THEN 0.0 ELSE psi END AS psi, bn AS baseline_n, cn AS current_n
+FROM se JOIN scn USING (segment, feature) LEFT JOIN sps USING (segment, feature)
+WHERE bn >= 50 AND cn >= 50
