@@ -153,3 +153,30 @@ def test_categorical_psi_new_level_is_finite(spark):
     psi = {r["feature"]: r["psi"] for r in drift.categorical_psi(b, c).collect()}
     assert np.isfinite(psi["segment"]) and psi["segment"] > 0.25
     assert psi["plan"] == pytest.approx(0.0)
+
+
+def test_order_free_fingerprint_ignores_order_and_sees_changes(spark):
+    import datetime as dt
+
+    from tidemark.plans import split
+
+    rows = [(dt.date(2024, 1, 1), f"A{i}", i % 3 == 0) for i in range(50)]
+    df = spark.createDataFrame(rows, "reference_date date, account_id string, churned_in_horizon boolean")
+    a = split.order_free_fingerprint(df).first()
+    b = split.order_free_fingerprint(df.orderBy(F.col("account_id").desc()).repartition(7)).first()
+    flipped = df.withColumn("churned_in_horizon", F.when(F.col("account_id") == "A1", True).otherwise(F.col("churned_in_horizon")))
+    c = split.order_free_fingerprint(flipped).first()
+    assert a == b and a["fingerprint"] != c["fingerprint"] and a["rows"] == 50
+
+
+def test_exact_fingerprint_is_sorted_sha256(spark):
+    import datetime as dt
+    import hashlib
+
+    from tidemark.plans import split
+
+    rows = [(dt.date(2024, 1, 2), "B", False), (dt.date(2024, 1, 1), "Ä", True), (dt.date(2024, 1, 1), "A", None)]
+    df = spark.createDataFrame(rows, "reference_date date, account_id string, churned_in_horizon boolean")
+    texts = sorted(["2024-01-02|B|False", "2024-01-01|Ä|True"])
+    digest, n = split.dataset_fingerprint(split.labelled(df))
+    assert n == 2 and digest == hashlib.sha256("".join(texts).encode()).hexdigest()

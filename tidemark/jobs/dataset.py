@@ -36,6 +36,12 @@ def dataset_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(digest, rows)], "fingerprint string, rows bigint")
 
 
+def order_free_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distributed content digest of the labelled keys and labels (no sort, no driver pass)."""
+    ws = workspace(spark, source_dir)
+    return split.order_free_fingerprint(split.labelled(ws.store()))
+
+
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced class weights of the train split."""
     return split.class_weights(part(workspace(spark, source_dir), "train"))
