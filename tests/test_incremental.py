@@ -132,3 +132,12 @@ def test_streams_match_batch(spark, name):
         expected = loads.prediction_stats(loads.prediction_delta(ws.raw("prediction_log")))
         del scores
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_cli_promote_exits_with_refusal_status(spark):
+    from tidemark import cli
+
+    folder = tempfile.mkdtemp(prefix="cli-")
+    args = ["promote", "--source", data_dir("sf0.01"), "--version", "4", "--events", f"{folder}/events"]
+    assert cli.main(args) == cli.REFUSED
+    assert cli.main(args + ["--force"]) == 0

@@ -35,9 +35,16 @@ def expected_value_at_threshold(spark: SparkSession, source_dir: str) -> DataFra
     return out.drop("point")
 
 
+class NoScores(ValueError):
+    """The scored set is empty."""
+
+
 def choose_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expected-value maximising threshold per model."""
-    return economics.choose_threshold(_scored(workspace(spark, source_dir)), MODEL)
+    """Expected-value maximising threshold per model; fails on an empty scored set."""
+    scored = _scored(workspace(spark, source_dir))
+    if scored.limit(1).count() == 0:
+        raise NoScores("no labelled scores to choose a threshold from")
+    return economics.choose_threshold(scored, MODEL)
 
 
 def ev_baselines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ from tidemark.sources.workspace import Workspace
 OUTPUT = ["reference_date", "account_id", "split", "label"]
 
 
+def finite_metrics(metrics: dict) -> dict:
+    """Metrics with NaN and infinities replaced by null, safe to store as JSON."""
+    import math
+
+    return {
+        k: (None if isinstance(v, float) and (math.isnan(v) or math.isinf(v)) else v)
+        for k, v in metrics.items()
+    }
+
+
 class TrainingRefused(RuntimeError):
     """Training was refused by a version check, a split check or the leakage gate."""
 
@@ -150,7 +160,7 @@ def train_and_register(
     def run_row(status: str, metrics: dict, finished: dt.datetime | None):
         return [(
             run_id, model_name, algorithm, C.FEATURE_VERSION, fingerprint,
-            json.dumps({"algorithm": algorithm}), json.dumps(metrics), int(train_rows),
+            json.dumps({"algorithm": algorithm}), json.dumps(finite_metrics(metrics)), int(train_rows),
             stats["train"]["first_date"], stats["train"]["last_date"],
             stats["test"]["first_date"], stats["test"]["last_date"], status, started, finished,
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
@@ -178,7 +188,7 @@ def train_and_register(
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version_row = spark.createDataFrame([(
         model_name, version, run_id, "candidate", ws.path("models", algorithm),
-        threshold, C.FEATURE_VERSION, json.dumps(metrics), now, None, None, None,
+        threshold, C.FEATURE_VERSION, json.dumps(finite_metrics(metrics)), now, None, None, None,
     )], "model_name string, version int, run_id string, stage string, artifact_path string, "
         "decision_threshold double, feature_version string, metrics string, created_at timestamp, "
         "promoted_at timestamp, archived_at timestamp, notes string").select(
