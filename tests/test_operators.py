@@ -103,3 +103,14 @@ def test_top_k_orders_with_ties(spark):
     got = [r["account_id"] for r in got.orderBy("rank").collect()]
     expected = [a for _, a, _ in sorted(rows, key=lambda r: (-r[2], r[1]))[:20]]
     assert got == expected
+
+
+def test_global_rank_matches_sorted_order(spark):
+    from tidemark.operators.topk import global_rank
+
+    rows = [(f"A{i:04d}", float(i % 13) / 13) for i in range(2000)]
+    df = spark.createDataFrame(rows, "account_id string, p double").repartition(9)
+    got = global_rank(df, [F.col("p").desc(), F.col("account_id")]).collect()
+    by_rank = [r["account_id"] for r in sorted(got, key=lambda r: r["rank"])]
+    expected = [a for a, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert by_rank == expected and sorted(r["rank"] for r in got) == list(range(1, 2001))
