@@ -442,3 +442,45 @@ sps AS (
 SELECT segment, feature, CASE WHEN len(edges) < 3 THEN 0.0 ELSE psi END AS psi, bn AS baseline_n, cn AS current_n
 FROM se JOIN scn USING (segment, feature) LEFT JOIN sps USING (segment, feature)
 WHERE bn >= 50 AND cn >= 50
+-- name: promotion_gate
+, cand AS (SELECT * FROM (SELECT DISTINCT * FROM model_versions) WHERE stage = 'candidate'),
+champ AS (SELECT model_name, version AS cv, metrics AS cm FROM prod),
+lat AS (
+    SELECT model_name, version, quantile_cont(CAST(latency_ms AS DOUBLE), 0.95) AS p95
+    FROM prediction_log WHERE latency_ms IS NOT NULL GROUP BY ALL
+),
+reg AS (
+    SELECT c.model_name, c.version, count(*) FILTER (WHERE ch.n_positives >= 20 AND cp.value - ch.value > 0.03) AS regressed
+    FROM cand c JOIN champ p USING (model_name)
+    JOIN evl ch ON ch.model_name = c.model_name AND ch.version = c.version AND ch.split = 'test'
+        AND ch.metric = 'pr_auc' AND ch.segment <> 'overall'
+    JOIN evl cp ON cp.model_name = c.model_name AND cp.version = p.cv AND cp.split = 'test'
+        AND cp.metric = 'pr_auc' AND cp.segment = ch.segment
+    GROUP BY ALL
+),
+x AS (
+    SELECT c.model_name, c.version, c.feature_version, p.cv, l.p95, coalesce(r.regressed, 0) AS regressed,
+           CAST(json_extract(c.metrics, '$.test_pr_auc') AS DOUBLE) AS own_pr,
+           CAST(json_extract(p.cm, '$.test_pr_auc') AS DOUBLE) AS champ_pr,
+           coalesce(CAST(json_extract(c.metrics, '$.test_brier') AS DOUBLE), 1.0) AS brier,
+           coalesce(CAST(json_extract(c.metrics, '$.validation_expected_value_per_1000') AS DOUBLE), 0.0) AS ev
+    FROM cand c LEFT JOIN champ p USING (model_name) LEFT JOIN lat l USING (model_name, version)
+    LEFT JOIN reg r USING (model_name, version)
+),
+checks AS (
+    SELECT model_name, version, 'feature_version' AS "check", coalesce(feature_version = '1.2.0', false) AS passed,
+           false AS skipped, CAST(NULL AS DOUBLE) AS value FROM x
+    UNION ALL
+    SELECT model_name, version, 'beats_champion', cv IS NULL OR coalesce(own_pr, 0) - coalesce(champ_pr, 0) >= 0.005,
+           cv IS NULL, CASE WHEN cv IS NULL THEN own_pr ELSE coalesce(own_pr, 0) - coalesce(champ_pr, 0) END FROM x
+    UNION ALL
+    SELECT model_name, version, 'no_segment_regression', cv IS NULL OR regressed = 0, cv IS NULL, NULL FROM x
+    UNION ALL
+    SELECT model_name, version, 'calibration', brier <= 0.12, false, brier FROM x
+    UNION ALL
+    SELECT model_name, version, 'latency', p95 IS NULL OR p95 <= 50, p95 IS NULL, p95 FROM x
+    UNION ALL
+    SELECT model_name, version, 'positive_expected_value', ev > 0, false, ev FROM x
+)
+SELECT *, bool_and(CASE WHEN skipped THEN true ELSE passed END) OVER (PARTITION BY model_name, version) AS allowed
+FROM checks

@@ -137,7 +137,9 @@ class Workspace:
             return materialise(
                 self.spark,
                 self.path("store"),
-                lambda: build_store(self.clean_tables(), cal),
+                # Range partitions by date then account: each task writes one
+                # or two date folders, rows sorted by account within a date.
+                lambda: build_store(self.clean_tables(), cal).repartitionByRange("reference_date", "account_id"),
                 partition_by=("reference_date",),
             )
 
