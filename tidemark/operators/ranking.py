@@ -153,7 +153,8 @@ def _average_precision(df: DataFrame, keys: list[str], score: str, label: str) -
     tp_at_or_above = F.col("total_pos") - F.col("below_pos")
     n_at_or_above = F.col("total_n") - F.col("below_n")
     return v.groupBy(*keys).agg(
-        F.sum(F.col("pos") / F.col("total_pos") * tp_at_or_above / n_at_or_above).alias("ap")
+        # Null for a group without positives (no division by zero under ANSI).
+        F.sum(F.try_divide(F.col("pos") * tp_at_or_above, F.col("total_pos") * n_at_or_above)).alias("ap")
     )
 
 
