@@ -36,10 +36,27 @@ def preprocessing(ws: Workspace) -> model.Preprocessing:
     return ws.reuse("preprocessing", lambda: model.fit_preprocessing(part(ws, "train")))
 
 
+def _record_training(ws: Workspace, folder: str) -> None:
+    """Train rows and dataset fingerprint saved beside a fitted model."""
+    digest, _ = split.dataset_fingerprint(split.labelled(ws.store()))
+    rows = part(ws, "train").count()
+    record = ws.spark.createDataFrame([(int(rows), digest)], "train_rows bigint, dataset_fingerprint string")
+    write_parquet(record, f"{folder}/training_record")
+
+
+def _save_baseline(ws: Workspace, folder: str) -> None:
+    baseline = ws.spark.createDataFrame(
+        model.baseline_rows(preprocessing(ws)), "feature string, baseline_number double, baseline_text string"
+    )
+    write_parquet(baseline, f"{folder}/baseline")
+
+
 def _plain(ws: Workspace, algorithm: str):
     def build():
         fitted = model.fit(part(ws, "train"), algorithm)
-        fitted.write().overwrite().save(ws.path("models", algorithm, "plain"))
+        folder = ws.path("models", algorithm)
+        fitted.write().overwrite().save(f"{folder}/plain")
+        _record_training(ws, folder)
         return fitted
 
     return ws.reuse(f"plain:{algorithm}", build)
@@ -170,6 +187,7 @@ def train_and_register(
     write_parquet(spark.createDataFrame(run_row("RUNNING", {}, None), runs_schema), f"{reg}/training_runs", mode="append")
 
     fitted = calibrated(ws, algorithm)
+    _save_baseline(ws, ws.path("models", algorithm))
     scores = fitted.probability(_holdout(ws))
     val = scores.where(F.col("split") == "validation")
     choice = economics.choose_threshold(val, []).first()
