@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs.common import assigned, part, split_bounds, workspace
 from tidemark.plans import leakage, split
