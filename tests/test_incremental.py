@@ -140,3 +140,25 @@ def test_cli_promote_exits_with_refusal_status(spark):
     args = ["promote", "--source", data_dir("sf0.01"), "--version", "4", "--events", f"{folder}/events"]
     assert cli.main(args) == cli.REFUSED
     assert cli.main(args + ["--force"]) == 0
+
+
+def test_compaction_keeps_the_table(spark):
+    """Compacting after every batch gives the same result as folding all deltas."""
+    src = tempfile.mkdtemp(prefix="compact-src-")
+    folder = os.path.join(src, "support_tickets.parquet")
+    rows = [
+        ("T1", "A1", ts(D(2023, 1, 1)), None, "P1", "bug", None, ts(D(2023, 1, 1))),
+        ("T2", "A1", ts(D(2023, 1, 2)), None, "p2", "bug", None, ts(D(2023, 1, 2))),
+    ]
+    later = [
+        ("T1", "A1", ts(D(2023, 1, 1)), ts(D(2023, 1, 5)), "p1", "bug", 5, ts(D(2023, 1, 5))),
+        ("T2", "A1", ts(D(2023, 1, 2)), None, "p2", "bug", None, ts(D(2023, 1, 1))),  # older version, late
+    ]
+    state = tempfile.mkdtemp(prefix="compact-state-")
+    spark.createDataFrame(rows, SCHEMAS["support_tickets"]).coalesce(1).write.parquet(f"{folder}/part=1")
+    loads.ticket_stream_latest(spark, src, f"{state}/t", f"{state}/c", compact_after=1)
+    spark.createDataFrame(later, SCHEMAS["support_tickets"]).coalesce(1).write.parquet(f"{folder}/part=2")
+    out = {r["ticket_id"]: r for r in loads.ticket_stream_latest(spark, src, f"{state}/t", f"{state}/c", compact_after=1).collect()}
+    assert os.path.isdir(f"{state}/t/bases")
+    assert out["T1"]["satisfaction"] == 5 and out["T1"]["priority"] == "p1"
+    assert out["T2"]["updated_at"] == ts(D(2023, 1, 2))

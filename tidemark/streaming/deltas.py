@@ -1,23 +1,29 @@
 """Exactly-once keyed tables fed by a stream.
 
-Each micro-batch writes its partial result to ``<table>/epoch=<id>``,
+Each micro-batch writes its partial result to ``<table>/deltas/epoch=<id>``,
 overwriting that folder, so a batch replayed after a restart replaces its
 own earlier attempt; the streaming checkpoint records which batches are done.
-The keyed table is the fold of all epoch folders (merge on read), which the
-caller defines with a grouped aggregate.
+The keyed table is the fold of the deltas (merge on read) with a reducer
+that maps the delta schema to itself. Compaction writes the fold of every
+epoch up to ``n`` to ``<table>/bases/upto=<n>``; readers take the newest
+complete base and only the epochs after it, so read cost stays bounded
+however long the stream runs. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.storage import path_exists
+from tidemark.sources.storage import is_complete, path_exists
 from tidemark.sources.tables import SCHEMAS, table_path
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 def stream_path(source_dir: str, name: str) -> str:
     """Path a file stream can watch: the table folder, or a glob naming its single file."""
@@ -43,7 +49,7 @@ def run_to_deltas(
     """Process everything available now, one delta folder per micro-batch."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        to_delta(batch).write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+        to_delta(batch).write.mode("overwrite").parquet(f"{table_dir}/deltas/epoch={epoch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -54,9 +60,56 @@ def run_to_deltas(
     query.awaitTermination()
 
 
+def _listing(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the complete ``<prefix>=n`` folders under ``folder``."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(path):
+        match = re.fullmatch(rf"{prefix}=(\d+)", status.getPath().getName())
+        if match and is_complete(spark, status.getPath().toString()):
+            out.append(int(match.group(1)))
+    return sorted(out)
+
+
+def _empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def read_deltas(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
-    """All committed deltas (empty when no batch has run)."""
-    empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, table_dir):
-        return empty
-    return spark.read.schema(empty.schema).parquet(table_dir).select(*empty.columns)
+    """The newest complete base and the committed epochs after it."""
+    empty = _empty(spark, schema)
+    bases = _listing(spark, f"{table_dir}/bases", "upto")
+    parts = []
+    upto = -1
+    if bases:
+        upto = bases[-1]
+        parts.append(spark.read.schema(empty.schema).parquet(f"{table_dir}/bases/upto={upto}"))
+    epochs = [e for e in _listing(spark, f"{table_dir}/deltas", "epoch") if e > upto]
+    if epochs:
+        deltas = spark.read.schema(empty.schema).option("basePath", f"{table_dir}/deltas").parquet(
+            *[f"{table_dir}/deltas/epoch={e}" for e in epochs]
+        )
+        parts.append(deltas.select(*empty.columns))
+    out = empty
+    for part in parts:
+        out = out.unionByName(part.select(*empty.columns))
+    return out
+
+
+def compact(
+    spark: SparkSession, table_dir: str, schema: T.StructType | str, reducer: Reducer, min_epochs: int = 20
+) -> bool:
+    """Fold the base and the epochs after it into a new base once enough epochs piled up."""
+    bases = _listing(spark, f"{table_dir}/bases", "upto")
+    upto = bases[-1] if bases else -1
+    pending = [e for e in _listing(spark, f"{table_dir}/deltas", "epoch") if e > upto]
+    if len(pending) < min_epochs:
+        return False
+    folded = reducer(read_deltas(spark, table_dir, schema))
+    folded.write.mode("overwrite").parquet(f"{table_dir}/bases/upto={pending[-1]}")
+    return True
+

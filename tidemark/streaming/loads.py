@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.calendar import MICROS_PER_DAY
 from tidemark.sources.clean import USAGE_COUNTS
 from tidemark.sources.tables import SCHEMAS, read_table
-from tidemark.streaming.deltas import read_deltas, read_stream, run_to_deltas
+from tidemark.streaming.deltas import compact, read_deltas, read_stream, run_to_deltas
 
 MAX_LATENESS_DAYS = 60
 
@@ -50,10 +50,13 @@ def usage_table(deltas: DataFrame) -> DataFrame:
     )
 
 
-def usage_stream_rollup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def usage_stream_rollup(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, compact_after: int = 20
+) -> DataFrame:
     accounts = read_table(spark, source_dir, "accounts")
     stream = usage_rows(read_stream(spark, source_dir, "usage_daily"), accounts)
     run_to_deltas(stream, table_dir, checkpoint_dir, usage_delta)
+    compact(spark, table_dir, USAGE_ROWS, usage_delta, compact_after)
     return usage_table(read_deltas(spark, table_dir, USAGE_ROWS))
 
 
@@ -73,8 +76,11 @@ def ticket_delta(batch: DataFrame) -> DataFrame:
     return latest_tickets(batch.withColumn("priority", F.lower(F.trim(F.col("priority")))))
 
 
-def ticket_stream_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def ticket_stream_latest(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, compact_after: int = 20
+) -> DataFrame:
     run_to_deltas(read_stream(spark, source_dir, "support_tickets"), table_dir, checkpoint_dir, ticket_delta)
+    compact(spark, table_dir, SCHEMAS["support_tickets"], latest_tickets, compact_after)
     return latest_tickets(read_deltas(spark, table_dir, SCHEMAS["support_tickets"]))
 
 
@@ -107,9 +113,19 @@ def prediction_stats(deltas: DataFrame) -> DataFrame:
     )
 
 
+def prediction_partials(deltas: DataFrame) -> DataFrame:
+    """Partial statistics folded to one row per batch key (same schema)."""
+    return deltas.groupBy(*BATCH).agg(
+        F.sum("n").alias("n"), F.sum("sum_probability").alias("sum_probability"),
+        F.sum("flagged").alias("flagged"), F.min("first_scored_at").alias("first_scored_at"),
+        F.max("last_scored_at").alias("last_scored_at"),
+    )
+
+
 def prediction_stream_batch_stats(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, compact_after: int = 20
 ) -> DataFrame:
     run_to_deltas(read_stream(spark, source_dir, "prediction_log"), table_dir, checkpoint_dir, prediction_delta)
+    compact(spark, table_dir, PREDICTION_DELTA, prediction_partials, compact_after)
     return prediction_stats(read_deltas(spark, table_dir, PREDICTION_DELTA))
 
