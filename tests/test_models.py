@@ -59,3 +59,22 @@ def test_batch_decisions_follow_probability(spark, source):
         assert r["decision"] == (r["probability"] >= float(r["threshold"]))
         ev = round(r["probability"] * 2350 - (1 - r["probability"]) * 350, 2)
         assert float(r["expected_value_eur"]) == pytest.approx(ev, abs=0.011)
+
+
+def test_stratified_fold_sizes_match_round_robin_allocation(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from tidemark.plans.model import fold_sizes, stratified_folds
+
+    y = np.array([1] * 10 + [0] * 23)
+    order = np.sort(y)
+    expected = [[int((order[i::3] == k).sum()) for i in range(3)] for k in (0, 1)]
+    assert fold_sizes([23, 10]) == expected
+    rows = [(f"A{i:03d}", dt.date(2024, 1, 1 + i % 20), bool(v)) for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "account_id string, reference_date date, label boolean")
+    got = stratified_folds(df).groupBy("label", "_fold").count().collect()
+    counts = {(r["label"], r["_fold"]): r["count"] for r in got}
+    assert [counts[(False, f)] for f in range(3)] == expected[0]
+    assert [counts[(True, f)] for f in range(3)] == expected[1]

@@ -175,9 +175,41 @@ def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "prob
     return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias(out))
 
 
-def fold_column(folds: int = FOLDS) -> Column:
-    """Deterministic fold of a store row from its key."""
-    return F.pmod(F.xxhash64("reference_date", "account_id", F.lit("fold")), F.lit(folds))
+def fold_sizes(class_counts: list[int], folds: int = FOLDS) -> list[list[int]]:
+    """Rows of each class per fold for stratified k-fold.
+
+    Labels sorted by class are dealt round-robin to the folds, which fixes
+    how many rows of each class each fold receives (sizes differ by at most
+    one); ``sizes[k][f]`` is the count for class ``k`` in fold ``f``.
+    """
+    ordered = [k for k, n in enumerate(class_counts) for _ in range(n)]
+    sizes = [[0] * folds for _ in class_counts]
+    for i, k in enumerate(ordered):
+        sizes[k][i % folds] += 1
+    return sizes
+
+
+def stratified_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Train rows with ``_fold``: per class, consecutive rows in key order fill the
+    folds in turn with the stratified sizes. Positions come from a distributed
+    global rank, not from one ordered window.
+    """
+    from tidemark.operators.topk import global_rank
+
+    counts = {r["label"]: int(r["n"]) for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    classes = [c for c in (False, True) if counts.get(c)]
+    sizes = fold_sizes([counts[c] for c in classes], folds)
+    ranked = global_rank(train, [F.col("label"), F.col("reference_date"), F.col("account_id")], "_pos")
+    fold = F.lit(None).cast("int")
+    for k, c in enumerate(classes):
+        start = sum(counts[x] for x in classes[:k])
+        position = F.col("_pos") - 1 - F.lit(start)
+        bounds = [sum(sizes[k][: f + 1]) for f in range(folds)]
+        in_class = F.when(position < bounds[0], 0)
+        for f in range(1, folds):
+            in_class = in_class.when(position < bounds[f], f)
+        fold = F.when(F.col("label") == F.lit(c), in_class).otherwise(fold)
+    return ranked.withColumn("_fold", fold.cast("int")).drop("_pos")
 
 
 @dataclass
@@ -199,7 +231,7 @@ class CalibratedModel:
 
 def fit_calibrated(train: DataFrame, algorithm: str, folds: int = FOLDS) -> CalibratedModel:
     """Fit on two folds, calibrate isotonically on the third, for each fold."""
-    tagged = train.withColumn("_fold", fold_column(folds))
+    tagged = stratified_folds(train, folds)
     members = []
     for k in range(folds):
         fit_rows = tagged.where(F.col("_fold") != k).drop("_fold")
