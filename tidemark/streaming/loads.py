@@ -33,8 +33,13 @@ def usage_rows(stream: DataFrame, accounts: DataFrame, max_lateness_days: int =
 
 
 def usage_delta(batch: DataFrame) -> DataFrame:
-    """Accepted rows of one micro-batch, copies within the batch removed."""
-    return batch.dropDuplicates()
+    """Accepted rows of one micro-batch as they arrived (copies are removed when folding)."""
+    return batch
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Compaction of usage deltas: one copy of each accepted row."""
+    return rows.dropDuplicates()
 
 
 def usage_table(deltas: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def usage_stream_rollup(
     accounts = read_table(spark, source_dir, "accounts")
     stream = usage_rows(read_stream(spark, source_dir, "usage_daily"), accounts)
     run_to_deltas(stream, table_dir, checkpoint_dir, usage_delta)
-    compact(spark, table_dir, USAGE_ROWS, usage_delta, compact_after)
+    compact(spark, table_dir, USAGE_ROWS, distinct_rows, compact_after)
     return usage_table(read_deltas(spark, table_dir, USAGE_ROWS))
 
 
