@@ -162,3 +162,20 @@ def test_compaction_keeps_the_table(spark):
     assert os.path.isdir(f"{state}/t/bases")
     assert out["T1"]["satisfaction"] == 5 and out["T1"]["priority"] == "p1"
     assert out["T2"]["updated_at"] == ts(D(2023, 1, 2))
+
+
+def test_month_partitioned_load_round_trip_and_reload(spark):
+    from tidemark.sources.load import read_months, write_by_month
+
+    rows = daily_usage("A1", D(2023, 1, 25), 20) + [usage("A2", D(2023, 1, 31), users=None)]
+    df = spark.createDataFrame(rows, SCHEMAS["usage_daily"])
+    path = f"{tempfile.mkdtemp(prefix='load-')}/usage"
+    write_by_month(df, "usage_date", path)
+    back = read_months(spark, path, df)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    # Reloading February alone replaces February and leaves January as it was.
+    feb = df.where(F.col("usage_date") >= D(2023, 2, 1)).withColumn("sessions", F.lit(99))
+    write_by_month(feb, "usage_date", path)
+    jan = read_months(spark, path, df, last=D(2023, 1, 31))
+    assert jan.exceptAll(df.where(F.col("usage_date") < D(2023, 2, 1))).count() == 0
+    assert read_months(spark, path, df, first=D(2023, 2, 1)).where(F.col("sessions") != 99).count() == 0
