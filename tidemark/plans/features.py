@@ -95,7 +95,9 @@ def profile_columns() -> list[Column]:
     """Attributes as stored today, tenure and days to the next renewal."""
     r, signup, term = F.col("reference_date"), F.col("signup_date"), F.col("contract_term_months")
     months = whole_months_between(r, signup)
-    renewal = F.add_months(signup, ((F.floor(months / term) + 1) * term).cast("int"))
+    # Whole terms elapsed; try_divide keeps a zero or missing term from failing
+    # the row (such rows get no renewal date anyway).
+    renewal = F.add_months(signup, ((F.floor(F.try_divide(months, term)) + 1) * term).cast("int"))
     return [
         F.lower(F.trim(F.col("segment"))).alias("segment"),
         F.col("industry"),
