@@ -135,9 +135,13 @@ def estimator(algorithm: str, n_rows: int):
             elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-6,
         )
     if algorithm == "boosting":
+        # Stops at the first round that does not lower the hold-out loss
+        # (validationTol 0): Spark has no patience setting, and any positive
+        # tolerance would stop while the hold-out still improves.
         return GBTClassifier(
             featuresCol="features", labelCol="_y", weightCol="_w", maxIter=300, stepSize=0.06,
-            maxDepth=5, minInstancesPerNode=40, validationIndicatorCol="_holdout", seed=20260301,
+            maxDepth=5, minInstancesPerNode=40, validationIndicatorCol="_holdout", validationTol=0.0,
+            seed=20260301,
         )
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
