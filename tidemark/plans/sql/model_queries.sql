@@ -484,3 +484,40 @@ checks AS (
 )
 SELECT *, bool_and(CASE WHEN skipped THEN true ELSE passed END) OVER (PARTITION BY model_name, version) AS allowed
 FROM checks
+-- name: training_baseline
+, feats AS (
+    SELECT * FROM (VALUES
+        ('segment', 0), ('industry', 0), ('country', 0), ('plan', 0), ('contract_term_months', 1), ('has_csm', 1),
+        ('tenure_days', 1), ('days_to_renewal', 1), ('mrr_eur', 1), ('seats', 1), ('had_downgrade_180d', 1),
+        ('had_upgrade_180d', 1), ('active_users_28d_avg', 1), ('seat_utilisation_28d', 1), ('sessions_28d', 1),
+        ('api_calls_28d', 1), ('features_used_28d', 1), ('usage_trend_28d_vs_90d', 1), ('days_since_last_use', 1),
+        ('zero_usage_days_28d', 1), ('error_rate_28d', 1), ('tickets_90d', 1), ('tickets_p1_90d', 1),
+        ('open_tickets', 1), ('avg_resolution_hours_90d', 1), ('avg_satisfaction_180d', 1), ('late_payments_180d', 1),
+        ('failed_payments_90d', 1), ('max_days_overdue_180d', 1), ('last_nps_score', 1), ('days_since_nps', 1),
+        ('champion_left_180d', 1), ('qbr_held_180d', 1)
+    ) AS t(feature, ordered)
+),
+med AS (SELECT feature, median(value) AS m FROM plong WHERE split = 'train' GROUP BY feature),
+modes AS (
+    SELECT feature, value FROM (
+        SELECT feature, value, count(*) AS n FROM pc WHERE split = 'train' AND value IS NOT NULL GROUP BY ALL
+    ) QUALIFY row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) = 1
+)
+SELECT f.feature, CASE WHEN f.ordered = 1 THEN coalesce(med.m, 0.0) END AS baseline_number,
+       CASE WHEN f.ordered = 0 THEN modes.value END AS baseline_text
+FROM feats f LEFT JOIN med USING (feature) LEFT JOIN modes USING (feature)
+-- name: one_hot_levels
+SELECT feature, value AS level, count(*) AS rows, count(*) >= 25 AS kept
+FROM pc WHERE split = 'train' GROUP BY feature, value
+-- name: missing_indicators
+, numeric AS (
+    SELECT unnest(['contract_term_months', 'tenure_days', 'days_to_renewal', 'mrr_eur', 'seats',
+        'active_users_28d_avg', 'seat_utilisation_28d', 'sessions_28d', 'api_calls_28d', 'features_used_28d',
+        'usage_trend_28d_vs_90d', 'days_since_last_use', 'zero_usage_days_28d', 'error_rate_28d', 'tickets_90d',
+        'tickets_p1_90d', 'open_tickets', 'avg_resolution_hours_90d', 'avg_satisfaction_180d', 'late_payments_180d',
+        'failed_payments_90d', 'max_days_overdue_180d', 'last_nps_score', 'days_since_nps']) AS feature
+),
+nulls AS (SELECT feature, sum(1 - present) AS null_rows FROM mlong GROUP BY feature),
+med AS (SELECT feature, median(value) AS fill_value FROM plong WHERE split = 'train' GROUP BY feature)
+SELECT feature, null_rows, null_rows > 0 AS indicator, fill_value
+FROM numeric JOIN nulls USING (feature) LEFT JOIN med USING (feature)
