@@ -30,6 +30,8 @@ TRAINING_FORMS = 150
 MAX_PARTS = 16
 EPOCHS = 15
 RATE = 0.5
+# What speaks for "no entity" before anything is learned.
+DOUBT = 0.1
 DECAY = 0.002
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -140,6 +142,7 @@ class SegmentModel:
 
     def scores(self, features: list[str], parts: int) -> np.ndarray:
         total = np.zeros(OUTSIDE + 1)
+        total[OUTSIDE] = DOUBT
         for name in features:
             if name in self.weights:
                 total = total + self.weights[name]
