@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.rows import docs
+from tidemark.llm import substring_dedup
 from tidemark.llm.substring_dedup import LENGTH, without_repeats
 
 
@@ -22,7 +25,9 @@ def by_hand(texts: list[str | None]) -> list[tuple]:
     return rows
 
 
-def test_repeated_bytes_go(spark):
+@pytest.mark.parametrize("limit", [substring_dedup.GROUP_LIMIT, 2])
+def test_repeated_bytes_go(spark, monkeypatch, limit):
+    monkeypatch.setattr(substring_dedup, "GROUP_LIMIT", limit)
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("aeioäxtrs") for _ in range(rng.randint(1, 8)))
     passage = lambda n: " ".join(word() for _ in range(n))

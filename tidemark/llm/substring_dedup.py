@@ -4,8 +4,8 @@ A string of ``LENGTH`` bytes is looked up through one anchor: the position in it
 whose next ``SEED`` bytes have the smallest hash. Equal strings have equal
 anchors at equal offsets, so only strings whose anchors' seeds occur twice can
 repeat. Neighbouring strings mostly share an anchor; the stretch that they cover
-together is compared first, and only where stretches around one seed differ,
-at the edges of a repeated passage, are the strings compared one by one.
+together is compared first, and only where stretches around one seed differ, at
+the edges of a repeated passage, are the strings compared one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ LENGTH = 200
 SEED = 64
 # Texts are hashed in blocks whose positions fit in so many bits.
 PLACE_BITS = 20
+# Up to so many different stretches around one seed are compared in one task.
+GROUP_LIMIT = 500
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**64 - 1, 256, np.uint64)
 
@@ -87,18 +89,43 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )[["doc_id", "seed", "stretch", "start", "strings"]]
 
 
+def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes that the strings of the given stretches of a document cover."""
+    for batch in batches:
+        rows = [
+            (s["seed"], doc, s["start"], bytes(text[s["start"] : s["start"] + s["strings"] + LENGTH - 1]))
+            for doc, text, stretches in zip(batch["doc_id"], batch["bytes"], batch["stretches"], strict=True) for s in stretches
+        ]
+        yield pd.DataFrame(rows, columns=["seed", "doc_id", "start", "bytes"])
+
+
+def _hashed(stretches: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and hash of every string of the stretches."""
+    codes = BYTE_CODES[np.frombuffer(b"".join(s["bytes"] for s in stretches), np.uint8)]
+    sizes = np.array([len(s["bytes"]) for s in stretches])
+    strings = sizes - LENGTH + 1
+    offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    hashes = window_hashes(codes, LENGTH)[np.repeat(np.cumsum(sizes) - sizes, strings) + offset]
+    return np.repeat([s["doc_id"] for s in stretches], strings), np.repeat([s["start"] for s in stretches], strings) + offset, hashes.view(np.int64)
+
+
 def _string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The hash of each string of the given stretches of a document."""
     for batch in batches:
-        docs, places, hashes = [], [], []
-        for doc, text, stretches in zip(batch["doc_id"], batch["bytes"], batch["stretches"], strict=True):
-            text = bytes(text)
-            for s in stretches:
-                codes = BYTE_CODES[np.frombuffer(text, np.uint8, s["strings"] + LENGTH - 1, s["start"])]
-                hashes.append(window_hashes(codes, LENGTH).view(np.int64))
-                places.append(np.arange(s["start"], s["start"] + s["strings"]))
-                docs.append(np.full(s["strings"], doc))
-        yield pd.DataFrame({n: np.concatenate(c) if c else [] for n, c in (("doc_id", docs), ("start", places), ("string", hashes))})
+        if len(batch):
+            yield pd.DataFrame(dict(zip(["doc_id", "start", "string"], _hashed(batch.to_dict("records")), strict=True)))
+
+
+def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of repeated strings; equal strings have one seed, so each row holds all of them."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        docs, start, hashes = _hashed([s for group in batch["stretches"] for s in group])
+        _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
+        kept = n[at] > 1
+        docs, start = docs[kept], start[kept]
+        first = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1))
+        yield pd.DataFrame({"doc_id": docs[first], "start": start[first], "strings": np.diff(first, append=len(docs))})
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -109,13 +136,19 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "start", "strings")
     stretches = written(found.groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")))
     whole = found.join(stretches.where("n > 1").select("seed", "stretch"), ["seed", "stretch"], "left_semi").select("doc_id", "start", "strings")
-    # Around seeds with several stretches, one document of each stretch shows its strings.
-    several = stretches.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("seed")
-    shown = stretches.join(several, "seed", "left_semi").groupBy("one.doc_id").agg(F.collect_list(F.struct("one.start", "one.strings")).alias("stretches"))
-    strings = written(texts.join(shown, "doc_id").mapInPandas(_string_rows, "doc_id long, start long, string long"))
+    # Around seeds with several stretches, one document of each stretch shows its bytes.
+    several = written(stretches.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+    shown = stretches.join(several, "seed", "left_semi").groupBy("one.doc_id").agg(F.collect_list(F.struct("seed", "one.start", "one.strings")).alias("stretches"))
+    shown = written(texts.join(shown, "doc_id").mapInPandas(_stretch_rows, "seed long, doc_id long, start long, bytes binary"))
+    few = shown.join(several.where(F.col("kinds") <= GROUP_LIMIT), "seed", "left_semi")
+    groups = few.groupBy("seed").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("stretches")).select("stretches")
+    parts = groups.mapInPandas(_repeats_in_groups, "doc_id long, start long, strings long")
+    # A seed with more stretches is not gathered in one task: its strings are counted one by one.
+    many = shown.join(several.where(F.col("kinds") > GROUP_LIMIT), "seed", "left_semi")
+    strings = written(many.select("doc_id", "start", "bytes").mapInPandas(_string_rows, "doc_id long, start long, string long"))
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).alias("strings"))
-    return whole.unionByName(single)
+    single = strings.join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
+    return whole.unionByName(parts).unionByName(single)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
