@@ -93,26 +93,27 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes that the strings of the given stretches of a document cover."""
     for batch in batches:
         rows = [
-            (s["seed"], doc, s["start"], bytes(text[s["start"] : s["start"] + s["strings"] + LENGTH - 1]))
+            (s["seed"], doc, s["start"], s["single"], bytes(text[s["start"] : s["start"] + s["strings"] + LENGTH - 1]))
             for doc, text, stretches in zip(batch["doc_id"], batch["bytes"], batch["stretches"], strict=True) for s in stretches
         ]
-        yield pd.DataFrame(rows, columns=["seed", "doc_id", "start", "bytes"])
+        yield pd.DataFrame(rows, columns=["seed", "doc_id", "start", "single", "bytes"])
 
 
-def _hashed(stretches: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and hash of every string of the stretches."""
+def _hashed(stretches: list[dict]) -> tuple[np.ndarray, ...]:
+    """Document, start and hash of every string of the stretches, and whether its stretch is the only one."""
     codes = BYTE_CODES[np.frombuffer(b"".join(s["bytes"] for s in stretches), np.uint8)]
     sizes = np.array([len(s["bytes"]) for s in stretches])
     strings = sizes - LENGTH + 1
     offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
     hashes = window_hashes(codes, LENGTH)[np.repeat(np.cumsum(sizes) - sizes, strings) + offset]
-    return np.repeat([s["doc_id"] for s in stretches], strings), np.repeat([s["start"] for s in stretches], strings) + offset, hashes.view(np.int64)
+    docs, start, single = (np.repeat([s[name] for s in stretches], strings) for name in ("doc_id", "start", "single"))
+    return docs, start + offset, hashes.view(np.int64), single
 
 
 def _string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if len(batch):
-            yield pd.DataFrame(dict(zip(["doc_id", "start", "string"], _hashed(batch.to_dict("records")), strict=True)))
+            yield pd.DataFrame(dict(zip(["doc_id", "start", "string", "single"], _hashed(batch.to_dict("records")), strict=True)))
 
 
 def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,9 +121,9 @@ def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for batch in batches:
         if not len(batch):
             continue
-        docs, start, hashes = _hashed([s for group in batch["stretches"] for s in group])
+        docs, start, hashes, single = _hashed([s for group in batch["stretches"] for s in group])
         _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        kept = n[at] > 1
+        kept = (n[at] > 1) & single
         docs, start = docs[kept], start[kept]
         first = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1))
         yield pd.DataFrame({"doc_id": docs[first], "start": start[first], "strings": np.diff(first, append=len(docs))})
@@ -136,19 +137,20 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "start", "strings")
     stretches = written(found.groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")))
     whole = found.join(stretches.where("n > 1").select("seed", "stretch"), ["seed", "stretch"], "left_semi").select("doc_id", "start", "strings")
-    # Around seeds with several stretches, one document of each stretch shows its bytes.
+    # Around seeds with several stretches, one document of each stretch shows its bytes. Only
+    # stretches that occur once still need an answer.
     several = written(stretches.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
-    shown = stretches.join(several, "seed", "left_semi").groupBy("one.doc_id").agg(F.collect_list(F.struct("seed", "one.start", "one.strings")).alias("stretches"))
-    shown = written(texts.join(shown, "doc_id").mapInPandas(_stretch_rows, "seed long, doc_id long, start long, bytes binary"))
+    shown = stretches.join(several, "seed", "left_semi").groupBy("one.doc_id").agg(F.collect_list(F.struct("seed", "one.start", "one.strings", (F.col("n") == 1).alias("single"))).alias("stretches"))
+    shown = written(texts.join(shown, "doc_id").mapInPandas(_stretch_rows, "seed long, doc_id long, start long, single boolean, bytes binary"))
     few = shown.join(several.where(F.col("kinds") <= GROUP_LIMIT), "seed", "left_semi")
-    groups = few.groupBy("seed").agg(F.collect_list(F.struct("doc_id", "start", "bytes")).alias("stretches")).select("stretches")
+    groups = few.groupBy("seed").agg(F.collect_list(F.struct("doc_id", "start", "single", "bytes")).alias("stretches")).select("stretches")
     parts = groups.mapInPandas(_repeats_in_groups, "doc_id long, start long, strings long")
     # A seed with more stretches is not gathered in one task: its strings are counted one by one.
     many = shown.join(several.where(F.col("kinds") > GROUP_LIMIT), "seed", "left_semi")
-    strings = written(many.select("doc_id", "start", "bytes").mapInPandas(_string_rows, "doc_id long, start long, string long"))
+    strings = written(many.select("doc_id", "start", "single", "bytes").mapInPandas(_string_rows, "doc_id long, start long, string long, single boolean"))
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
-    return whole.unionByName(parts).unionByName(single)
+    parts = parts.unionByName(strings.where("single").join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("strings")))
+    return whole.unionByName(parts)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
