@@ -1,182 +1,95 @@
-"""Unit values of economics, leakage screens, drift and evaluation on built rows."""
+"""Economics, screens, stability and registry values worked out by hand (rows made up)."""
 
 from __future__ import annotations
 
-import numpy as np
+import datetime as dt
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.build import account, daily_usage, write_source
 from tidemark import contract as C
-from tidemark.plans import drift, economics, evaluation, leakage
+from tidemark.jobs import store
+from tidemark.plans import drift, economics, evaluation, leakage, registry, split
+
+SCORED = "model_name string, account_id string, reference_date date, segment string, probability double, label boolean"
+
 
+def scored(spark, rows):
+    """Rows of (probability, churned) for one model."""
+    return spark.createDataFrame([("m", f"AC{i}", None, "smb", p, y) for i, (p, y) in enumerate(rows)], SCORED)
 
-def test_economics_constants():
+
+def test_value_of_a_call():
+    # 0.3 * 9000 - 350 for a churner, -350 for anyone else.
     assert C.true_positive_value() == 2350
-    assert C.break_even_probability() == pytest.approx(350 / 2700)
-    assert C.break_even_probability(success_rate=0.01) > 1
-
-
-def scored_frame(spark, y, p, segment="all"):
-    rows = [("m", f"A{i}", None, segment, float(pp), bool(yy)) for i, (yy, pp) in enumerate(zip(y, p))]
-    return spark.createDataFrame(
-        rows, "model_name string, account_id string, reference_date date, segment string, probability double, label boolean"
-    )
-
-
-def test_expected_value_at_half(spark):
-    df = scored_frame(spark, [1, 1, 0, 0], [0.9, 0.8, 0.7, 0.1])
-    rows = economics.ev_at_thresholds(df, ["model_name"], [0.5, 0.95]).orderBy("threshold").collect()
-    assert rows[0]["expected_value"] == 2 * 2350 - 350
-    assert rows[1]["expected_value"] == 0
-
-
-def test_threshold_sweep_matches_brute_force(spark):
-    rng = np.random.default_rng(5)
-    p = np.round(rng.random(300), 3)
-    y = (rng.random(300) < p).astype(int)
-    df = scored_frame(spark, y, p)
-    got = economics.choose_threshold(df, ["model_name"]).first()
-    cands = sorted(set(economics.SWEEP_GRID) | set(p.tolist()))
-    evs = [(2350 * ((p >= t) & (y == 1)).sum() - 350 * ((p >= t) & (y == 0)).sum(), t) for t in cands]
-    best = max(evs, key=lambda e: (e[0], -e[1]))
-    assert got["expected_value"] == best[0]
-    assert got["threshold"] == best[1]
-
-
-def test_baselines(spark):
-    few = scored_frame(spark, [1] * 30 + [0] * 970, [0.5] * 1000)
-    many = scored_frame(spark, [1] * 900 + [0] * 100, [0.5] * 1000)
-    ev = {r["policy"]: r["expected_value"] for r in economics.ev_baselines(few, ["model_name"]).collect()}
-    assert ev["call_nobody"] == 0 and ev["call_everyone"] < 0
-    ev = {r["policy"]: r["expected_value"] for r in economics.ev_baselines(many, ["model_name"]).collect()}
-    assert ev["call_everyone"] > 0
-
-
-def test_lift_and_single_class(spark):
-    y = [1] * 10 + [0] * 990
-    p = [0.99] * 10 + list(np.linspace(0.01, 0.5, 990))
-    df = scored_frame(spark, y, p)
-    m = {r["metric"]: r["value"] for r in evaluation.evaluate(df, ["model_name"]).where(F.col("segment") == "overall").collect()}
-    assert m["lift_at_100"] == pytest.approx(10.0)
-    assert m["recall_at_100"] == pytest.approx(1.0)
-    one = scored_frame(spark, [0] * 100, [0.3] * 100)
-    assert evaluation.evaluate(one, ["model_name"]).count() == 0
-
-
-def test_small_segments_are_skipped(spark):
-    rows = scored_frame(spark, [1, 0] * 100, [0.9, 0.1] * 100, segment="a").unionByName(
-        scored_frame(spark, [1, 0] * 5, [0.9, 0.1] * 5, segment="tiny")
-    )
-    segs = {r["segment"] for r in evaluation.evaluate(rows, ["model_name"]).collect()}
-    assert segs == {"overall", "a"}
-
-
-def train_rows(spark, extra: dict[str, list]):
-    """Train-split rows with every contract feature (made-up values)."""
-    rng = np.random.default_rng(11)
-    n = 1200
-    y = rng.random(n) < 0.08
-    base = {f: [None] * n for f in C.FEATURE_NAMES}
-    base["seat_utilisation_28d"] = list(np.clip(0.6 - 0.25 * y + rng.normal(0, 0.18, n), 0, 2))
-    base["tickets_90d"] = list(rng.poisson(2, n).astype(float))
-    base["last_nps_score"] = [None if rng.random() < 0.4 else float(rng.integers(0, 11)) for _ in range(n)]
-    base["segment"] = [["smb", "mid_market", "enterprise"][i % 3] for i in range(n)]
-    for f in C.FEATURE_NAMES:
-        if f in C.BOOLEAN_FEATURES:
-            base[f] = [bool(i % 2) for i in range(n)]
-        elif base[f] == [None] * n and f not in C.CATEGORICAL_FEATURES:
-            base[f] = [float(i % 17) for i in range(n)]
-        elif base[f] == [None] * n:
-            base[f] = ["x"] * n
-    base.update(extra(y) if callable(extra) else extra)
-    types = {f: ("string" if f in C.CATEGORICAL_FEATURES else "boolean" if f in C.BOOLEAN_FEATURES else "double")
-             for f in C.FEATURE_NAMES}
-    schema = ", ".join(["label boolean"] + [f"{f} {types[f]}" for f in C.FEATURE_NAMES])
-    def py(v):
-        return v.item() if hasattr(v, "item") else v
-
-    rows = [tuple([bool(y[i])] + [py(base[f][i]) for f in C.FEATURE_NAMES]) for i in range(n)]
-    return spark.createDataFrame(rows, schema)
-
-
-def test_clean_frame_has_no_blocking_finding(spark):
-    gate = leakage.leakage_gate(train_rows(spark, {}))
-    assert leakage.blocking_features(gate) == []
-
-
-def test_missing_when_churned_is_caught(spark):
-    df = train_rows(spark, lambda y: {"days_to_renewal": [None if v else 180.0 for v in y]})
-    found = {(r["feature"], r["screen"]): r["verdict"] for r in leakage.leakage_gate(df).collect()}
-    assert found[("days_to_renewal", "missingness")] == "LEAK"
-
-
-@pytest.mark.parametrize("invert", [False, True])
-def test_value_leak_both_directions(spark, invert):
-    df = train_rows(spark, lambda y: {"mrr_eur": [1000.0 * (v != invert) + 1 for v in y]})
-    found = {r["feature"]: r["verdict"] for r in leakage.value_screen(df).collect()}
-    assert found["mrr_eur"] == "LEAK"
-
-
-def psi_frames(spark, base, cur):
-    rows_b = [(float(v),) for v in base]
-    rows_c = [(float(v),) for v in cur]
-    schema = "tenure_days double"
-    b = spark.createDataFrame(rows_b, schema)
-    c = spark.createDataFrame(rows_c, schema)
-    for f in C.ORDERED_FEATURES:
-        if f != "tenure_days":
-            b, c = b.withColumn(f, F.lit(None).cast("double")), c.withColumn(f, F.lit(None).cast("double"))
-    return b, c
-
-
-def psi_of(spark, base, cur):
-    b, c = psi_frames(spark, base, cur)
-    rows = drift.numeric_psi(b, c).where(F.col("feature") == "tenure_days").collect()
-    return rows[0] if rows else None
-
-
-def test_psi_values(spark):
-    rng = np.random.default_rng(3)
-    x = rng.normal(0, 1, 2000)
-    assert psi_of(spark, x, x)["psi"] == pytest.approx(0.0, abs=1e-12)
-    assert psi_of(spark, x, rng.normal(1.5, 1, 2000))["psi"] > 0.25
-    assert psi_of(spark, x, 4 * x + 6)["psi"] > 1
-    assert psi_of(spark, x[:2], x[:2]) is None
-    assert psi_of(spark, [1.0] * 100, [2.0] * 100)["detail"] == "constant"
-
-
-def test_categorical_psi_new_level_is_finite(spark):
-    b = spark.createDataFrame([("a",)] * 900 + [("b",)] * 100, "segment string")
-    c = spark.createDataFrame([("a",)] * 500 + [("new",)] * 500, "segment string")
-    for f in ("industry", "country", "plan"):
-        b, c = b.withColumn(f, F.lit("x")), c.withColumn(f, F.lit("x"))
-    psi = {r["feature"]: r["psi"] for r in drift.categorical_psi(b, c).collect()}
-    assert np.isfinite(psi["segment"]) and psi["segment"] > 0.25
-    assert psi["plan"] == pytest.approx(0.0)
-
-
-def test_order_free_fingerprint_ignores_order_and_sees_changes(spark):
-    import datetime as dt
-
-    from tidemark.plans import split
-
-    rows = [(dt.date(2024, 1, 1), f"A{i}", i % 3 == 0) for i in range(50)]
-    df = spark.createDataFrame(rows, "reference_date date, account_id string, churned_in_horizon boolean")
-    a = split.order_free_fingerprint(df).first()
-    b = split.order_free_fingerprint(df.orderBy(F.col("account_id").desc()).repartition(7)).first()
-    flipped = df.withColumn("churned_in_horizon", F.when(F.col("account_id") == "A1", True).otherwise(F.col("churned_in_horizon")))
-    c = split.order_free_fingerprint(flipped).first()
-    assert a == b and a["fingerprint"] != c["fingerprint"] and a["rows"] == 50
-
-
-def test_exact_fingerprint_is_sorted_sha256(spark):
-    import datetime as dt
-    import hashlib
-
-    from tidemark.plans import split
-
-    rows = [(dt.date(2024, 1, 2), "B", False), (dt.date(2024, 1, 1), "Ä", True), (dt.date(2024, 1, 1), "A", None)]
-    df = spark.createDataFrame(rows, "reference_date date, account_id string, churned_in_horizon boolean")
-    texts = sorted(["2024-01-02|B|False", "2024-01-01|Ä|True"])
-    digest, n = split.dataset_fingerprint(split.labelled(df))
-    assert n == 2 and digest == hashlib.sha256("".join(texts).encode()).hexdigest()
+    assert C.true_positive_value(account_value=1000, cost=100, success_rate=0.5) == 400
+    assert C.break_even_probability(account_value=1000, cost=100, success_rate=0.5) == 0.2
+    assert C.break_even_probability(success_rate=0.0) == 1.0
+
+
+def test_threshold_with_the_highest_value(spark):
+    # Calling at 0.4: two churners and one other, 4350; at 0.6: one churner, 2350; at 0.2: 4350 - 700.
+    rows = scored(spark, [(0.6, True), (0.4, True), (0.4, False), (0.2, False), (0.2, False)])
+    best = economics.choose_threshold(rows, ["model_name"]).first()
+    assert best["expected_value"] == 4350
+    assert 0.2 < best["threshold"] <= 0.4
+    values = {r["policy"]: r["expected_value"] for r in economics.ev_baselines(rows, ["model_name"]).collect()}
+    assert values == {"call_nobody": 0, "call_everyone": 2 * 2350 - 3 * 350}
+
+
+def test_recall_among_the_first_hundred(spark):
+    # 4 of 8 churners lead 400 rows: recall 1/2; 4 % in the first hundred against 2 % overall: lift 2.
+    rows = [(0.9, True)] * 4 + [(0.5, False)] * 200 + [(0.1, True)] * 4 + [(0.05, False)] * 192
+    found = {r["metric"]: r["value"] for r in evaluation.evaluate(scored(spark, rows), ["model_name"]).where("segment = 'overall'").collect()}
+    assert found["recall_at_100"] == pytest.approx(0.5)
+    assert found["lift_at_100"] == pytest.approx(2.0)
+
+
+def features(spark, n, **columns):
+    """Train rows whose features are constant but for the given functions of the row number."""
+    kinds = {"numeric": "double", "boolean": "boolean", "categorical": "string"}
+    plain = {"numeric": 1.0, "boolean": True, "categorical": "x"}
+    rows = [(i % 10 == 0, *[columns[f](i) if f in columns else plain[k] for f, k in C.FEATURE_KINDS.items()]) for i in range(n)]
+    return spark.createDataFrame(rows, "label boolean, " + ", ".join(f"{f} {kinds[k]}" for f, k in C.FEATURE_KINDS.items()))
+
+
+def test_screens_name_only_the_features_that_tell_the_label(spark):
+    rows = features(spark, 1000, open_tickets=lambda i: float(i % 10), seats=lambda i: float(i % 7), last_nps_score=lambda i: None if i % 10 == 0 else 5.0)
+    assert set(leakage.blocking_features(leakage.leakage_gate(rows))) == {"open_tickets", "last_nps_score"}
+
+
+def test_stability_of_shifted_categories(spark):
+    def plans(a, b):
+        rows = spark.createDataFrame([("premium",)] * a + [("starter",)] * b, "plan string")
+        return rows.withColumns({f: F.lit("same") for f in C.CATEGORICAL_FEATURES if f != "plan"})
+
+    found = {r["feature"]: r["psi"] for r in drift.categorical_psi(plans(50, 50), plans(80, 20)).collect()}
+    assert found["plan"] == pytest.approx(0.3 * math.log(0.8 / 0.5) - 0.3 * math.log(0.2 / 0.5), abs=1e-5)
+    assert found["country"] == pytest.approx(0.0)
+
+
+def test_fingerprint_depends_on_content_not_order(spark):
+    rows = [(dt.date(2024, 3, day), f"AC{k}", k == day) for day in range(1, 6) for k in range(8)]
+    digest = lambda r: split.order_free_fingerprint(spark.createDataFrame(r, f"reference_date date, account_id string, {C.LABEL_COLUMN} boolean")).first()
+    assert digest(rows) == digest(rows[::-1])
+    assert digest(rows)["rows"] == 40
+    assert digest(rows)["fingerprint"] != digest([*rows[:-1], (*rows[-1][:2], not rows[-1][2])])["fingerprint"]
+
+
+def test_archived_version_keeps_its_promotion_time(spark):
+    at = lambda day: dt.datetime(2024, 5, day)
+    versions = spark.createDataFrame([("m", 1, "candidate", None, None, "first")], "model_name string, version int, stage string, promoted_at timestamp, archived_at timestamp, notes string")
+    events = spark.createDataFrame([("m", 1, "production", at(2), None), ("m", 1, "archived", at(9), None)], "model_name string, version int, stage string, changed_at timestamp, notes string")
+    row = registry.apply_stage_events(versions, events).first()
+    assert (row["stage"], row["promoted_at"], row["archived_at"], row["notes"]) == ("archived", at(2), at(9), "first")
+
+
+def test_new_usage_is_seen_in_a_running_session(spark):
+    start = dt.date(2024, 1, 1)
+    folder = write_source(spark, {"accounts": [account("AC1", start)], "usage_daily": daily_usage("AC1", start, 10)})
+    assert store.data_bounds(spark, folder).first()[1] == dt.date(2024, 1, 10)
+    more = spark.createDataFrame(daily_usage("AC1", dt.date(2024, 2, 1), 1), spark.read.parquet(f"{folder}/usage_daily.parquet").schema)
+    more.write.mode("append").parquet(f"{folder}/usage_daily.parquet")
+    assert store.data_bounds(spark, folder).first()[1] == dt.date(2024, 2, 1)

@@ -28,13 +28,6 @@ def split_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return split.split_checks(assigned(workspace(spark, source_dir)))
 
 
-def dataset_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
-    """SHA-256 of the sorted labelled keys and labels."""
-    ws = workspace(spark, source_dir)
-    digest, rows = split.dataset_fingerprint(split.labelled(ws.store()))
-    return spark.createDataFrame([(digest, rows)], "fingerprint string, rows bigint")
-
-
 def order_free_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distributed content digest of the labelled keys and labels (no sort, no driver pass)."""
     ws = workspace(spark, source_dir)

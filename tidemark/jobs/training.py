@@ -38,7 +38,7 @@ def preprocessing(ws: Workspace) -> model.Preprocessing:
 
 def _record_training(ws: Workspace, folder: str) -> None:
     """Train rows and dataset fingerprint saved beside a fitted model."""
-    digest, _ = split.dataset_fingerprint(split.labelled(ws.store()))
+    digest = split.order_free_fingerprint(split.labelled(ws.store())).first()["fingerprint"]
     rows = part(ws, "train").count()
     record = ws.spark.createDataFrame([(int(rows), digest)], "train_rows bigint, dataset_fingerprint string")
     write_parquet(record, f"{folder}/training_record")
@@ -169,7 +169,7 @@ def train_and_register(
     reg = registry_dir or ws.run_folder("registry")
     run_id = str(uuid.uuid4())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fingerprint, _ = split.dataset_fingerprint(split.labelled(ws.store()))
+    fingerprint = split.order_free_fingerprint(split.labelled(ws.store())).first()["fingerprint"]
     train = part(ws, "train")
     train_rows = train.count()
     stats = {r["part"]: r for r in split.split_stats(assigned(ws)).collect()}

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from tidemark.session import cut_lineage
 
 DEFAULT_BUCKETS = 512
-# Groups with at most this many distinct values are ordered in one task: a
-# window (or an exact percentile) over that many rows is cheap and bounded.
-# Larger groups take the bucketed path.
-SMALL_GROUP_DISTINCT = 200_000
 
 
 @dataclass
@@ -47,8 +43,6 @@ def cumulative(
     names = list(weights)
     counted = df.groupBy(*keys, value).agg(*[F.sum(c).alias(n) for n, c in weights.items()])
     counted = cut_lineage(counted)
-    if _largest_group(counted, keys) <= SMALL_GROUP_DISTINCT:
-        return _cumulative_small(counted, keys, value, names)
     probs = [i / buckets for i in range(1, buckets)]
     edges = counted.groupBy(*keys).agg(
         F.percentile_approx(F.col(value), probs, 10 * buckets).alias("_edges")
@@ -82,30 +76,6 @@ def cumulative(
     return Cumulative(values, offsets, keys, value, names)
 
 
-def _largest_group(counted: DataFrame, keys: list[str]) -> int:
-    """Distinct values in the largest group (one small aggregate, read on the driver)."""
-    row = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()
-    return int(row[0] or 0)
-
-
-def _cumulative_small(counted: DataFrame, keys: list[str], value: str, names: list[str]) -> Cumulative:
-    """Groups checked to be small: one ordered window per group, one bucket each."""
-    before = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    values = counted.select(
-        *keys, value, F.lit(0).alias("_bucket"), *names,
-        *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"below_{n}") for n in names],
-        *[F.sum(n).over(whole).alias(f"total_{n}") for n in names],
-    )
-    buckets = counted.groupBy(*keys).agg(*[F.sum(n).alias(f"size_{n}") for n in names]).select(
-        *keys, F.lit(0).alias("_bucket"),
-        *[F.col(f"size_{n}") for n in names],
-        *[F.lit(0).cast("long").alias(f"offset_{n}") for n in names],
-        *[F.col(f"size_{n}").alias(f"total_{n}") for n in names],
-    )
-    return Cumulative(values, buckets, keys, value, names)
-
-
 def _grouped(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """A whole-table computation is a single group keyed by a constant."""
     if keys:
@@ -189,9 +159,6 @@ def _exact_quantiles(
     df: DataFrame, keys: list[str], value: str, probs: list[float], buckets: int, midpoint_mean: bool
 ) -> DataFrame:
     data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias(value))
-    counted = cut_lineage(data.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    if _largest_group(counted, keys) <= SMALL_GROUP_DISTINCT:
-        return _percentile_small(counted, keys, value, probs, midpoint_mean)
     cum = cumulative(data, keys, value, {"n": F.lit(1)}, buckets)
     totals = cum.buckets.select(*keys, "total_n").distinct()
     q = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
@@ -224,24 +191,6 @@ def _exact_quantiles(
     )
 
 
-def _percentile_small(
-    counted: DataFrame, keys: list[str], value: str, probs: list[float], midpoint_mean: bool
-) -> DataFrame:
-    """Exact percentiles of groups checked to be small, from distinct values and counts."""
-    agg = counted.groupBy(*keys).agg(
-        F.percentile(F.col(value), [float(p) for p in probs], F.col("_n")).alias("_v"),
-        F.sum("_n").alias("n"),
-    )
-    out = agg.select(*keys, "n", F.posexplode("_v").alias("_i", value)).select(
-        *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("q"),
-        value, F.col("n").cast("bigint").alias("n"),
-    )
-    # For an even count Spark's interpolation a + (b - a) / 2 equals the mean
-    # of the two middle values up to the last bit, so ``midpoint_mean`` needs
-    # no separate treatment here.
-    return out
-
-
 def median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
     return exact_quantiles(df, keys, value, [0.5], midpoint_mean=True).drop("q")

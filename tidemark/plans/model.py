@@ -153,23 +153,12 @@ def training_frame(train: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-ROWS_PER_FIT_PARTITION = 250_000
-
-
 def fit(train: DataFrame, algorithm: str) -> PipelineModel:
-    """Preprocessing and classifier fitted on train rows only.
-
-    Iterative learners run one Spark job per iteration, so the training
-    frame gets as many partitions as its size needs (one per 250k rows, at
-    most the cluster's parallelism) rather than a fixed shuffle width.
-    """
+    """Preprocessing and classifier fitted on train rows only."""
     prep = fit_preprocessing(train)
     stages, _ = preprocessing_stages(prep)
     weight, n = class_weight_column(train)
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-n // ROWS_PER_FIT_PARTITION)))
-    frame = training_frame(train, weight).repartition(parts)
-    return Pipeline(stages=[*stages, estimator(algorithm, n)]).fit(frame)
+    return Pipeline(stages=[*stages, estimator(algorithm, n)]).fit(training_frame(train, weight))
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "probability_raw") -> DataFrame:
@@ -186,11 +175,9 @@ def fold_sizes(class_counts: list[int], folds: int = FOLDS) -> list[list[int]]:
     how many rows of each class each fold receives (sizes differ by at most
     one); ``sizes[k][f]`` is the count for class ``k`` in fold ``f``.
     """
-    ordered = [k for k, n in enumerate(class_counts) for _ in range(n)]
-    sizes = [[0] * folds for _ in class_counts]
-    for i, k in enumerate(ordered):
-        sizes[k][i % folds] += 1
-    return sizes
+    dealt = lambda rows, fold: (rows - fold + folds - 1) // folds  # of the first rows, those dealt to the fold
+    starts = [sum(class_counts[:k]) for k in range(len(class_counts))]
+    return [[dealt(start + n, f) - dealt(start, f) for f in range(folds)] for start, n in zip(starts, class_counts, strict=True)]
 
 
 def stratified_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:

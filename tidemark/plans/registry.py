@@ -194,7 +194,7 @@ def promotion_gate(
         check("feature_version", F.coalesce(F.col("feature_version") == feature_version, F.lit(False)),
               F.lit(False), F.lit(None)),
         check("beats_champion", ~has_champion | (gain >= C.MIN_PR_AUC_GAIN), ~has_champion,
-              F.when(has_champion, gain).otherwise(metric(m, "test_pr_auc"))),
+              F.when(has_champion, gain).otherwise(own_pr)),
         check("no_segment_regression",
               ~has_champion | (F.coalesce(F.col("regressed_segments"), F.lit(0)) == 0),
               ~has_champion, F.lit(None)),
@@ -238,17 +238,23 @@ def stage_events_for_promotion(
 
 
 def apply_stage_events(versions: DataFrame, events: DataFrame) -> DataFrame:
-    """Registry state after a stage-event log: the latest event per version wins."""
+    """Registry state after a stage-event log.
+
+    The latest event of a version gives its stage and notes; its promotion and
+    archiving times are those of the latest event of each kind.
+    """
+    at = lambda stage: F.max(F.when(F.col("stage") == stage, F.col("changed_at")))
     latest = events.groupBy("model_name", "version").agg(
-        F.max_by(F.struct("stage", "changed_at", "notes"), F.col("changed_at")).alias("e")
+        F.max_by(F.struct("stage", "notes"), F.col("changed_at")).alias("e"),
+        at("production").alias("last_promoted"), at("archived").alias("last_archived"),
     )
     joined = versions.join(latest, ["model_name", "version"], "left")
     new_stage = F.coalesce(F.col("e.stage"), F.col("stage"))
     return joined.select(
         *[c for c in versions.columns if c not in ("stage", "promoted_at", "archived_at", "notes")],
         new_stage.alias("stage"),
-        F.when(F.col("e.stage") == "production", F.col("e.changed_at")).otherwise(F.col("promoted_at")).alias("promoted_at"),
-        F.when(F.col("e.stage") == "archived", F.col("e.changed_at")).otherwise(F.col("archived_at")).alias("archived_at"),
+        F.coalesce("last_promoted", "promoted_at").alias("promoted_at"),
+        F.coalesce("last_archived", "archived_at").alias("archived_at"),
         F.coalesce(F.col("e.notes"), F.col("notes")).alias("notes"),
     )
 

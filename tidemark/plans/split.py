@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import math
 from dataclasses import dataclass
 
@@ -152,29 +151,12 @@ def fingerprint_texts(labelled_rows: DataFrame) -> DataFrame:
     )
 
 
-def dataset_fingerprint(labelled_rows: DataFrame) -> tuple[str, int]:
-    """SHA-256 of the sorted, concatenated row texts.
-
-    The sort is distributed (range partitioning); the digest is sequential by
-    definition, so sorted partitions are streamed one at a time into the hash.
-    UTF-8 byte order equals code-point order, so Spark's string order is the
-    required order.
-    """
-    digest = hashlib.sha256()
-    rows = 0
-    for row in fingerprint_texts(labelled_rows).orderBy("t").toLocalIterator(prefetchPartitions=True):
-        digest.update(row["t"].encode("utf-8"))
-        rows += 1
-    return digest.hexdigest(), rows
-
-
 def order_free_fingerprint(labelled_rows: DataFrame) -> DataFrame:
     """A fully distributed content digest that ignores row order.
 
     Combines per-row 64-bit hashes by XOR and by exact sum, so it needs no
     sort and no sequential pass; any changed key or label changes it with
-    overwhelming probability. Suitable where the exact sorted digest is too
-    costly to stream.
+    overwhelming probability.
     """
     t = fingerprint_texts(labelled_rows).select(F.xxhash64("t").alias("h"))
     agg = t.agg(

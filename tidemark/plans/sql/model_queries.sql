@@ -17,11 +17,6 @@ FROM parts LEFT JOIN agg USING (part)
 -- name: class_weights
 SELECT label, count(*) AS rows, (SELECT count(*) FROM sa WHERE split = 'train') / (2.0 * count(*)) AS weight
 FROM sa WHERE split = 'train' GROUP BY label
--- name: dataset_fingerprint
-SELECT sha256(string_agg(t, '' ORDER BY t)) AS fingerprint, count(*) AS rows FROM (
-    SELECT strftime(reference_date, '%Y-%m-%d') || '|' || account_id || '|' || CASE WHEN label THEN 'True' ELSE 'False' END AS t
-    FROM sa
-)
 -- name: scored_outcomes
 SELECT * FROM so
 -- name: prediction_dedupe_latest

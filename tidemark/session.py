@@ -50,13 +50,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for materialised tables and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) does it set a fresh local one.
+    Uses the cluster's ``spark.checkpoint.dir``. A local master without one
+    gets a fresh local folder; a cluster's executors could not share that, so
+    there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -9,7 +9,6 @@ and modification times, so changed inputs never reuse stale tables.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -32,19 +31,17 @@ from tidemark.sources.tables import (
 _CACHE: dict[tuple[str, str], "Workspace"] = {}
 
 
-def _source_digest(source_dir: str) -> str:
-    h = hashlib.sha1(os.path.abspath(source_dir).encode())
+def _source_digest(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the source files' names, sizes and times, on whatever file system holds them."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    h = hashlib.sha1(fs.makeQualified(folder).toString().encode())
     for name in RAW_TABLES:
-        path = table_path(source_dir, name)
-        if os.path.isdir(path):
-            entries = sorted(os.scandir(path), key=lambda e: e.name)
-            stats = [(e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in entries]
-        elif os.path.exists(path):
-            st = os.stat(path)
-            stats = [(name, st.st_size, st.st_mtime_ns)]
-        else:
-            stats = [(name, "absent")]
-        h.update(repr(stats).encode())
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        files = fs.listStatus(path) if fs.exists(path) else []
+        stats = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+        h.update(repr((name, stats)).encode())
     return h.hexdigest()[:16]
 
 
@@ -54,14 +51,16 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.root = root or f"{checkpoint_root(spark)}/tidemark/{_source_digest(source_dir)}"
+        self.root = root or f"{checkpoint_root(spark)}/tidemark/{_source_digest(spark, source_dir)}"
         self._memo: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "Workspace":
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+        """The workspace of the source's present state; changed files get a new one."""
+        digest = _source_digest(spark, source_dir)
+        key = (spark.sparkContext.applicationId, digest)
         if key not in _CACHE:
-            _CACHE[key] = cls(spark, source_dir)
+            _CACHE[key] = cls(spark, source_dir, f"{checkpoint_root(spark)}/tidemark/{digest}")
         return _CACHE[key]
 
     def path(self, *parts: str) -> str:
