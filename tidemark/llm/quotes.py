@@ -59,17 +59,17 @@ def conversations(messages: DataFrame) -> DataFrame:
     earlier = lambda name: F.when(F.col(f"{name}.sent_at") < F.col("sent_at"), F.col(f"{name}.message_id"))
     parents = answers.join(close, "context", "left").join(plain, "h1", "left").select("message_id", F.coalesce(earlier("close"), earlier("plain")).alias("parent_id"))
     linked = written(rows.select("message_id").join(parents, "message_id", "left"))
-    # Each round doubles how far up a message sees, until all see the first message.
-    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    moved = -1
-    while True:
-        above = written(above)
-        total = above.agg(F.sum("depth")).first()[0]
-        if total == moved or not total:
-            break
-        moved = total
-        higher = above.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        above = above.join(higher, "top").select("message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
+    # Each round doubles how far up a message sees; those that see their first message are done.
+    above = written(linked.select(
+        "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"),
+        F.col("parent_id").isNull().alias("done"),
+    ))
+    while not above.where("not done").isEmpty():
+        higher = above.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("done").alias("seen"))
+        moved = above.where("not done").drop("done").join(higher, "top").select(
+            "message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("seen").alias("done")
+        )
+        above = written(above.where("done").unionByName(moved))
     return (
         rows.select("message_id", F.col("own_text").alias("text")).join(linked, "message_id").join(above, "message_id")
         .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "text")
