@@ -107,11 +107,11 @@ def test_label_maturation_rewrites_only_matured(spark):
 def test_forced_promotion_is_noted(spark):
     source = data_dir("sf0.01")
     folder = tempfile.mkdtemp(prefix="registry-")
-    refused = registry.promote(spark, source, events_path=f"{folder}/events")
+    refused = registry.promote(spark, source, registry_dir=folder)
     assert not refused.allowed
     stages = {r["version"]: r["stage"] for r in refused.stages.collect()}
     assert stages[4] == "candidate"
-    forced = registry.promote(spark, source, force=True, events_path=f"{folder}/events")
+    forced = registry.promote(spark, source, force=True, registry_dir=folder)
     stages = {r["version"]: r["stage"] for r in forced.stages.collect()}
     assert stages[4] == "production" and list(stages.values()).count("production") == 1
     notes = forced.events.where(F.col("version") == 4).first()["notes"]
@@ -137,7 +137,7 @@ def test_cli_promote_exits_with_refusal_status(spark):
     from tidemark import cli
 
     folder = tempfile.mkdtemp(prefix="cli-")
-    args = ["promote", "--source", data_dir("sf0.01"), "--version", "4", "--events", f"{folder}/events"]
+    args = ["promote", "--source", data_dir("sf0.01"), "--version", "4", "--registry", folder]
     assert cli.main(args) == cli.REFUSED
     assert cli.main(args + ["--force"]) == 0
 

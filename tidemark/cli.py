@@ -17,7 +17,7 @@ import sys
 from tidemark.session import build_session
 
 REFUSED = 3
-JOB_MODULES = ("store", "dataset", "drift", "scores", "explore", "registry", "training", "serving", "streams", "monitor")
+JOB_MODULES = ("store", "dataset", "drift", "scores", "explore", "registry", "training", "serving", "streams", "monitor", "history", "cycle")
 
 
 def find_job(name: str):
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     promote.add_argument("--model", default="churn-risk-60d")
     promote.add_argument("--version", type=int, required=True)
     promote.add_argument("--force", action="store_true")
-    promote.add_argument("--events", help="stage-event log folder to append to")
+    promote.add_argument("--registry", help="registry folder to read and append to")
     train = sub.add_parser("train", help="train, calibrate, evaluate and register a candidate")
     train.add_argument("--source", required=True)
     train.add_argument("--algorithm", default="logistic", choices=("logistic", "boosting"))
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "promote":
         from tidemark.jobs.registry import promote as run_promote
 
-        outcome = run_promote(spark, args.source, args.model, args.version, args.force, args.events)
+        outcome = run_promote(spark, args.source, args.model, args.version, args.force, args.registry)
         outcome.stages.show(truncate=False)
         if not outcome.allowed and not args.force:
             print(f"refused: {', '.join(outcome.failed_checks)}", file=sys.stderr)

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.jobs.common import workspace
+from tidemark.jobs.registered import STAGE_EVENTS, Registry
 from tidemark.plans import registry
-from tidemark.sources.storage import path_exists, read_parquet, write_parquet
 
 CHALLENGER_VERSION = 4
 
 
-class PromotionRefused(RuntimeError):
-    """The gate refused a promotion and it was not forced."""
-
-
 def next_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version number the next registration of each model receives."""
     return registry.next_version(workspace(spark, source_dir).raw("model_versions"))
@@ -73,32 +69,30 @@ def promote(
     model: str = C.MODEL_NAME,
     version: int = CHALLENGER_VERSION,
     force: bool = False,
-    events_path: str | None = None,
+    registry_dir: str | None = None,
 ) -> registry.PromotionOutcome:
-    """Run the gate for one version and append the resulting stage changes."""
+    """Run the gate for one version and append the resulting stage changes.
+
+    ``registry_dir`` holds what earlier runs registered and changed.
+    """
     ws = workspace(spark, source_dir)
-    versions = registry.distinct_versions(ws.raw("model_versions"))
-    path = events_path or f"{ws.run_folder('registry')}/stage_events"
-    events_schema = "model_name string, version int, stage string, changed_at timestamp, notes string"
-    events = read_parquet(spark, path) if path_exists(spark, path) else spark.createDataFrame([], events_schema)
-    state = registry.apply_stage_events(versions, events)
+    reg = Registry(ws, registry_dir or ws.run_folder("registry"))
+    state = reg.versions()
     target = state.where((F.col("model_name") == model) & (F.col("version") == version))
     checks = registry.promotion_gate(
-        state, ws.raw("evaluations"), ws.raw("prediction_log"), candidates=target
+        state, reg.table("evaluations"), ws.raw("prediction_log"), candidates=target
     ).collect()
     if not checks:
         raise ValueError(f"no version {version} of {model}")
     failed = [r["check"] for r in checks if not r["skipped"] and not r["passed"]]
     allowed = not failed
-    new_events = spark.createDataFrame([], events_schema)
+    new_events = spark.createDataFrame([], STAGE_EVENTS)
     if allowed or force:
         notes = f"FORCED: {', '.join(failed)} failed" if failed else None
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         new_events = registry.stage_events_for_promotion(state, model, version, at, notes)
-        write_parquet(new_events, path, mode="append")
-        events = read_parquet(spark, path)
-    final = registry.apply_stage_events(versions, events)
-    stages = final.where(F.col("model_name") == model).select("model_name", "version", "stage")
+        reg.append("stage_events", new_events)
+    stages = reg.versions().where(F.col("model_name") == model).select("model_name", "version", "stage")
     return registry.PromotionOutcome(allowed, force and not allowed, failed, stages, new_events)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.common import outcome_rows, scored_outcomes as _scored, workspace
+from tidemark import contract as C
+from tidemark.jobs.common import last_usage, outcome_rows, scored_outcomes as _scored, workspace
 from tidemark.operators.ranking import exact_quantiles
 from tidemark.plans import economics, evaluation, outcomes, registry
 from tidemark.plans.outcomes import outcome_name
@@ -47,6 +48,18 @@ def choose_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     return economics.choose_threshold(scored, MODEL)
 
 
+def threshold_scenarios(
+    spark: SparkSession,
+    source_dir: str,
+    account_value: float = C.ACCOUNT_VALUE_EUR,
+    costs: tuple[float, ...] = (250.0, 350.0, 600.0),
+    success_rates: tuple[float, ...] = (0.20, 0.30, 0.40),
+) -> DataFrame:
+    """Best threshold and its worth for every pair of intervention cost and success rate."""
+    scored = _scored(workspace(spark, source_dir))
+    return economics.threshold_scenarios(scored, MODEL, account_value, costs, success_rates)
+
+
 def ev_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected value of calling nobody and of calling everyone."""
     return economics.ev_baselines(_scored(workspace(spark, source_dir)), MODEL)
@@ -103,14 +116,17 @@ def prediction_dedupe_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.prediction_dedupe_latest(workspace(spark, source_dir).raw("prediction_log"))
 
 
-def outcome_maturation(spark: SparkSession, source_dir: str, outcome_path: str | None = None) -> DataFrame:
+def outcome_maturation(
+    spark: SparkSession, source_dir: str, outcome_path: str | None = None, log: DataFrame | None = None
+) -> DataFrame:
     """Insert outcomes of scored pairs whose horizon has passed and that are not stored yet.
 
-    Returns the inserted rows. Without ``outcome_path`` a new outcome table is used.
+    Returns the inserted rows. Without ``outcome_path`` a new outcome table is
+    used, and without ``log`` the given prediction log.
     """
     ws = workspace(spark, source_dir)
     path = outcome_path or f"{ws.run_folder('outcomes')}/outcome"
-    candidates = outcome_rows(ws)
+    candidates = outcome_rows(ws) if log is None else outcomes.outcomes(log, ws.clean("accounts"), last_usage(ws))
     stored = read_parquet(spark, path, like=candidates) if path_exists(spark, path) else None
     fresh = outcomes.new_outcomes(candidates, stored)
     staging = f"{ws.run_folder('outcomes-staging')}/batch"

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.jobs.common import assigned, part, workspace
+from tidemark.jobs.registered import Registry
 from tidemark.plans import economics, evaluation, leakage, model, registry, split
-from tidemark.sources.storage import path_exists, read_parquet, write_parquet
+from tidemark.sources.storage import write_parquet
 from tidemark.sources.workspace import Workspace
 
 OUTPUT = ["reference_date", "account_id", "split", "label"]
@@ -44,13 +46,6 @@ def _record_training(ws: Workspace, folder: str) -> None:
     write_parquet(record, f"{folder}/training_record")
 
 
-def _save_baseline(ws: Workspace, folder: str) -> None:
-    baseline = ws.spark.createDataFrame(
-        model.baseline_rows(preprocessing(ws)), "feature string, baseline_number double, baseline_text string"
-    )
-    write_parquet(baseline, f"{folder}/baseline")
-
-
 def _plain(ws: Workspace, algorithm: str):
     def build():
         fitted = model.fit(part(ws, "train"), algorithm)
@@ -63,14 +58,7 @@ def _plain(ws: Workspace, algorithm: str):
 
 
 def calibrated(ws: Workspace, algorithm: str) -> model.CalibratedModel:
-    def build():
-        fitted = model.fit_calibrated(part(ws, "train"), algorithm)
-        for i, (pipe, iso) in enumerate(fitted.members):
-            pipe.write().overwrite().save(ws.path("models", algorithm, f"fold{i}", "pipeline"))
-            iso.write().overwrite().save(ws.path("models", algorithm, f"fold{i}", "isotonic"))
-        return fitted
-
-    return ws.reuse(f"calibrated:{algorithm}", build)
+    return ws.reuse(f"calibrated:{algorithm}", lambda: model.fit_calibrated(part(ws, "train"), algorithm))
 
 
 def _holdout(ws: Workspace) -> DataFrame:
@@ -158,70 +146,78 @@ def train_and_register(
 ) -> DataFrame:
     """Checks, leakage gate, calibrated fit, threshold, evaluation and registration.
 
-    Appends a RUNNING and a final run record, the new candidate version and
-    its evaluation rows to the registry folder (a new one by default).
+    Appends a RUNNING and a final run record, the new candidate version, its
+    model and its evaluation rows to the registry folder (a new one by default).
     Raises :class:`TrainingRefused` when a check blocks training.
     """
     ws = workspace(spark, source_dir)
     reasons = _refusals(ws)
     if reasons:
         raise TrainingRefused("; ".join(reasons))
-    reg = registry_dir or ws.run_folder("registry")
+    reg = Registry(ws, registry_dir or ws.run_folder("registry"))
     run_id = str(uuid.uuid4())
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = _now()
     fingerprint = split.order_free_fingerprint(split.labelled(ws.store())).first()["fingerprint"]
-    train = part(ws, "train")
-    train_rows = train.count()
+    train_rows = part(ws, "train").count()
     stats = {r["part"]: r for r in split.split_stats(assigned(ws)).collect()}
 
-    def run_row(status: str, metrics: dict, finished: dt.datetime | None):
-        return [(
+    def record(status: str, metrics: dict, finished: dt.datetime | None) -> None:
+        row = (
             run_id, model_name, algorithm, C.FEATURE_VERSION, fingerprint,
             json.dumps({"algorithm": algorithm}), json.dumps(finite_metrics(metrics)), int(train_rows),
             stats["train"]["first_date"], stats["train"]["last_date"],
-            stats["test"]["first_date"], stats["test"]["last_date"], status, started, finished,
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        )]
+            stats["test"]["first_date"], stats["test"]["last_date"], status, started, finished, _now(),
+        )
+        reg.append("training_runs", spark.createDataFrame([row], ws.raw("training_runs").schema))
+
+    record("RUNNING", {}, None)
+    try:
+        version, threshold, metrics = _fit_and_register(reg, algorithm, model_name, run_id)
+    except Exception:
+        record("FAILED", {}, _now())
+        raise
+    record("SUCCESS", metrics, _now())
+    return spark.createDataFrame(
+        [(model_name, version, algorithm, "candidate", int(train_rows), fingerprint, threshold)],
+        "model_name string, version int, algorithm string, stage string, train_rows bigint, "
+        "dataset_fingerprint string, decision_threshold double",
+    ).withColumn("decision_threshold", F.col("decision_threshold").cast("decimal(6,5)"))
+
 
-    runs_schema = ws.raw("training_runs").schema
-    write_parquet(spark.createDataFrame(run_row("RUNNING", {}, None), runs_schema), f"{reg}/training_runs", mode="append")
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
+
+def _fit_and_register(reg: Registry, algorithm: str, model_name: str, run_id: str) -> tuple[int, float, dict]:
+    """Fit, evaluate and save a model; append its version and evaluations."""
+    ws = reg.ws
     fitted = calibrated(ws, algorithm)
-    _save_baseline(ws, ws.path("models", algorithm))
     scores = fitted.probability(_holdout(ws))
-    val = scores.where(F.col("split") == "validation")
-    choice = economics.choose_threshold(val, []).first()
-    threshold = round(float(choice["threshold"]), 5)
+    choice = economics.choose_threshold(scores.where(F.col("split") == "validation"), []).first()
+    # A stored threshold has five decimals and lies strictly between 0 and 1.
+    threshold = min(max(round(float(choice["threshold"]), 5), 0.00001), 0.99999)
     evals = evaluation.evaluate(scores, ["split"]).collect()
     metrics = {f"{r['split']}_{r['metric']}": r["value"] for r in evals if r["segment"] == "overall"}
     metrics["threshold"] = threshold
     metrics["validation_expected_value_per_1000"] = choice["per_1000"]
 
-    versions = ws.raw("model_versions")
-    registered = f"{reg}/model_versions"
-    if path_exists(spark, registered):
-        versions = versions.unionByName(read_parquet(spark, registered, like=versions))
-    nxt = [r["next_version"] for r in registry.next_version(versions).where(F.col("model_name") == model_name).collect()]
-    version = nxt[0] if nxt else 1
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version_row = spark.createDataFrame([(
-        model_name, version, run_id, "candidate", ws.path("models", algorithm),
-        threshold, C.FEATURE_VERSION, json.dumps(finite_metrics(metrics)), now, None, None, None,
-    )], "model_name string, version int, run_id string, stage string, artifact_path string, "
-        "decision_threshold double, feature_version string, metrics string, created_at timestamp, "
-        "promoted_at timestamp, archived_at timestamp, notes string").select(
-        *[F.col(c).cast(versions.schema[c].dataType) for c in versions.columns]
+    versions = reg.table("model_versions")
+    known = registry.next_version(versions).where(F.col("model_name") == model_name).first()
+    version = known["next_version"] if known else 1
+    reg.save_model(model_name, version, fitted, preprocessing(ws))
+    now = _now()
+    row = (
+        model_name, version, run_id, "candidate", reg.model_folder(model_name, version), Decimal(f"{threshold:.5f}"),
+        C.FEATURE_VERSION, json.dumps(finite_metrics(metrics)), now, None, None, None,
     )
-    write_parquet(version_row, registered, mode="append")
-    eval_rows = spark.createDataFrame(
+    names = ["model_name", "version", "run_id", "stage", "artifact_path", "decision_threshold", "feature_version", "metrics",
+             "created_at", "promoted_at", "archived_at", "notes"]
+    reg.append("evaluations", ws.spark.createDataFrame(
         [(model_name, version, r["split"], r["segment"], r["metric"], float(r["value"]), int(r["n_rows"]),
           int(r["n_positives"]), now) for r in evals],
         ws.raw("evaluations").schema,
-    )
-    write_parquet(eval_rows, f"{reg}/evaluations", mode="append")
-    write_parquet(spark.createDataFrame(run_row("SUCCESS", metrics, now), runs_schema), f"{reg}/training_runs", mode="append")
-    return spark.createDataFrame(
-        [(model_name, version, algorithm, "candidate", int(train_rows), fingerprint, threshold)],
-        "model_name string, version int, algorithm string, stage string, train_rows bigint, "
-        "dataset_fingerprint string, decision_threshold double",
-    ).withColumn("decision_threshold", F.col("decision_threshold").cast("decimal(6,5)"))
+    ))
+    # The version is appended last: once it shows, its model and evaluations are there.
+    values = dict(zip(names, row, strict=True))
+    reg.append("model_versions", ws.spark.createDataFrame([tuple(values[c] for c in versions.columns)], versions.schema))
+    return version, threshold, metrics

@@ -35,6 +35,11 @@ class Calendar:
     def start_days(self) -> int:
         return ((self.start or self.first_usage) - EPOCH).days
 
+    @property
+    def last_date(self) -> dt.date:
+        """The latest reference date."""
+        return (self.start or self.first_usage) + dt.timedelta(days=self.step * (self.count - 1))
+
     def reference_date(self, k: Column) -> Column:
         """Date of calendar index ``k``."""
         return F.date_add(F.lit(self.start or self.first_usage), (k * F.lit(self.step)).cast("int"))

@@ -80,9 +80,11 @@ def new_outcomes(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
     return candidates.join(stored.select(*OUTCOME_KEY).distinct(), OUTCOME_KEY, "left_anti")
 
 
-def live_performance(prediction_log: DataFrame, outcome_rows: DataFrame) -> DataFrame:
-    """Per version: quality on matured predictions (re-scores counted each time)."""
-    keys = ["model_name", "version"]
+def live_performance(
+    prediction_log: DataFrame, outcome_rows: DataFrame, keys: tuple[str, ...] = ("model_name", "version")
+) -> DataFrame:
+    """Per version, or other keys: quality on matured predictions (re-scores counted each time)."""
+    keys = list(keys)
     joined = prediction_log.join(outcome_rows.select(*OUTCOME_KEY, "churned"), OUTCOME_KEY, "left")
     matched = joined.where(F.col("churned").isNotNull())
     y, p, d = F.col("churned"), F.col("probability"), F.col("decision")

@@ -97,6 +97,29 @@ SELECT model_name, t AS threshold, value AS expected_value, value / n * 1000 AS
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
        CASE WHEN p > 0 THEN tp / p ELSE 0.0 END AS recall, n AS n_rows
 FROM best
+-- name: threshold_scenarios
+, sc AS (
+    SELECT c, s, CAST(9000 * s - c AS DECIMAL(12, 2)) AS g
+    FROM (SELECT unnest([250, 350, 600]) AS c), (SELECT unnest([0.20, 0.30, 0.40]) AS s)
+),
+cand AS (
+    SELECT DISTINCT model_name, t FROM (
+        SELECT model_name, probability AS t FROM so
+        UNION ALL SELECT model_name, CASE WHEN i = 499 THEN 0.999::DOUBLE ELSE i * ((0.999::DOUBLE - 0.001::DOUBLE) / 499) + 0.001::DOUBLE END
+        FROM (SELECT DISTINCT model_name FROM so), range(0, 500) AS r(i)
+    )
+),
+ev AS (
+    SELECT c.model_name, c.t, count(*) FILTER (WHERE s.probability >= c.t AND s.label) AS tp,
+           count(*) FILTER (WHERE s.probability >= c.t AND NOT s.label) AS fp,
+           count(*) FILTER (WHERE s.label) AS p, count(*) FILTER (WHERE NOT s.label) AS q
+    FROM cand c JOIN so s USING (model_name) GROUP BY c.model_name, c.t
+)
+SELECT model_name, CAST(c AS DOUBLE) AS intervention_cost, CAST(s AS DOUBLE) AS success_rate,
+       c / CAST(9000 * s AS DOUBLE) AS break_even_probability, t AS threshold, tp + fp AS flagged,
+       CAST(g * tp - c * fp AS DOUBLE) AS expected_value, CAST(g * p - c * q AS DOUBLE) AS call_everyone_value
+FROM ev, sc
+QUALIFY row_number() OVER (PARTITION BY model_name, c, s ORDER BY g * tp - c * fp DESC, t ASC) = 1
 -- name: lift_by_reference_date
 , r AS (SELECT *, row_number() OVER (PARTITION BY model_name, reference_date ORDER BY probability DESC, account_id) AS rk FROM so),
 g AS (
