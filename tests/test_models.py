@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 from tidemark import contract as C
 from tidemark.jobs import serving, training
 from tidemark.operators.ranking import roc_auc
+from tidemark.plans.model import stopping_round
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +24,15 @@ def test_logistic_ranks_test_rows(spark, source):
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_boosting_waits_before_it_stops(spark, source):
+    falling = [1.0 / (i + 1) for i in range(40)]
+    assert stopping_round(falling, patience=3) is None
+    assert stopping_round([0.9, 0.95, 0.7, 0.8, 0.8, 0.7, 0.6], patience=3) == 3
+    assert stopping_round([0.9, 0.95, 0.92, 0.7, 0.8], patience=3) is None
+    scores = training.train_boosted(spark, source).where(F.col("split") == "test")
+    assert roc_auc(scores, [], "probability", "label").first()["auc"] > 0.7
+
+
 def test_calibration_keeps_brier(spark, source):
     def brier(df):
         return df.agg(F.avg(F.pow(F.col("probability") - F.col("label").cast("double"), 2))).first()[0]

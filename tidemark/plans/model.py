@@ -8,8 +8,10 @@ scores any frame on the executors and can be saved with the model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -21,10 +23,16 @@ from pyspark.sql import functions as F
 from tidemark import contract as C
 from tidemark.functions.frames import features_long, text_long
 from tidemark.operators.ranking import exact_quantiles
+from tidemark.session import cut_lineage
 
 RARE_LEVEL_ROWS = 25
 LOGISTIC_C = 0.5
 FOLDS = 3
+MAX_ROUNDS = 300
+# Boosting stops when the hold-out loss has not improved for so many rounds.
+PATIENCE_ROUNDS = 25
+# Rounds of the first search for the stopping point; doubled while the loss still falls.
+FIRST_ROUNDS = 100
 
 
 @dataclass
@@ -126,39 +134,80 @@ def class_weight_column(train: DataFrame) -> tuple[Column, int]:
     return F.when(F.col("label"), F.lit(n / (2.0 * p))).otherwise(F.lit(n / (2.0 * (n - p)))), n
 
 
-def estimator(algorithm: str, n_rows: int):
-    if algorithm == "logistic":
-        # Same objective as an L2 penalty with inverse strength C on weighted
-        # losses: regParam = 1 / (C * sum of weights), and balanced weights sum to n.
-        return LogisticRegression(
-            featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (LOGISTIC_C * n_rows),
-            elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-6,
-        )
-    if algorithm == "boosting":
-        # Stops at the first round that does not lower the hold-out loss
-        # (validationTol 0): Spark has no patience setting, and any positive
-        # tolerance would stop while the hold-out still improves.
-        return GBTClassifier(
-            featuresCol="features", labelCol="_y", weightCol="_w", maxIter=300, stepSize=0.06,
-            maxDepth=5, minInstancesPerNode=40, validationIndicatorCol="_holdout", validationTol=0.0,
-            seed=20260301,
-        )
-    raise ValueError(f"unknown algorithm {algorithm!r}")
-
-
-def training_frame(train: DataFrame, weight: Column) -> DataFrame:
-    holdout = F.pmod(F.xxhash64("reference_date", "account_id"), F.lit(100)) < 15
-    return train.withColumn("_y", F.col("label").cast("double")).withColumn("_w", weight).withColumn(
-        "_holdout", holdout
+def logistic_regression(n_rows: int) -> LogisticRegression:
+    # Same objective as an L2 penalty with inverse strength C on weighted
+    # losses: regParam = 1 / (C * sum of weights), and balanced weights sum to n.
+    return LogisticRegression(
+        featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (LOGISTIC_C * n_rows),
+        elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-6,
+    )
+
+
+def boosted_trees(rounds: int) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="features", labelCol="_y", weightCol="_w", maxIter=rounds, stepSize=0.06,
+        maxDepth=4, minInstancesPerNode=40, seed=20260301,
     )
 
 
-def fit(train: DataFrame, algorithm: str) -> PipelineModel:
-    """Preprocessing and classifier fitted on train rows only."""
-    prep = fit_preprocessing(train)
-    stages, _ = preprocessing_stages(prep)
+def stopping_round(losses: list[float], patience: int = PATIENCE_ROUNDS) -> int | None:
+    """The best round (from 1) once ``patience`` rounds in a row did not improve on it, else None."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1
+    return None
+
+
+def boosting_rounds(vectors: DataFrame) -> int:
+    """Rounds that early stopping keeps, found on the hold-out rows.
+
+    Spark's own early stopping has no patience: it ends at the first round
+    without improvement, which can be the second.
+    """
+    fitted, held_out = vectors.where(~F.col("_holdout")), vectors.where("_holdout")
+    rounds = FIRST_ROUNDS
+    while True:
+        losses = boosted_trees(rounds).fit(fitted).evaluateEachIteration(held_out)
+        best = stopping_round(losses)
+        if best:
+            return best
+        if rounds == MAX_ROUNDS:
+            return losses.index(min(losses)) + 1
+        rounds = min(2 * rounds, MAX_ROUNDS)
+
+
+def training_vectors(train: DataFrame) -> tuple[PipelineModel, DataFrame, int]:
+    """Fitted preprocessing, the training rows as vectors, and their number.
+
+    The vectors are written once, in evenly filled partitions: a classifier
+    passes over them hundreds of times.
+    """
+    stages, _ = preprocessing_stages(fit_preprocessing(train))
     weight, n = class_weight_column(train)
-    return Pipeline(stages=[*stages, estimator(algorithm, n)]).fit(training_frame(train, weight))
+    holdout = F.pmod(F.xxhash64("reference_date", "account_id"), F.lit(100)) < 15
+    frame = train.withColumns({"_y": F.col("label").cast("double"), "_w": weight, "_holdout": holdout})
+    prepared = Pipeline(stages=stages).fit(frame)
+    vectors = prepared.transform(frame).select("features", "_y", "_w", "_holdout")
+    return prepared, cut_lineage(vectors.hint("rebalance")), n
+
+
+def fit(train: DataFrame, algorithm: str, rounds: int | None = None) -> PipelineModel:
+    """Preprocessing and classifier fitted on train rows only.
+
+    Boosted trees are fitted on all rows with ``rounds`` rounds, by default
+    as many as early stopping keeps.
+    """
+    prepared, vectors, n = training_vectors(train)
+    if algorithm == "logistic":
+        classifier = logistic_regression(n)
+    elif algorithm == "boosting":
+        classifier = boosted_trees(rounds or boosting_rounds(vectors))
+    else:
+        raise ValueError(f"unknown algorithm {algorithm!r}")
+    return PipelineModel([*prepared.stages, classifier.fit(vectors)])
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "probability_raw") -> DataFrame:
@@ -221,17 +270,22 @@ class CalibratedModel:
 
 
 def fit_calibrated(train: DataFrame, algorithm: str, folds: int = FOLDS) -> CalibratedModel:
-    """Fit on two folds, calibrate isotonically on the third, for each fold."""
+    """Fit on two folds, calibrate isotonically on the third, for each fold.
+
+    The folds are fitted as concurrent Spark jobs. Boosted members share one
+    number of rounds, found by early stopping on the whole train split.
+    """
+    rounds = boosting_rounds(training_vectors(train)[1]) if algorithm == "boosting" else None
     tagged = stratified_folds(train, folds)
-    members = []
-    for k in range(folds):
-        fit_rows = tagged.where(F.col("_fold") != k).drop("_fold")
+
+    def member(k: int) -> tuple[PipelineModel, IsotonicRegressionModel]:
+        model = fit(tagged.where(F.col("_fold") != k).drop("_fold"), algorithm, rounds)
         held = tagged.where(F.col("_fold") == k).drop("_fold")
-        model = fit(fit_rows, algorithm)
         raw = positive_probability(model, held, "_raw").withColumn("_y", F.col("label").cast("double"))
-        iso = IsotonicRegression(featuresCol="_raw", labelCol="_y", isotonic=True).fit(raw)
-        members.append((model, iso))
-    return CalibratedModel(members)
+        return model, IsotonicRegression(featuresCol="_raw", labelCol="_y", isotonic=True).fit(raw)
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return CalibratedModel(list(pool.map(inheritable_thread_target(train.sparkSession)(member), range(folds))))
 
 
 def baseline_rows(prep: Preprocessing) -> list[tuple[str, float | None, str | None]]:
