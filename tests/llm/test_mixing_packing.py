@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import TEXTS, docs
 from tidemark.llm import mixing, packing
+from tidemark.llm.tokens import WordTokenizer
 
 
 def targets_by_hand(sizes: dict, weights=(5, 2, 1)) -> dict:
@@ -86,3 +87,13 @@ def test_pieces_are_the_texts_tokens(spark):
         assert np.frombuffer(b"".join(r.ids for r in parts), "<u4").tolist() == ids
         assert {r.doc_tokens for r in parts} == {len(ids)}
     assert packing.packed(docs(spark).where("false"), path).count() == 0
+
+
+def test_added_tokens_inside_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, words = Tokenizer.from_file(path), WordTokenizer(path)
+    assert words.added
+    for token in words.added:
+        # Made-up texts around the token.
+        for text in [token, f"hi end{token}", f"hi end{token}more text", f"one {token} two", f"a (b){token}\nc", f"hi {token[:-1]} {token[1:]}"]:
+            assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -19,7 +19,8 @@ class WordTokenizer:
 
     A byte-level BPE vocabulary joins a single space to the word after it and
     never merges across words, so the ids of words can be remembered. Texts
-    with runs of spaces, and other kinds of vocabulary, are encoded whole.
+    with runs of spaces or one of the vocabulary's added tokens, which may begin
+    or end inside a word, and other kinds of vocabulary, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -28,7 +29,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            rule = json.load(file).get("pre_tokenizer") or {}
+            vocabulary = json.load(file)
+        rule = vocabulary.get("pre_tokenizer") or {}
+        self.added = [token["content"] for token in vocabulary.get("added_tokens") or []]
         self.by_word = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space")
         self.spaced: dict[str, bytes] = {}
 
@@ -59,7 +62,7 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self.by_word or "  " in text or "\0" in text:
+        if not self.by_word or "  " in text or "\0" in text or any(token in text for token in self.added):
             return self.whole(text)
         if len(self.spaced) > CACHE_WORDS:
             self.spaced.clear()
