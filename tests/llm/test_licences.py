@@ -1,8 +1,9 @@
-"""Licence statements against a comparison of every line with every template."""
+"""Licence statements against a comparison of every run of words with every template."""
 
 from __future__ import annotations
 
 import re
+import textwrap
 
 import pytest
 
@@ -21,27 +22,44 @@ STATED = [
 
 
 def by_hand(text: str | None) -> set:
-    plain = re.sub(r"[^\w\n]+", " ", (text or "").lower())
-    units = list(enumerate(plain.split("\n"))) + ([(-1, plain.replace("\n", " "))] if "\n" in plain else [])
-    found = set()
-    for number, unit in units:
-        words = unit.split()
-        pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
-        scores = [(2 * len(set(pairs) & wanted) / (len(pairs) + len(wanted)), name) for name, wanted in licences.template_bigrams(licences.TEMPLATES)]
-        if max(scores)[0] >= 0.8:
-            found.add((number, max(scores)[1], round(max(scores)[0], 9)))
-    return found
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+    windows = []
+    for name, wanted in licences.template_bigrams(licences.TEMPLATES):
+        for first in [i for i, pair in enumerate(pairs) if pair in wanted]:
+            seen, best = set(), (0, 0)
+            for last in range(first, min(len(pairs), first + 3 * len(wanted) // 2)):
+                if pairs[last] in wanted:
+                    seen.add(pairs[last])
+                    best = max(best, (2 * len(seen) / (last - first + 1 + len(wanted)), last))
+            if best[0] >= 0.8:
+                windows.append((best[0], best[1] - first, name, first, best[1]))
+    kept = []
+    for window in sorted(windows, reverse=True):
+        if all(window[3] > k[4] + 1 or k[3] > window[4] + 1 for k in kept):
+            kept.append(window)
+    return {(first, name, round(dice, 9)) for dice, _, name, first, _ in kept}
 
 
 def test_statements(spark):
     texts = STATED + TEXTS + [t.replace("\n\n", "\n") for t in licences.TEMPLATES.values()]
     found = {(r.doc_id, r.passage, r.licence, round(r.dice, 9)) for r in licences.licence_statements(docs(spark, texts)).collect()}
     assert found == {(i, *x) for i, text in enumerate(texts) for x in by_hand(text)}
-    assert {(0, 1, "MIT", 1.0), (1, 0, "GPL-3.0", 1.0), (3, -1, "Apache-2.0", 1.0)} <= found
-    assert not {r[0] for r in found} & {4, 5}
+    assert {(0, 2, "MIT", 1.0), (1, 0, "GPL-3.0", 1.0), (3, 0, "Apache-2.0", 1.0), (4, 0, "MIT", 1.0)} <= found
+    assert 5 not in {r[0] for r in found}
     assert licences.licence_statements(docs(spark).where("false")).count() == 0
 
 
+def test_statements_inside_longer_texts(spark):
+    around = "Some words before it that say nothing.\n{}\nAnd other words after it."
+    wholes = {name: text.split("\n\n")[-1] for name, text in licences.TEMPLATES.items() if name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")}
+    texts = [around.format(textwrap.fill(text, 80)) for text in wholes.values()]
+    texts += ["Here is the tool. It is released under the MIT License. Have fun with it.", "Released under the MIT License. " * 3]
+    found = [(r.doc_id, r.licence) for r in licences.licence_statements(docs(spark, texts)).collect()]
+    assert set(found) == {*enumerate(wholes), (4, "MIT"), (5, "MIT")}
+    assert found.count((5, "MIT")) == 3
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8, 0.95])
 def test_every_match_has_a_telltale_word(least):
     known = licences.template_bigrams(licences.TEMPLATES)
