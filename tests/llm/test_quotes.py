@@ -39,3 +39,20 @@ def test_long_chain_and_repeated_texts(spark):
     found = {r.message_id: r for r in conversations(spark.createDataFrame(chain + copies, "message_id long, sent_at long, text string")).collect()}
     assert all((found[i].conversation_id, found[i].depth) == (0, i) for i in range(70))
     assert all(found[1000 + i].depth == 0 for i in range(50))
+
+
+def linked(spark, rows):
+    return {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()}
+
+
+def test_trimmed_and_mixed_quotes(spark):
+    rows = [
+        (1, 1, "Hi all,\n\nthe boat leaves at noon,\nso be there early.\n\nBring some water."),
+        (2, 2, "Hi all,\nwho has the keys of the boat house?"),
+        (3, 3, "> Bring some water.\nI will."),
+        (4, 3, "> the boat leaves at\n> noon, so be there early.\nToo soon."),
+        (5, 4, "> who has the keys of the boat house?\nMe.\n> Bring some water.\nNo."),
+        (6, 5, "> Hi all,\n> this text was never sent to anybody here.\nWhat?"),
+        (7, 6, "> > Bring some water.\n> No.\nWhy not?"),
+    ]
+    assert linked(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: None, 7: 5}

@@ -1,10 +1,11 @@
 """Conversations from messages that quote each other.
 
 Lines that start with ``>`` quote an earlier message, one ``>`` for each level.
-The normalised text of every level is hashed. A message answers the one whose
-own text is its first quoted level; where a text was sent more than once, the
-message that quotes the same levels itself is preferred. Following the answers
-up gives each message's conversation and its depth in it.
+Quotes are often trimmed, so texts are compared by their units: lines, pairs of
+neighbouring lines, paragraphs and the whole. A message answers the earlier one
+whose own text shares most with its first quoted level; between equals, the
+one that quotes the same deeper levels itself. Following the answers up gives
+each message's conversation and its depth in it.
 """
 
 from __future__ import annotations
@@ -14,30 +15,69 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import SPACE_CHARS, text_or_empty, written
 
-MARK = rf"^(?:[{SPACE_CHARS}]*>)+ ?"
+MARK = rf"^[{SPACE_CHARS}>]*> ?"
 LEVELS = 4
+# An original shares at least this part of the quoted text; a greeting alone tells nothing.
+LEAST_SHARED = 0.25
 
 
-def _passage(level: int) -> Column:
-    return F.array_join(F.filter("lines", lambda line: line["level"] == level)["text"], "\n")
+def _plain(text: Column) -> Column:
+    """A text without regard to case and white space."""
+    return F.trim(F.regexp_replace(F.lower(text), f"[{SPACE_CHARS}]+", " "))
 
 
-def _hash(passage: Column) -> Column:
-    """Digest of a passage without regard to case and white space; null if it is blank."""
-    plain = F.trim(F.regexp_replace(F.lower(passage), f"[{SPACE_CHARS}]+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+def _units(text: Column) -> Column:
+    """``digest, length`` of the units of a text that are not blank, each once."""
+    lines = F.filter(F.transform(F.split(text, "\n"), _plain), lambda line: line != "")
+    following = F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
+    pairs = F.filter(F.zip_with(lines, following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
+    paragraphs = F.transform(F.split(text, rf"\n[{SPACE_CHARS}]*\n"), _plain)
+    every = F.array_distinct(F.concat(lines, pairs, paragraphs, F.array(_plain(text))))
+    return F.transform(F.filter(every, lambda unit: unit != ""), lambda unit: F.struct(F.xxhash64(unit).alias("digest"), F.length(unit).alias("length")))
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """``message_id, sent_at, own_text`` and the hashes of the own text and three quoted levels."""
+    """``message_id, sent_at, own_text``, the units of the own text and the first quoted level, and the digests of all quoted levels."""
     marks = lambda line: F.regexp_extract(line, MARK, 0)
     line = lambda line: F.struct(F.length(F.regexp_replace(marks(line), "[^>]", "")).alias("level"), F.regexp_replace(line, MARK, "").alias("text"))
-    rows = messages.select("message_id", "sent_at", F.transform(F.split(text_or_empty("text"), "\n"), line).alias("lines"))
-    return rows.select("message_id", "sent_at", F.btrim(_passage(0), F.lit(" \t\r\n")).alias("own_text"), *[_hash(_passage(k)).alias(f"h{k}") for k in range(LEVELS)])
+    rows = messages.select("message_id", "sent_at", F.explode(F.array(F.transform(F.split(text_or_empty("text"), "\n"), line))).alias("lines"))
+    text = lambda level: F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: line["text"]), "\n")
+    deeper = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: line["level"]), lambda level: (level > 1) & (level < LEVELS))))
+    levels = rows.select("message_id", "sent_at", F.explode(F.array(F.transform(F.concat(F.array(F.lit(0), F.lit(1)), deeper), text))).alias("levels"))
+    first = F.col("levels")[1]
+    return levels.select(
+        "message_id", "sent_at", F.btrim(F.col("levels")[0], F.lit(" \t\r\n")).alias("own_text"), _units(F.col("levels")[0]).alias("own"),
+        _units(first).alias("quoted"), F.length(_plain(first)).alias("quoted_length"),
+        F.transform(F.filter(F.transform(F.slice("levels", 2, F.size("levels")), _plain), lambda level: level != ""), lambda level: F.xxhash64(level)).alias("context"),
+    )
+
+
+def _keys(units: str, context: Column) -> Column:
+    """Each unit with the levels below it: all of them and their end, and every smaller number down to none."""
+    some = F.transform(F.sequence(F.lit(0), F.size(context)), lambda n: F.xxhash64(F.slice(context, 1, n)))
+    below = F.array_append(some, F.xxhash64(context, F.lit("end")))
+    return F.flatten(F.transform(units, lambda unit: F.transform(below, lambda levels: F.struct(unit["digest"].alias("unit"), levels.alias("below")))))
 
 
-def _context(first: int) -> Column:
-    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(f"h{k}"), F.lit("-")) for k in range(first, first + LEVELS - 1)]), 256)
+def answered(rows: DataFrame) -> DataFrame:
+    """``message_id, parent_id`` of the :func:`parsed` messages that quote an earlier one.
+
+    Of the messages with the same unit above the same levels only the earliest
+    can be the original, so frequent lines give no more candidates than others.
+    """
+    deeper = F.slice("context", 2, F.greatest(F.size("context"), F.lit(1)))
+    first = rows.select(F.explode(_keys("own", F.col("context"))).alias("key"), F.struct("sent_at", "message_id").alias("sent")).groupBy("key").agg(F.min("sent").alias("original"))
+    asked = rows.where("size(quoted) > 0").select("message_id", "sent_at", F.explode(_keys("quoted", deeper)).alias("key"))
+    candidates = asked.join(first, "key").where("original.sent_at < sent_at").select("message_id", F.col("original.message_id").alias("parent_id")).distinct()
+    originals = rows.select(F.col("message_id").alias("parent_id"), F.col("sent_at").alias("parent_sent"), "own", F.col("context").alias("parent_context"))
+    pairs = candidates.join(rows.select("message_id", "quoted", "quoted_length", deeper.alias("deeper")), "message_id").join(originals, "parent_id")
+    shared = F.aggregate(F.array_intersect("quoted", "own"), F.lit(0), lambda total, unit: total + unit["length"])
+    same = F.aggregate(F.zip_with("deeper", "parent_context", lambda a, b: a.eqNullSafe(b)), F.struct(F.lit(0).alias("n"), F.lit(True).alias("on")),
+                       lambda seen, equal: F.struct((seen["n"] + (seen["on"] & equal).cast("int")).alias("n"), (seen["on"] & equal).alias("on")), lambda seen: seen["n"])
+    compared = pairs.select("message_id", "quoted_length", shared.alias("shared"), F.struct(
+        (-shared).alias("shared"), (-same).alias("same"), (F.col("deeper") != F.col("parent_context")).alias("other"), "parent_sent", "parent_id"
+    ).alias("rank"))
+    return compared.where(F.col("shared") >= LEAST_SHARED * F.col("quoted_length")).groupBy("message_id").agg(F.min("rank")["parent_id"].alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -51,14 +91,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     rows that repeat an id one stays. Null text is empty.
     """
     rows = written(parsed(messages.where("message_id is not null and sent_at is not null")).dropDuplicates(["message_id"]))
-    sent = F.struct("sent_at", "message_id")
-    originals = lambda key: rows.where("h0 is not null").groupBy(key.alias("key")).agg(F.min(sent).alias("original"))
-    answers = rows.where("h1 is not null").select("message_id", "sent_at", "h1", _context(1).alias("context"))
-    close = originals(_context(0)).withColumnsRenamed({"key": "context", "original": "close"})
-    plain = originals(F.col("h0")).withColumnsRenamed({"key": "h1", "original": "plain"})
-    earlier = lambda name: F.when(F.col(f"{name}.sent_at") < F.col("sent_at"), F.col(f"{name}.message_id"))
-    parents = answers.join(close, "context", "left").join(plain, "h1", "left").select("message_id", F.coalesce(earlier("close"), earlier("plain")).alias("parent_id"))
-    linked = written(rows.select("message_id").join(parents, "message_id", "left"))
+    linked = written(rows.select("message_id").join(answered(rows), "message_id", "left"))
     # Each round doubles how far up a message sees; those that see their first message are done.
     above = written(linked.select(
         "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"),
