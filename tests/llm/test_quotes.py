@@ -56,3 +56,14 @@ def test_trimmed_and_mixed_quotes(spark):
         (7, 6, "> > Bring some water.\n> No.\nWhy not?"),
     ]
     assert linked(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: None, 7: 5}
+
+
+def test_threads_that_differ_far_down(spark):
+    def said(*turns):
+        return "\n".join("> " * level + turn for level, turn in reversed(list(enumerate(turns[::-1]))))
+
+    short = ["Yes.", "Sure?", "Yes.", "Sure?", "Yes."]
+    rows = [(10 * thread + n, 2 * n + thread, said(first, *short[:n])) for thread, first in enumerate(["Tea?", "Coffee?"]) for n in range(6)]
+    assert linked(spark, rows) == {10 * thread + n: 10 * thread + n - 1 if n else None for thread in range(2) for n in range(6)}
+    deep = [(1, 1, "Hello"), (2, 2, ">" * 50_000 + " x\n> Hello\nHi")]
+    assert linked(spark, deep) == {1: None, 2: 1}

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import SPACE_CHARS, text_or_empty, written
 
 MARK = rf"^[{SPACE_CHARS}>]*> ?"
-LEVELS = 4
 # An original shares at least this part of the quoted text; a greeting alone tells nothing.
 LEAST_SHARED = 0.25
 
@@ -42,7 +41,7 @@ def parsed(messages: DataFrame) -> DataFrame:
     line = lambda line: F.struct(F.length(F.regexp_replace(marks(line), "[^>]", "")).alias("level"), F.regexp_replace(line, MARK, "").alias("text"))
     rows = messages.select("message_id", "sent_at", F.explode(F.array(F.transform(F.split(text_or_empty("text"), "\n"), line))).alias("lines"))
     text = lambda level: F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: line["text"]), "\n")
-    deeper = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: line["level"]), lambda level: (level > 1) & (level < LEVELS))))
+    deeper = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda line: line["level"]), lambda level: level > 1)))
     levels = rows.select("message_id", "sent_at", F.explode(F.array(F.transform(F.concat(F.array(F.lit(0), F.lit(1)), deeper), text))).alias("levels"))
     first = F.col("levels")[1]
     return levels.select(
