@@ -61,6 +61,18 @@ def test_model_adds_to_the_patterns(spark, model):
     assert found[len(TEXTS) + 1].spans == ""
 
 
+def test_common_variants_are_learned(spark):
+    rng = random.Random(8)
+    number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    national = lambda: f"{number(3)} {number(3)} {number(4)}"
+    forms = [lambda: f"call +{number(1)} {national()} today", lambda: f"call {number(1)} {national()} today", lambda: f"since 2021-0{number(1)}-1{number(1)} there were {number(2)}"]
+    learned = pii.fit(docs(spark, [forms[i % 3]() for i in range(300)]))
+    held_out = [f"{number(1)} {national()}" for _ in range(50)]
+    right = sum((3, 5, 5 + len(n)) in pii.find(f"ring {n} now", learned)[1] for n in held_out)
+    assert right >= 45
+    assert pii.find("since 2022-03-14 there were 17 of 2500", learned)[1] == []
+
+
 def test_nothing_to_learn_from(spark):
     model = pii.fit(docs(spark).where("false"))
     assert pii.find("4111 1111 1111 1111 or 12", model) == ([(2, 0, 19)], [(2, 0, 19)])

@@ -2,7 +2,7 @@
 
 The patterns find e-mail and IP addresses, card and phone numbers in their
 usual forms. A semi-Markov conditional random field, fitted on what the
-patterns find, then scores whole candidate spans in the surroundings of digits
+patterns find and on the same data written in other ways, then scores whole candidate spans in the surroundings of digits
 and at signs, and a dynamic program over spans of bounded length chooses their
 boundaries and kinds together. Its spans are added where no pattern matched.
 """
@@ -45,6 +45,10 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 PART = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 MARKED = re.compile(r"[0-9@]")
 
+# Numbers that may be written data which no pattern knows, and dates, which are none.
+ALIKE = re.compile(r"(?:[0-9][\x20()./-]{0,3}){9,}")
+DATE = re.compile(r"(?:19|20)[0-9]{2}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:19|20)[0-9]{2}")
+
 Span = tuple[int, int, int]  # kind, start, end
 
 
@@ -205,8 +209,51 @@ def apart(spans: list[Span]) -> list[Span]:
     return kept
 
 
+def variants(kind: int, span: str) -> list[str]:
+    """The same data in forms that the patterns do not find.
+
+    Phone numbers lose the plus sign and change their separators; one without
+    separators would look like any other number and has no variant.
+    """
+    if KINDS[kind] in ("email", "ip"):
+        name, at, host = span.rpartition("@")
+        forms = [name + at + host.replace(".", "[.]"), name + at + host.replace(".", "(.)")]
+    elif KINDS[kind] == "card":
+        digits = NOT_DIGIT.sub("", span)
+        forms = [mark.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for mark in "./"]
+    else:
+        groups = [g for g in NOT_DIGIT.split(span) if g]
+        forms = [span[1:], *[mark.join(groups) for mark in " -."], f"({groups[0]}) {'-'.join(groups[1:])}"] if len(groups) > 2 else []
+    return [form for form in dict.fromkeys(forms) if not patterns(form)]
+
+
+def rewritten(text: str, spans: list[Span], turn: int) -> tuple[str, set[Span]] | None:
+    """``text`` with every span in another form, and the new spans; null if one has none."""
+    parts, truth, done, length = [], set(), 0, 0
+    for kind, start, end in spans:
+        forms = variants(kind, text[start:end])
+        if not forms:
+            return None
+        form = forms[turn % len(forms)]
+        parts += [text[done:start], form]
+        length += start - done
+        truth.add((kind, length, length + len(form)))
+        length, done = length + len(form), end
+    return "".join(parts) + text[done:], truth
+
+
+def doubtful(text: str) -> bool:
+    """Whether a text without a match may still hold personal data, so that it teaches nothing."""
+    rest = DATE.sub("|", text)
+    return "@" in rest or any(re.search("[^0-9]", m[0].rstrip(" ()./-")) for m in ALIKE.finditer(rest))
+
+
 def fit(docs: DataFrame, most: int = TRAINING_REGIONS) -> SegmentModel:
-    """A segment model from regions of ``docs`` (``doc_id, text``), labelled by the patterns."""
+    """A segment model from regions of ``docs`` (``doc_id, text``), labelled by the patterns.
+
+    Every region with a match is learned in another form as well. Regions
+    without one count as free of personal data only if they hold nothing like it.
+    """
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -219,9 +266,13 @@ def fit(docs: DataFrame, most: int = TRAINING_REGIONS) -> SegmentModel:
     forms = {}
     for row in drawn:
         found = patterns(row.region)
-        forms.setdefault((re.sub("[A-Za-z]", "a", re.sub("[0-9]", "9", row.region)), tuple(found)), (row, found))
+        if found or not doubtful(row.region):
+            forms.setdefault((re.sub("[A-Za-z]", "a", re.sub("[0-9]", "9", row.region)), tuple(found)), (row, apart(found)))
+    examples = []
+    for turn, (row, found) in enumerate(list(forms.values())[:TRAINING_FORMS]):
+        examples += [(row.inner, row.region, set(found)), *[(row.inner, *other) for other in [rewritten(row.region, found, turn)] if found and other]]
     model = SegmentModel()
-    lattices = [(Lattice.of(r.region, int(r.inner), len(r.region.rstrip()) if r.region[-1].isspace() else len(r.region)), set(apart(f))) for r, f in list(forms.values())[:TRAINING_FORMS]]
+    lattices = [(Lattice.of(text, int(inner), len(text.rstrip()) if text[-1].isspace() else len(text)), truth) for inner, text, truth in examples]
     for epoch in range(EPOCHS if any(truth for _, truth in lattices) else 0):
         for lattice, truth in lattices:
             model.learn(lattice, truth, RATE / (1 + epoch / 5))
