@@ -73,6 +73,13 @@ def test_common_variants_are_learned(spark):
     assert pii.find("since 2022-03-14 there were 17 of 2500", learned)[1] == []
 
 
+def test_long_document_does_not_fill_the_sample(spark):
+    first = spark.range(100).selectExpr("min_by(id, xxhash64(id, 5))").first()[0]
+    texts = ["call +1 (555) 123-4567 today"] * 100
+    texts[first] = "about 12 " * 4000
+    assert pii.fit(docs(spark, texts)).weights
+
+
 def test_nothing_to_learn_from(spark):
     model = pii.fit(docs(spark).where("false"))
     assert pii.find("4111 1111 1111 1111 or 12", model) == ([(2, 0, 19)], [(2, 0, 19)])

@@ -10,6 +10,7 @@ boundaries and kinds together. Its spans are added where no pattern matched.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from tidemark.llm.text import documents, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 OUTSIDE = len(KINDS)
-# The model is fitted on at most so many regions of the texts, drawn by a hash of their ids.
+# The model is fitted on at most so many regions of the texts, one of each before a second of any.
 TRAINING_REGIONS = 3000
 TRAINING_FORMS = 150
 MAX_PARTS = 16
@@ -257,11 +258,14 @@ def fit(docs: DataFrame, most: int = TRAINING_REGIONS) -> SegmentModel:
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, text[max(0, a - 1) : b + 1], a > 0) for h, text in zip(batch["h"], batch["text"], strict=True) for a, b in regions(text) if b - a <= 200]
-            yield pd.DataFrame(rows, columns=["h", "region", "inner"])
+            rows = []
+            for h, text in zip(batch["h"], batch["text"], strict=True):
+                short = [(a, b) for a, b in regions(text) if b - a <= 200]
+                rows += [(turn, h, text[max(0, a - 1) : b + 1], a > 0) for turn, (a, b) in enumerate(random.Random(h).sample(short, min(len(short), most)))]
+            yield pd.DataFrame(rows, columns=["turn", "h", "region", "inner"])
 
     marked = docs.select(F.xxhash64("doc_id", F.lit(5)).alias("h"), text_or_empty("text").alias("text")).where("text rlike '[0-9@]'")
-    drawn = marked.mapInPandas(sampled, "h long, region string, inner boolean").orderBy("h", "region").limit(most).collect()
+    drawn = marked.mapInPandas(sampled, "turn long, h long, region string, inner boolean").orderBy("turn", "h", "region").limit(most).collect()
     # Regions that differ in digits only teach the same; one of each form is enough.
     forms = {}
     for row in drawn:
