@@ -53,6 +53,12 @@ def test_exact_duplicates(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_rows_without_id_keep_their_texts(spark):
+    rows = [(1, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (None, None), (3, "d")]
+    kept = exact_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([(2, "a"), (None, "b"), (None, "c"), (None, None), (3, "d")], kept.schema).collect()))
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     for space in "\t\n\x0b\x0c\r":

@@ -96,9 +96,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The documents that :func:`exact_duplicates` keeps, with all their columns.
+
+    A row without an id stays only if no row with an id has its text; of
+    several such rows with one text one stays.
+    """
+    known, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    kept = exact_duplicates(known).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    named = known.join(kept, known["doc_id"] == kept["_kept_id"], "left_semi")
+    if unnamed.isEmpty():
+        return named
+    digest = F.sha2(text_or_empty("text"), 256).alias("_digest")
+    single = unnamed.select("*", digest).dropDuplicates(["_digest"])
+    return named.unionByName(single.join(known.select(digest), "_digest", "left_anti").drop("_digest"))
 
 
 def document_duplicates(spark, source_dir: str) -> DataFrame:
