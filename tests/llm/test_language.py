@@ -46,3 +46,9 @@ def test_mixed_text_is_labelled_in_stretches(spark):
     assert language.languages(docs(spark, TEXTS), model).count() == len(TEXTS)
     unlearned = language.learn(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r.lang_pred for r in language.languages(docs(spark), unlearned).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, " ".join(SAMPLES["en"]), "en") for i in range(3000)] + [(3000, " ".join(SAMPLES["de"]), "de"), (3001, " ".join(SAMPLES["ru"]), "ru")]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert model.languages == ["de", "en", "ru"]

@@ -21,7 +21,8 @@ from tidemark.llm.text import documents, written
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-# The model is fitted on about so many labelled documents, drawn by a hash of their ids.
+# The model is fitted on about so many labelled documents of each language, drawn by a
+# hash of their ids; a language that has fewer is learned from all of them.
 TRAINING_DOCUMENTS = 20_000
 SWITCH_PENALTY = 12.0
 # A language uses a script if this share of its letters is in it.
@@ -150,12 +151,14 @@ def chunks(texts: list[str]) -> Iterator[list[str]]:
 def learn(labelled: DataFrame, documents_wanted: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """A model from ``doc_id, text, lang``; rows without text or language are ignored.
 
+    ``documents_wanted`` bounds the sample of each language.
+
     Trigrams are counted per partition and summed by Spark; the driver gets at
     most one number for each language and bucket.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, documents_wanted / max(rows.select("doc_id").count(), 1))
-    sample = rows.where(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) <= int(share * 2**53))
+    shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), documents_wanted / F.count(F.lit(1))).alias("share"))
+    sample = rows.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) <= F.col("share") * 2.0**53)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
