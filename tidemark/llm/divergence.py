@@ -26,10 +26,14 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
 # Terms that a task holds before it passes its counts on.
-HELD_TERMS = 300_000
+HELD_TERMS = 200_000
+# Pairs of counts that a task holds likewise.
+HELD_PAIRS = 500_000
 # Letters of ASCII in lower case and all bytes of other characters stay; the rest separates terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 COUNTS = "lang string, source string, term string, n long, docs long"
+ALONE = (None, None)
+PAIRS = "lang string, source string, n long, other string, other_n long, terms long"
 
 
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,16 +53,20 @@ def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "source", "term", "n", "docs"],
             )
 
-    total, docs = defaultdict(Counter), defaultdict(Counter)
+    total, docs, held = defaultdict(Counter), defaultdict(Counter), 0
     for batch in batches:
-        for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
-            words = text.encode().translate(TERM_BYTES).split()
-            total[lang, source].update(words)
+        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
+            words = text.as_py().encode().translate(TERM_BYTES).split()
+            found = total[lang, source]
+            held -= len(found)
+            found.update(words)
+            held += len(found)
             docs[lang, source].update(set(words))
-        if sum(map(len, total.values())) > HELD_TERMS:
-            yield from summed()
-            total.clear()
-            docs.clear()
+            if held > HELD_TERMS:
+                yield from summed()
+                total.clear()
+                docs.clear()
+                held = 0
     yield from summed()
 
 
@@ -71,16 +79,13 @@ def share(count: Column, words: Column, terms: Column) -> Column:
 def common_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Terms found in enough documents of their language, and the word counts of all sources.
 
-    The first table has ``lang, term, n`` and ``sources``, an array of ``source, n``; the second
+    The first table has ``lang, term, n`` and ``sources``, the ordered ``source, n`` that have them; the second
     ``lang, source, words, lang_words, terms``, also for sources without any of these terms.
     """
-    counts = docs.mapInArrow(term_counts, COUNTS).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    terms = written(
-        counts.groupBy("lang", "term")
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources"))
-        .where(F.col("docs") >= LEAST_DOCUMENTS)
-        .drop("docs")
-    )
+    # Tasks have summed their terms; one exchange serves all sums from here on.
+    counts = docs.mapInArrow(term_counts, COUNTS).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    common = counts.withColumn("docs", F.sum("docs").over(Window.partitionBy("lang", "term"))).where(F.col("docs") >= LEAST_DOCUMENTS)
+    terms = written(common.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("sources")))
     words = terms.select("lang", F.inline("sources")).groupBy("lang", "source").agg(F.sum("n").alias("words"))
     langs = terms.groupBy("lang").agg(F.sum("n").alias("lang_words"), F.count(F.lit(1)).alias("terms"))
     groups = docs.select("lang", "source").distinct().join(words, ["lang", "source"], "left").join(langs, "lang", "left")
@@ -88,59 +93,82 @@ def common_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def term_shares(terms: DataFrame, groups: DataFrame) -> DataFrame:
-    """``lang, source, term``, the term's share ``p`` there, the share ``zero`` of a missing term, and the language's share ``q``."""
-    zero = F.lit(0)
+    """``lang, source, term``, the term's share ``p`` there and the language's share ``q``."""
     return (
         terms.select("lang", "term", F.col("n").alias("lang_n"), F.inline("sources"))
         .join(groups, ["lang", "source"])
         .select(
             "lang", "source", "term",
             share(F.col("n"), F.col("words"), F.col("terms")).alias("p"),
-            share(zero, F.col("words"), F.col("terms")).alias("zero"),
             share(F.col("lang_n"), F.col("lang_words"), F.col("terms")).alias("q"),
         )
     )
 
 
-def tree_nodes(shares: DataFrame) -> DataFrame:
-    """Nodes of the pattern tree: ``lang``, ``path`` from the top to the node, and the ``terms`` that pass it."""
-    paths = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("path"))
-    rows = paths.groupBy("lang", "path").agg(F.count(F.lit(1)).alias("terms"))
-    depth = F.explode(F.sequence(F.lit(1), F.size("path"))).alias("depth")
-    return (
-        rows.select("lang", "path", "terms", depth)
-        .groupBy("lang", F.slice("path", F.lit(1), F.col("depth")).alias("path"))
-        .agg(F.sum("terms").alias("terms"))
-    )
+def tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a node and an ancestor of the pattern tree, each with the number of terms below the node.
 
+    Paths arrive in order, so the tree is walked from branch to branch and only
+    the current path is held. A pair without ``other`` stands for the node alone.
+    """
 
-def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
+    def summed() -> pa.RecordBatch:
+        rows = [(lang, *node, *above, n) for (lang, node, above), n in pairs.items()]
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "n", "other", "other_n", "terms"])
+
+    def leave(depth: int) -> None:
+        while len(path) > depth:
+            node, terms = path.pop(), below.pop()
+            if below:
+                below[-1] += terms
+            for above in (ALONE, *path):
+                pairs[branch, node, above] += terms
+
+    pairs, path, below, branch = Counter(), [], [], None
+    for batch in batches:
+        for lang, sources, counts in zip(*(batch[name].to_pylist() for name in ("lang", "names", "counts"))):
+            row = list(zip(sources, counts))
+            shared = next((k for k, (a, b) in enumerate(zip(row, path)) if a != b), min(len(row), len(path))) if lang == branch else 0
+            leave(shared)
+            branch = lang
+            path += row[shared:]
+            below += [0] * (len(row) - shared)
+            below[-1] += 1
+            if len(pairs) > HELD_PAIRS:
+                yield summed()
+                pairs.clear()
+    leave(0)
+    yield summed()
+
+
+def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, other, value`` for all ordered pairs of different sources of a language."""
-    nodes = written(tree_nodes(shares).select("lang", F.element_at("path", -1).alias("a"), F.slice("path", F.lit(1), F.size("path") - 1).alias("above"), "terms"))
-    p, q, no_p, no_q = F.col("a.p"), F.col("b.p"), F.col("a.zero"), F.col("b.zero")
-    both = nodes.select("lang", "a", "terms", F.explode("above").alias("b")).select(
-        "lang", F.col("a.source").alias("source"), F.col("b.source").alias("other"),
-        (F.col("terms") * (F.abs(p - q) - F.abs(p - no_q) - F.abs(no_p - q) + F.abs(no_p - no_q))).alias("value"),
-    )
-    missing = groups.select("lang", "terms", F.struct("source", share(F.lit(0), F.col("words"), F.col("terms")).alias("zero")).alias("b"))
-    one = (
-        nodes.groupBy("lang", "a").agg(F.sum("terms").alias("n"))
-        .join(missing.drop("terms"), "lang")
-        .where("a.source != b.source")
-        .select("lang", "a.source", F.col("b.source").alias("other"), (F.col("n") * (F.abs(p - no_q) - F.abs(no_p - no_q))).alias("value"))
+    paths = terms.repartitionByRange("lang", "sources").sortWithinPartitions("lang", "sources")
+    pairs = written(
+        paths.select("lang", F.col("sources.source").alias("names"), F.col("sources.n").alias("counts")).mapInArrow(tree_pairs, PAIRS)
+        .groupBy("lang", "source", "n", "other", "other_n").agg(F.sum("terms").alias("found"))
     )
-    none = (
-        missing.withColumnRenamed("b", "a")
-        .join(missing.drop("terms"), "lang")
-        .where("a.source < b.source")
-        .select("lang", "a.source", F.col("b.source").alias("other"), (F.col("terms") * F.abs(no_p - no_q)).alias("value"))
-    )
-    pairs = (
+
+    def shares(name: str) -> DataFrame:
+        """The groups as one side of a pair, with the share of a missing term."""
+        return groups.select("lang", F.col("source").alias(name), F.col("words").alias(f"{name}_words"), "terms", share(F.lit(0), F.col("words"), F.col("terms")).alias(f"no_{name}"))
+
+    a, b = shares("source"), shares("other").drop("terms")
+    p, q = share(F.col("n"), F.col("source_words"), F.col("terms")), share(F.col("other_n"), F.col("other_words"), F.col("terms"))
+    no_p, no_q = F.col("no_source"), F.col("no_other")
+    both = pairs.where("other is not null").join(a, ["lang", "source"]).join(b, ["lang", "other"])
+    both = both.select("lang", "source", "other", (F.col("found") * (F.abs(p - q) - F.abs(p - no_q) - F.abs(no_p - q) + F.abs(no_p - no_q))).alias("value"))
+    one = pairs.where("other is null").drop("other").join(a, ["lang", "source"]).join(b, "lang").where("source != other")
+    one = one.select("lang", "source", "other", (F.col("found") * (F.abs(p - no_q) - F.abs(no_p - no_q))).alias("value"))
+    none = a.join(b, "lang").where("source < other").select("lang", "source", "other", (F.col("terms") * F.abs(no_p - no_q)).alias("value"))
+    distances = (
         both.unionByName(one).unionByName(none)
         .groupBy("lang", F.least("source", "other").alias("source"), F.greatest("source", "other").alias("other"))
         .agg(F.sum("value").alias("value"))
     )
-    return pairs.unionByName(pairs.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), "value"))
+    return distances.unionByName(distances.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), "value"))
 
 
 def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -154,11 +182,10 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     docs = docs.select(*(text_or_empty(c).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
     terms, groups = common_terms(docs)
-    shares = written(term_shares(terms, groups))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = source_distances(shares, groups).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
+    pairs = source_distances(terms, groups).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
     above = (
-        shares.where("p > q")
+        term_shares(terms, groups).where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("p") - F.col("q")).alias("value"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= TOP_TERMS)
