@@ -128,14 +128,14 @@ def tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     pairs, path, below, branch = Counter(), [], [], None
     for batch in batches:
-        for lang, sources, counts in zip(*(batch[name].to_pylist() for name in ("lang", "names", "counts"))):
+        for lang, terms, sources, counts in zip(*(batch[name].to_pylist() for name in ("lang", "terms", "names", "counts"))):
             row = list(zip(sources, counts))
             shared = next((k for k, (a, b) in enumerate(zip(row, path)) if a != b), min(len(row), len(path))) if lang == branch else 0
             leave(shared)
             branch = lang
             path += row[shared:]
             below += [0] * (len(row) - shared)
-            below[-1] += 1
+            below[-1] += terms
             if len(pairs) > HELD_PAIRS:
                 yield summed()
                 pairs.clear()
@@ -145,9 +145,11 @@ def tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, other, value`` for all ordered pairs of different sources of a language."""
-    paths = terms.repartitionByRange("lang", "sources").sortWithinPartitions("lang", "sources")
+    paths = terms.groupBy("lang", "sources").agg(F.count(F.lit(1)).alias("terms"))
+    # Branches that part after the third node can be walked by different tasks.
+    paths = paths.repartition("lang", F.slice("sources", 1, 3)).sortWithinPartitions("lang", "sources")
     pairs = written(
-        paths.select("lang", F.col("sources.source").alias("names"), F.col("sources.n").alias("counts")).mapInArrow(tree_pairs, PAIRS)
+        paths.select("lang", "terms", F.col("sources.source").alias("names"), F.col("sources.n").alias("counts")).mapInArrow(tree_pairs, PAIRS)
         .groupBy("lang", "source", "n", "other", "other_n").agg(F.sum("terms").alias("found"))
     )
 
