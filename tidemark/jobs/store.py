@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import features as feat
-from tidemark.plans import store_ops
+from tidemark.plans import restatement, store_ops
 from tidemark.sources import quality
 from tidemark.sources.storage import read_parquet, write_parquet
 from tidemark.sources.tables import RAW_TABLES
@@ -97,6 +97,12 @@ def last_use_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def late_usage_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many usage features of each past reference date differ from what was knowable then."""
+    ws = _ws(spark, source_dir)
+    return restatement.late_usage_restatement(_spine(ws), ws.clean("usage_daily"), ws.calendar())
+
+
 def ticket_window_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket volume, urgency, resolution time and satisfaction per spine row."""
     ws = _ws(spark, source_dir)

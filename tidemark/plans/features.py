@@ -134,48 +134,58 @@ def usage_window_aggregates(usage_day: DataFrame, cal: Calendar) -> DataFrame:
     fanned = usage_day.select(
         "*", F.explode(cal.day_windows(F.col("usage_date"), C.USAGE_LONG_DAYS)).alias("k")
     )
-    r = cal.reference_date(F.col("k"))
-    short = F.col("usage_date") >= F.date_sub(r, C.USAGE_SHORT_DAYS)
+    return fanned.groupBy(*KEY).agg(*usage_sums(cal))
+
+
+def usage_sums(cal: Calendar, seen: Column | None = None, prefix: str = "u_") -> list[Column]:
+    """Window sums and counts of fanned account-days; only of those ``seen``, if given."""
+    seen = F.lit(True) if seen is None else seen
+    short = seen & (F.col("usage_date") >= F.date_sub(cal.reference_date(F.col("k")), C.USAGE_SHORT_DAYS))
 
     def short_sum(c: str) -> Column:
         return F.sum(F.when(short, F.col(c)))
 
-    return fanned.groupBy(*KEY).agg(
-        F.count_if(short).alias("u_n28"),
-        short_sum("active_users").alias("u_users28"),
-        short_sum("sessions").alias("u_sessions28"),
-        short_sum("api_calls").alias("u_api28"),
-        short_sum("features_used").alias("u_features28"),
-        short_sum("error_events").alias("u_errors28"),
-        F.count_if(short & (F.col("active_users") == 0)).alias("u_zero28"),
-        F.count(F.lit(1)).alias("u_n90"),
-        F.sum("active_users").alias("u_users90"),
-    )
+    sums = {
+        "n28": F.count_if(short),
+        "users28": short_sum("active_users"),
+        "sessions28": short_sum("sessions"),
+        "api28": short_sum("api_calls"),
+        "features28": short_sum("features_used"),
+        "errors28": short_sum("error_events"),
+        "zero28": F.count_if(short & (F.col("active_users") == 0)),
+        "n90": F.count_if(seen),
+        "users90": F.sum(F.when(seen, F.col("active_users"))),
+    }
+    return [column.alias(prefix + name) for name, column in sums.items()]
+
+
+def usage_feature_columns(prefix: str = "u_") -> list[Column]:
+    """Finalise usage aggregates (joined onto spine rows carrying ``seats``)."""
 
+    def total(name: str) -> Column:
+        return F.col(prefix + name)
 
-def usage_feature_columns() -> list[Column]:
-    """Finalise usage aggregates (joined onto spine rows carrying ``seats``)."""
-    n28, n90 = F.col("u_n28"), F.col("u_n90")
+    n28, n90 = total("n28"), total("n90")
     has28 = F.coalesce(n28, F.lit(0)) > 0
-    avg28 = F.when(has28, rounded_ratio(as_decimal(F.col("u_users28"), 20), as_decimal(n28, 10), 10, 3))
-    avg90 = rounded_ratio(as_decimal(F.col("u_users90"), 20), as_decimal(n90, 10), 10, 3)
+    avg28 = F.when(has28, rounded_ratio(as_decimal(total("users28"), 20), as_decimal(n28, 10), 10, 3))
+    avg90 = rounded_ratio(as_decimal(total("users90"), 20), as_decimal(n90, 10), 10, 3)
     seats = F.col("seats")
     return [
         avg28.alias("active_users_28d_avg"),
         F.when(seats > 0, rounded_ratio(avg28, as_decimal(seats, 10), 8, 4)).alias(
             "seat_utilisation_28d"
         ),
-        F.when(has28, F.col("u_sessions28")).cast("bigint").alias("sessions_28d"),
-        F.when(has28, F.col("u_api28")).cast("bigint").alias("api_calls_28d"),
+        F.when(has28, total("sessions28")).cast("bigint").alias("sessions_28d"),
+        F.when(has28, total("api28")).cast("bigint").alias("api_calls_28d"),
         F.when(
-            has28, rounded_ratio(as_decimal(F.col("u_features28"), 20), as_decimal(n28, 10), 10, 3)
+            has28, rounded_ratio(as_decimal(total("features28"), 20), as_decimal(n28, 10), 10, 3)
         ).alias("features_used_28d"),
         rounded_ratio(avg28, avg90, 8, 4).alias("usage_trend_28d_vs_90d"),
-        F.when(has28, F.col("u_zero28")).otherwise(F.lit(C.USAGE_SHORT_DAYS)).cast("int").alias(
+        F.when(has28, total("zero28")).otherwise(F.lit(C.USAGE_SHORT_DAYS)).cast("int").alias(
             "zero_usage_days_28d"
         ),
         rounded_ratio(
-            as_decimal(F.col("u_errors28"), 20), as_decimal(F.col("u_sessions28"), 20), 8, 5
+            as_decimal(total("errors28"), 20), as_decimal(total("sessions28"), 20), 8, 5
         ).alias("error_rate_28d"),
     ]
 

@@ -112,3 +112,67 @@ checks AS (
     UNION ALL SELECT 'model_versions', 'extra_production', coalesce(sum(n - 1), 0) FROM (SELECT model_name, count(*) AS n FROM model_versions WHERE stage = 'production' GROUP BY model_name)
 )
 SELECT table_name, "check", CAST(violations AS BIGINT) AS violations FROM checks
+-- name: late_usage_restatement
+, k_rows AS (
+    SELECT s.reference_date, s.account_id, s.seats, u.usage_date,
+           sum(u.active_users) AS active_users, sum(u.sessions) AS sessions, sum(coalesce(u.api_calls, 0)) AS api_calls,
+           max(coalesce(u.features_used, 0)) AS features_used, sum(u.error_events) AS error_events
+    FROM spine s LEFT JOIN usage_c u
+      ON u.account_id = s.account_id AND u.usage_date < s.reference_date AND u.usage_date >= s.reference_date - 400
+     AND u.loaded_at < CAST(s.reference_date + 1 AS TIMESTAMP)
+    GROUP BY ALL
+),
+k_sums AS (
+    SELECT reference_date, account_id, seats,
+           count(usage_date) FILTER (WHERE usage_date >= reference_date - 28) AS n28,
+           sum(active_users) FILTER (WHERE usage_date >= reference_date - 28) AS users28,
+           sum(sessions) FILTER (WHERE usage_date >= reference_date - 28) AS sess28,
+           sum(api_calls) FILTER (WHERE usage_date >= reference_date - 28) AS api28,
+           sum(features_used) FILTER (WHERE usage_date >= reference_date - 28) AS fu28,
+           sum(error_events) FILTER (WHERE usage_date >= reference_date - 28) AS err28,
+           count(usage_date) FILTER (WHERE usage_date >= reference_date - 28 AND active_users = 0) AS zero28,
+           count(usage_date) FILTER (WHERE usage_date >= reference_date - 90) AS n90,
+           sum(active_users) FILTER (WHERE usage_date >= reference_date - 90) AS users90,
+           coalesce(min(reference_date - usage_date) FILTER (WHERE active_users > 0), 400) AS days_since_last_use
+    FROM k_rows GROUP BY ALL
+),
+k_milli AS (
+    SELECT *, CASE WHEN n28 > 0 THEN (2000 * users28 + n28) // (2 * n28) END AS x28,
+           CASE WHEN n90 > 0 THEN (2000 * users90 + n90) // (2 * n90) END AS x90
+    FROM k_sums
+),
+known AS (
+    SELECT reference_date, account_id,
+           x28 / 1000.0 AS active_users_28d_avg,
+           CASE WHEN seats > 0 AND x28 IS NOT NULL THEN ((20000 * x28 + 1000 * seats) // (2000 * seats)) / 10000.0 END AS seat_utilisation_28d,
+           sess28 AS sessions_28d, api28 AS api_calls_28d,
+           CASE WHEN n28 > 0 THEN ((2000 * fu28 + n28) // (2 * n28)) / 1000.0 END AS features_used_28d,
+           CASE WHEN x28 IS NOT NULL AND x90 > 0 THEN ((20000 * x28 + x90) // (2 * x90)) / 10000.0 END AS usage_trend_28d_vs_90d,
+           CASE WHEN n28 > 0 THEN zero28 ELSE 28 END AS zero_usage_days_28d,
+           CASE WHEN sess28 > 0 THEN ((200000 * err28 + sess28) // (2 * sess28)) / 100000.0 END AS error_rate_28d,
+           days_since_last_use
+    FROM k_milli
+),
+sides AS (
+SELECT reference_date, 'active_users_28d_avg' AS feature, CAST(known.active_users_28d_avg AS DOUBLE) AS known, CAST(uw.active_users_28d_avg AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'seat_utilisation_28d' AS feature, CAST(known.seat_utilisation_28d AS DOUBLE) AS known, CAST(uw.seat_utilisation_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'sessions_28d' AS feature, CAST(known.sessions_28d AS DOUBLE) AS known, CAST(uw.sessions_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'api_calls_28d' AS feature, CAST(known.api_calls_28d AS DOUBLE) AS known, CAST(uw.api_calls_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'features_used_28d' AS feature, CAST(known.features_used_28d AS DOUBLE) AS known, CAST(uw.features_used_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'usage_trend_28d_vs_90d' AS feature, CAST(known.usage_trend_28d_vs_90d AS DOUBLE) AS known, CAST(uw.usage_trend_28d_vs_90d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'zero_usage_days_28d' AS feature, CAST(known.zero_usage_days_28d AS DOUBLE) AS known, CAST(uw.zero_usage_days_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'error_rate_28d' AS feature, CAST(known.error_rate_28d AS DOUBLE) AS known, CAST(uw.error_rate_28d AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+    UNION ALL SELECT reference_date, 'days_since_last_use' AS feature, CAST(known.days_since_last_use AS DOUBLE) AS known, CAST(lu.days_since_last_use AS DOUBLE) AS final
+    FROM known JOIN uw USING (reference_date, account_id) JOIN lu USING (reference_date, account_id)
+)
+SELECT reference_date, feature, count(*) AS accounts, count(*) FILTER (WHERE known IS DISTINCT FROM final) AS restated,
+       count(*) FILTER (WHERE known IS NULL AND final IS NOT NULL) AS appeared
+FROM sides GROUP BY reference_date, feature
