@@ -1,8 +1,8 @@
 """Materialised tables: write once to the shared folder, then read back.
 
-Jobs that feed several later jobs (clean tables, the feature store) are
-written as parquet and read back, which cuts the lineage and lets a rerun
-after a stop pick up completed tables instead of recomputing them.
+Tables that feed several later jobs (clean tables, the feature store) are
+written as parquet and read back, which cuts the lineage. Jobs that share a
+folder find its finished tables there instead of computing them again.
 """
 
 from __future__ import annotations
@@ -12,14 +12,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A parquet folder is complete once its job commit wrote ``_SUCCESS``."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

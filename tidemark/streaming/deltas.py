@@ -12,32 +12,29 @@ however long the stream runs. Nothing is deleted.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.storage import is_complete, path_exists
+from tidemark.sources.storage import is_complete, is_folder, path_exists
 from tidemark.sources.tables import SCHEMAS, table_path
 
 Reducer = Callable[[DataFrame], DataFrame]
 
 
-def stream_path(source_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Path a file stream can watch: the table folder, or a glob naming its single file."""
     path = table_path(source_dir, name)
-    if os.path.isdir(path) or "://" in path:
-        return path
-    return path[:-1] + f"[{path[-1]}]"
+    return path if is_folder(spark, path) else path[:-1] + f"[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(source_dir, name))
+    return reader.parquet(stream_path(spark, source_dir, name))
 
 
 def run_to_deltas(
@@ -45,6 +42,7 @@ def run_to_deltas(
     table_dir: str,
     checkpoint_dir: str,
     to_delta: Callable[[DataFrame], DataFrame],
+    output_mode: str = "append",
 ) -> None:
     """Process everything available now, one delta folder per micro-batch."""
 
@@ -53,6 +51,7 @@ def run_to_deltas(
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.calendar import MICROS_PER_DAY
@@ -14,14 +14,18 @@ MAX_LATENESS_DAYS = 60
 
 
 # -- usage ------------------------------------------------------------------
-USAGE_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["usage_daily"].fields)
+USAGE_SUMS = ("active_users", "sessions", "api_calls", "error_events")
+USAGE_DAYS = (
+    "account_id string, usage_date date, active_users bigint, sessions bigint, api_calls bigint, "
+    "features_used int, error_events bigint, workspaces int, rows int"
+)
 
 
 def usage_rows(stream: DataFrame, accounts: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
     """Usable usage rows of a stream: on time, non-negative, known account.
 
     Lateness is a property of each row (load time against usage day), so
-    rows are judged as they arrive, in any order, without streaming state.
+    rows are judged as they arrive, in any order.
     """
     late = F.unix_micros("loaded_at") - F.unix_date("usage_date").cast("long") * MICROS_PER_DAY > F.lit(
         max_lateness_days * MICROS_PER_DAY
@@ -32,37 +36,46 @@ def usage_rows(stream: DataFrame, accounts: DataFrame, max_lateness_days: int =
     return stream.where(~late & ~negative).join(accounts.select("account_id"), "account_id", "left_semi")
 
 
-def usage_delta(batch: DataFrame) -> DataFrame:
-    """Accepted rows of one micro-batch as they arrived (copies are removed when folding)."""
-    return batch
-
+def usage_days(rows: DataFrame) -> DataFrame:
+    """Totals of every account-day, from the distinct rows that Spark keeps as its state.
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Compaction of usage deltas: one copy of each accepted row."""
-    return rows.dropDuplicates()
+    ``rows`` counts them. It only grows, so of two versions of an account-day
+    the one with more rows is the newer one.
+    """
+    row = F.struct("workspace_id", "loaded_at", "features_used", *USAGE_SUMS)
+    kept = rows.groupBy("account_id", "usage_date").agg(F.collect_set(row).alias("kept"))
 
+    def total(name: str) -> Column:
+        return F.aggregate("kept", F.lit(0).cast("bigint"), lambda sum_, r: sum_ + F.coalesce(r[name], F.lit(0))).alias(name)
 
-def usage_table(deltas: DataFrame) -> DataFrame:
-    """Account-day totals over all accepted rows; re-sent copies count once
-    whichever batches they arrived in."""
-    return deltas.dropDuplicates().groupBy("account_id", "usage_date").agg(
-        F.sum("active_users").cast("bigint").alias("active_users"),
-        F.sum("sessions").cast("bigint").alias("sessions"),
-        F.sum(F.coalesce(F.col("api_calls"), F.lit(0))).cast("bigint").alias("api_calls"),
-        F.max(F.coalesce(F.col("features_used"), F.lit(0))).cast("int").alias("features_used"),
-        F.sum("error_events").cast("bigint").alias("error_events"),
-        F.count_distinct("workspace_id").cast("int").alias("workspaces"),
+    features = F.coalesce(F.array_max(F.col("kept.features_used")), F.lit(0)).cast("int").alias("features_used")
+    return kept.select(
+        "account_id", "usage_date", *[total(c) for c in USAGE_SUMS[:3]], features, total("error_events"),
+        F.size(F.array_distinct("kept.workspace_id")).alias("workspaces"), F.size("kept").alias("rows"),
     )
 
 
+def newest_days(days: DataFrame) -> DataFrame:
+    """The newest version of every account-day."""
+    values = [c for c in days.columns if c not in ("account_id", "usage_date")]
+    newest = days.groupBy("account_id", "usage_date").agg(F.max_by(F.struct(*values), F.col("rows")).alias("d"))
+    return newest.select("account_id", "usage_date", "d.*")
+
+
 def usage_stream_rollup(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, compact_after: int = 20
 ) -> DataFrame:
+    """Account-day totals kept up to date by a stream of workspace rows.
+
+    A batch writes new totals only for the account-days it has rows for. Spark
+    keeps the rows of each account-day in its state store, so copies count once
+    whenever they arrive, and a restart goes on from the last finished batch.
+    """
     accounts = read_table(spark, source_dir, "accounts")
     stream = usage_rows(read_stream(spark, source_dir, "usage_daily"), accounts)
-    run_to_deltas(stream, table_dir, checkpoint_dir, usage_delta)
-    compact(spark, table_dir, USAGE_ROWS, distinct_rows, compact_after)
-    return usage_table(read_deltas(spark, table_dir, USAGE_ROWS))
+    run_to_deltas(usage_days(stream), table_dir, checkpoint_dir, lambda batch: batch, output_mode="update")
+    compact(spark, table_dir, USAGE_DAYS, newest_days, compact_after)
+    return newest_days(read_deltas(spark, table_dir, USAGE_DAYS)).drop("rows")
 
 
 # -- tickets ----------------------------------------------------------------
