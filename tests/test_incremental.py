@@ -14,6 +14,7 @@ from tests.conftest import data_dir
 from tidemark.jobs import registry, store
 from tidemark.plans import features as feat
 from tidemark.plans import store_ops
+from tidemark.plans.usage_steps import usage_account_day
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import loads
 
@@ -53,7 +54,7 @@ def test_stream_rollup_equals_batch_rollup_without_late_rows(spark):
     streamed = streams.usage_stream_rollup(spark, source)
     usage = Workspace.of(spark, source).clean("usage_daily")
     late = F.unix_micros("loaded_at") - F.unix_date("usage_date").cast("long") * 86_400_000_000 > 60 * 86_400_000_000
-    batch = feat.usage_account_day(usage.where(~late))
+    batch = usage_account_day(usage.where(~late))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 

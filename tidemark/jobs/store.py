@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import features as feat
-from tidemark.plans import restatement, store_ops
+from tidemark.plans import restatement, store_ops, usage_steps
 from tidemark.sources import quality
 from tidemark.sources.storage import read_parquet, write_parquet
 from tidemark.sources.tables import RAW_TABLES
@@ -71,14 +71,14 @@ def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_account_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Workspace usage rolled up to one row per account and day."""
-    return feat.usage_account_day(_ws(spark, source_dir).clean("usage_daily"))
+    return usage_steps.usage_account_day(_ws(spark, source_dir).clean("usage_daily"))
 
 
 def usage_window_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """28- and 90-day usage features per eligible account and reference date."""
     ws = _ws(spark, source_dir)
     cal = ws.calendar()
-    agg = feat.usage_window_aggregates(feat.usage_account_day(ws.clean("usage_daily")), cal)
+    agg = usage_steps.usage_window_aggregates(usage_steps.usage_steps(ws.clean("usage_daily"), cal), cal)
     return _spine(ws).join(agg, KEY, "left").select(
         "reference_date", "account_id", *feat.usage_feature_columns()
     )
@@ -89,9 +89,7 @@ def last_use_days(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     cal = ws.calendar()
     spine = _spine(ws)
-    asof = feat.asof_aggregates(
-        spine.select(*KEY), cal, usage_day=feat.usage_account_day(ws.clean("usage_daily"))
-    )
+    asof = feat.asof_aggregates(spine.select(*KEY), cal, usage=usage_steps.usage_steps(ws.clean("usage_daily"), cal))
     return spine.join(asof, KEY, "left").select(
         "reference_date", "account_id", *feat.last_use_columns()
     )
@@ -187,12 +185,14 @@ def append_new_reference_dates(
 ) -> DataFrame:
     """Append store rows for keys not yet stored; returns the appended keys.
 
+    Usage sums are kept beside the store, so the next run reads new usage only.
     Without ``store_path`` the run starts from a new empty store.
     """
     ws = _ws(spark, source_dir)
     run = ws.run_folder("append")
+    store_path = (store_path or f"{run}/store").rstrip("/")
     return store_ops.append_new_reference_dates(
-        spark, ws.clean_tables(), ws.calendar(), store_path or f"{run}/store", f"{run}/staging"
+        spark, ws.clean_tables(), ws.calendar(), store_path, f"{run}/staging", f"{store_path}-usage"
     )
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tidemark import contract as C
 from tidemark.functions.columns import as_decimal, rounded_ratio, whole_months_between
 from tidemark.operators.calendar import MICROS_PER_DAY, Calendar, make_calendar
+from tidemark.plans.usage_steps import usage_steps, usage_window_aggregates
+from tidemark.session import cut_lineage
 
 KEY = ["account_id", "k"]
 
@@ -117,48 +119,6 @@ def profile_columns() -> list[Column]:
 # ---------------------------------------------------------------------------
 # Usage
 # ---------------------------------------------------------------------------
-def usage_account_day(clean_usage: DataFrame) -> DataFrame:
-    """Workspace rows rolled up to one row per account and day."""
-    return clean_usage.groupBy("account_id", "usage_date").agg(
-        F.sum("active_users").cast("bigint").alias("active_users"),
-        F.sum("sessions").cast("bigint").alias("sessions"),
-        F.sum(F.coalesce(F.col("api_calls"), F.lit(0))).cast("bigint").alias("api_calls"),
-        F.max(F.coalesce(F.col("features_used"), F.lit(0))).cast("int").alias("features_used"),
-        F.sum("error_events").cast("bigint").alias("error_events"),
-        F.count_distinct("workspace_id").cast("int").alias("workspaces"),
-    )
-
-
-def usage_window_aggregates(usage_day: DataFrame, cal: Calendar) -> DataFrame:
-    """Per (account, k): sums and counts over the 28- and 90-day windows."""
-    fanned = usage_day.select(
-        "*", F.explode(cal.day_windows(F.col("usage_date"), C.USAGE_LONG_DAYS)).alias("k")
-    )
-    return fanned.groupBy(*KEY).agg(*usage_sums(cal))
-
-
-def usage_sums(cal: Calendar, seen: Column | None = None, prefix: str = "u_") -> list[Column]:
-    """Window sums and counts of fanned account-days; only of those ``seen``, if given."""
-    seen = F.lit(True) if seen is None else seen
-    short = seen & (F.col("usage_date") >= F.date_sub(cal.reference_date(F.col("k")), C.USAGE_SHORT_DAYS))
-
-    def short_sum(c: str) -> Column:
-        return F.sum(F.when(short, F.col(c)))
-
-    sums = {
-        "n28": F.count_if(short),
-        "users28": short_sum("active_users"),
-        "sessions28": short_sum("sessions"),
-        "api28": short_sum("api_calls"),
-        "features28": short_sum("features_used"),
-        "errors28": short_sum("error_events"),
-        "zero28": F.count_if(short & (F.col("active_users") == 0)),
-        "n90": F.count_if(seen),
-        "users90": F.sum(F.when(seen, F.col("active_users"))),
-    }
-    return [column.alias(prefix + name) for name, column in sums.items()]
-
-
 def usage_feature_columns(prefix: str = "u_") -> list[Column]:
     """Finalise usage aggregates (joined onto spine rows carrying ``seats``)."""
 
@@ -333,12 +293,15 @@ def open_ticket_deltas(tickets: DataFrame, cal: Calendar) -> DataFrame:
 def asof_aggregates(
     spine_keys: DataFrame,
     cal: Calendar,
-    usage_day: DataFrame | None = None,
+    usage: DataFrame | None = None,
     nps: DataFrame | None = None,
     tickets: DataFrame | None = None,
 ) -> DataFrame:
     """Per spine (account, k): last active day, latest survey and open tickets.
 
+    ``usage`` holds step sums: what happened in a step is seen from the next
+    reference date on.
+
     Spine rows sort after same-day deltas (a ticket opened before midnight is
     open at midnight) and before same-day facts (activity or a survey on
     ``r`` itself is not seen at ``r``).
@@ -349,11 +312,11 @@ def asof_aggregates(
             F.lit(_PHASE_SPINE).alias("phase"),
         )
     ]
-    if usage_day is not None:
+    if usage is not None:
         parts.append(
-            usage_day.where(F.col("active_users") > 0).select(
-                "account_id", F.col("usage_date").alias("day"), F.lit(_PHASE_FACT).alias("phase"),
-                F.col("usage_date").alias("active_day"),
+            usage.where(F.col("last_active").isNotNull()).select(
+                "account_id", cal.reference_date(F.col("step")).alias("day"), F.lit(_PHASE_FACT).alias("phase"),
+                F.col("last_active").alias("active_day"),
             )
         )
     if nps is not None:
@@ -381,7 +344,7 @@ def asof_aggregates(
         Window.unboundedPreceding, Window.currentRow
     )
     out = [F.col("account_id"), F.col("k")]
-    if usage_day is not None:
+    if usage is not None:
         out.append(F.max("active_day").over(upto).alias("a_last_active"))
     if nps is not None:
         out.append(F.max("survey").over(upto).alias("a_survey"))
@@ -415,23 +378,26 @@ def build_store(
     cal: Calendar,
     computed_at: Column | None = None,
     spine: DataFrame | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """The full point-in-time feature store, one row per eligible (date, account).
 
     ``clean`` holds the six clean tables; ``spine`` optionally restricts the
-    keys built (its rows must come from :func:`eligible_spine`).
+    keys built (its rows must come from :func:`eligible_spine`), and ``usage``
+    gives step sums that exist already.
     """
     spine = spine if spine is not None else eligible_spine(clean["accounts"], cal)
-    usage_day = usage_account_day(clean["usage_daily"])
+    if usage is None:
+        usage = cut_lineage(usage_steps(clean["usage_daily"], cal))
     tickets = clean["support_tickets"]
     joined = (
-        spine.join(usage_window_aggregates(usage_day, cal), KEY, "left")
+        spine.join(usage_window_aggregates(usage, cal), KEY, "left")
         .join(ticket_window_aggregates(tickets, cal), KEY, "left")
         .join(billing_window_aggregates(clean["invoices"], cal), KEY, "left")
         .join(event_window_aggregates(clean["account_events"], cal), KEY, "left")
         .join(
             asof_aggregates(
-                spine.select(*KEY), cal, usage_day=usage_day, nps=clean["nps_responses"],
+                spine.select(*KEY), cal, usage=usage, nps=clean["nps_responses"],
                 tickets=tickets,
             ),
             KEY,

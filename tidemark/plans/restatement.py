@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.operators.calendar import Calendar
-from tidemark.plans.features import KEY, usage_feature_columns, usage_sums
+from tidemark.plans.features import KEY, usage_feature_columns
 
 USAGE_FEATURES = (
     "active_users_28d_avg", "seat_utilisation_28d", "sessions_28d", "api_calls_28d", "features_used_28d",
@@ -41,6 +41,27 @@ def account_day_versions(clean_usage: DataFrame) -> DataFrame:
     )
 
 
+def usage_sums(cal: Calendar, seen: Column, prefix: str) -> list[Column]:
+    """Window sums and counts of the fanned account-days that were ``seen``."""
+    short = seen & (F.col("usage_date") >= F.date_sub(cal.reference_date(F.col("k")), C.USAGE_SHORT_DAYS))
+
+    def short_sum(c: str) -> Column:
+        return F.sum(F.when(short, F.col(c)))
+
+    sums = {
+        "n28": F.count_if(short),
+        "users28": short_sum("active_users"),
+        "sessions28": short_sum("sessions"),
+        "api28": short_sum("api_calls"),
+        "features28": short_sum("features_used"),
+        "errors28": short_sum("error_events"),
+        "zero28": F.count_if(short & (F.col("active_users") == 0)),
+        "n90": F.count_if(seen),
+        "users90": F.sum(F.when(seen, F.col("active_users"))),
+    }
+    return [column.alias(prefix + name) for name, column in sums.items()]
+
+
 def usage_known_and_final(versions: DataFrame, cal: Calendar) -> DataFrame:
     """Per (account, k): usage sums of the versions known at the date (``known_``) and of today's (``final_``)."""
     r = cal.reference_date(F.col("k"))
