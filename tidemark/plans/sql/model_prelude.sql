@@ -212,7 +212,7 @@ ps AS (
 ),
 psi_num AS (
 SELECT feature, CASE WHEN len(edges) < 3 THEN 0.0 ELSE psi END AS psi, bn AS baseline_n, cn AS current_n,
-       CASE WHEN len(edges) < 3 THEN 'constant' ELSE CAST(len(edges) - 1 AS VARCHAR) END AS detail
+       CASE WHEN len(edges) < 3 THEN 'constant in the baseline' ELSE (len(edges) - 1) || ' bins' END AS detail
 FROM pe JOIN pcn USING (feature) LEFT JOIN ps USING (feature)
 WHERE bn >= 50 AND cn >= 50
 ),
