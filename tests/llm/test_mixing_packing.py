@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -97,3 +98,13 @@ def test_added_tokens_inside_words():
         # Made-up texts around the token.
         for text in [token, f"hi end{token}", f"hi end{token}more text", f"one {token} two", f"a (b){token}\nc", f"hi {token[:-1]} {token[1:]}"]:
             assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_runs_of_mixed_white_space_get_the_librarys_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, words = Tokenizer.from_file(path), WordTokenizer(path)
+    pick = random.Random(7)
+    parts = ["a", "word", "\u00a0", " ", " ", "\n", "\t", "\u2003", "3", "é", ".", "\x1c", "\u0085"]
+    texts = ["a \u00a0 \u00a0 b", "x\n \ny"] + ["".join(pick.choice(parts) for _ in range(pick.randrange(30))) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

@@ -29,6 +29,14 @@ def test_statistics(spark):
         assert (rows[i].base_failed, rows[i].kept) == (failed, not failed)
 
 
+def test_a_very_long_text_of_different_words_repeats_nothing(spark):
+    words = 3_000_000
+    text = " ".join(map(str, range(words)))
+    table = spark.createDataFrame([(1, text), (2, text + " 5 6 7")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality.judged(table, []).collect()}
+    assert found == {1: (words, 0), 2: (words + 3, 6)}
+
+
 def test_rules_reject_what_labels_call_bad(spark):
     def text(i: int) -> str:
         words = [f"w{i * 31 + k * k}" for k in range(80)]

@@ -53,20 +53,25 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE_CHARS}]")),
     })
     # A window's hash and place in one number; the place takes only the bits that the text's length needs.
+    # The hash loses these bits, so the few windows that seem to repeat are compared again by whole hashes.
     df = df.withColumn("_hash_bits", F.expr("coalesce(-shiftleft(1L, length(bin(size(_words)))), 0L)"))
-    window = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(F.col("_hash_bits")).bitwiseOR(i)
+    hashed = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
+    window = lambda i: hashed(i).bitwiseAND(F.col("_hash_bits")).bitwiseOR(i)
     starts = F.slice(F.sequence(F.lit(0), F.size("_words")), 1, F.greatest(F.size("_words") - 2, F.lit(0)))
     df = df.withColumn("_windows", F.sort_array(F.transform(starts, window)))
     differs = lambda w, j: F.coalesce(w.bitwiseXOR(F.get("_windows", j)).bitwiseAND(F.col("_hash_bits")) != 0, F.lit(True))
     df = df.withColumn("_repeats", F.filter("_windows", lambda w, j: ~(differs(w, j + 1) & differs(w, j - 1))))
-    df = df.withColumn("_repeats", F.sort_array(F.transform("_repeats", lambda w: w.bitwiseAND(F.bitwise_not(F.col("_hash_bits"))))))
-    covered = F.transform("_repeats", lambda at, k: F.least(F.lit(3).cast("long"), F.get("_repeats", k + 1) - at))
+    place = lambda w: w.bitwiseAND(F.bitwise_not(F.col("_hash_bits"))).cast("int")
+    df = df.withColumn("_repeats", F.sort_array(F.transform("_repeats", lambda w: F.struct(hashed(place(w)).alias("hash"), place(w).alias("at")))))
+    same = lambda w, j: F.coalesce(w.hash == F.get("_repeats", j).hash, F.lit(False))
+    df = df.withColumn("_repeats", F.sort_array(F.filter("_repeats", lambda w, j: same(w, j + 1) | same(w, j - 1)).getField("at")))
+    covered = F.transform("_repeats", lambda at, k: F.least(F.lit(3), F.get("_repeats", k + 1) - at))
     statistics = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": without(r"[#*$%&|<>]+").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b).cast("long"),
+        "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b),
         "n_lines": F.size("_lines").cast("long"),
         "n_capitals": without("[A-Z]+").cast("long"),
     }

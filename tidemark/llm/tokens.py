@@ -19,8 +19,8 @@ class WordTokenizer:
 
     A byte-level BPE vocabulary joins a single space to the word after it and
     never merges across words, so the ids of words can be remembered. Texts
-    with runs of spaces or one of the vocabulary's added tokens, which may begin
-    or end inside a word, and other kinds of vocabulary, are encoded whole.
+    with other runs of white space or one of the vocabulary's added tokens, which
+    may begin or end inside a word, and other kinds of vocabulary, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -71,5 +71,8 @@ class WordTokenizer:
         try:
             rest = b"".join([known[word] for word in words])
         except KeyError:
+            # Such words are never remembered, so a text that has one always comes here.
+            if any(word[:1].isspace() for word in words):
+                return self.whole(text)
             rest = b"".join([self._word(word) for word in words])
         return (self.whole(first) if first else b"") + rest
