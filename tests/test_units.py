@@ -81,7 +81,7 @@ def test_fingerprint_depends_on_content_not_order(spark):
 def test_archived_version_keeps_its_promotion_time(spark):
     at = lambda day: dt.datetime(2024, 5, day)
     versions = spark.createDataFrame([("m", 1, "candidate", None, None, "first")], "model_name string, version int, stage string, promoted_at timestamp, archived_at timestamp, notes string")
-    events = spark.createDataFrame([("m", 1, "production", at(2), None), ("m", 1, "archived", at(9), None)], "model_name string, version int, stage string, changed_at timestamp, notes string")
+    events = spark.createDataFrame([(1, "m", 1, "production", at(2), None), (2, "m", 1, "archived", at(9), None)], "change_id bigint, model_name string, version int, stage string, changed_at timestamp, notes string")
     row = registry.apply_stage_events(versions, events).first()
     assert (row["stage"], row["promoted_at"], row["archived_at"], row["notes"]) == ("archived", at(2), at(9), "first")
 

@@ -6,13 +6,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.jobs.common import workspace
+from tidemark.jobs.registered import Registry
 from tidemark.plans import history
 from tidemark.sources.tables import table_path
 
 
-def stage_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage changes with each version's promotion and archiving times after them."""
-    return history.stage_history(spark.read.parquet(table_path(source_dir, "stage_changes")))
+def stage_history(spark: SparkSession, source_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Stage changes with each version's promotion and archiving times after them.
+
+    With ``registry_dir`` the changes appended there count too.
+    """
+    changes = spark.read.parquet(table_path(source_dir, "stage_changes"))
+    if registry_dir:
+        changes = changes.unionByName(Registry(workspace(spark, source_dir), registry_dir).stage_changes())
+    return history.stage_history(changes)
 
 
 def drift_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.jobs.common import workspace
-from tidemark.jobs.registered import STAGE_EVENTS, Registry
+from tidemark.jobs.registered import STAGE_CHANGES, Registry
 from tidemark.plans import registry
 
 CHALLENGER_VERSION = 4
@@ -86,16 +89,38 @@ def promote(
         raise ValueError(f"no version {version} of {model}")
     failed = [r["check"] for r in checks if not r["skipped"] and not r["passed"]]
     allowed = not failed
-    new_events = spark.createDataFrame([], STAGE_EVENTS)
+    new_events = spark.createDataFrame([], STAGE_CHANGES)
     if allowed or force:
         notes = f"FORCED: {', '.join(failed)} failed" if failed else None
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        new_events = registry.stage_events_for_promotion(state, model, version, at, notes)
-        reg.append("stage_events", new_events)
+        new_events = reg.log_stage_changes(registry.stage_events_for_promotion(state, model, version, at, notes))
     stages = reg.versions().where(F.col("model_name") == model).select("model_name", "version", "stage")
     return registry.PromotionOutcome(allowed, force and not allowed, failed, stages, new_events)
 
 
+def parallel_registration(spark: SparkSession, source_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Register a new version for every successful run, all at the same time.
+
+    Each run registers by itself, as runs on different machines do that end
+    together. Returns the version each run got.
+    """
+    ws = workspace(spark, source_dir)
+    reg = Registry(ws, registry_dir or ws.run_folder("registry"))
+    records = reg.table("training_runs")
+    features = records.groupBy("run_id").agg(F.max_by("feature_version", "recorded_at").alias("feature_version"))
+    runs = registry.training_run_latest(records).where("status = 'SUCCESS'").join(features, "run_id").collect()
+
+    def register(run: Row) -> tuple[str, str, int]:
+        threshold = json.loads(run["metrics"] or "{}").get("threshold")
+        values = {"run_id": run["run_id"], "feature_version": run["feature_version"], "metrics": run["metrics"]}
+        values["decision_threshold"] = None if threshold is None else Decimal(f"{threshold:.5f}")
+        return run["run_id"], run["model_name"], reg.register(run["model_name"], values)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        rows = list(pool.map(register, runs))
+    return spark.createDataFrame(rows, "run_id string, model_name string, version int")
+
+
 def promote_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the gate to the default challenger (not forced): resulting stages of its model."""
     return promote(spark, source_dir).stages

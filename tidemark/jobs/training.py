@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark import contract as C
 from tidemark.jobs.common import assigned, part, workspace
 from tidemark.jobs.registered import Registry
-from tidemark.plans import economics, evaluation, leakage, model, registry, split
+from tidemark.plans import economics, evaluation, leakage, model, split
 from tidemark.sources.storage import write_parquet
 from tidemark.sources.workspace import Workspace
 
@@ -201,23 +201,16 @@ def _fit_and_register(reg: Registry, algorithm: str, model_name: str, run_id: st
     metrics["threshold"] = threshold
     metrics["validation_expected_value_per_1000"] = choice["per_1000"]
 
-    versions = reg.table("model_versions")
-    known = registry.next_version(versions).where(F.col("model_name") == model_name).first()
-    version = known["next_version"] if known else 1
-    reg.save_model(model_name, version, fitted, preprocessing(ws))
-    now = _now()
-    row = (
-        model_name, version, run_id, "candidate", reg.model_folder(model_name, version), Decimal(f"{threshold:.5f}"),
-        C.FEATURE_VERSION, json.dumps(finite_metrics(metrics)), now, None, None, None,
-    )
-    names = ["model_name", "version", "run_id", "stage", "artifact_path", "decision_threshold", "feature_version", "metrics",
-             "created_at", "promoted_at", "archived_at", "notes"]
-    reg.append("evaluations", ws.spark.createDataFrame(
-        [(model_name, version, r["split"], r["segment"], r["metric"], float(r["value"]), int(r["n_rows"]),
-          int(r["n_positives"]), now) for r in evals],
-        ws.raw("evaluations").schema,
-    ))
-    # The version is appended last: once it shows, its model and evaluations are there.
-    values = dict(zip(names, row, strict=True))
-    reg.append("model_versions", ws.spark.createDataFrame([tuple(values[c] for c in versions.columns)], versions.schema))
+    def save(version: int) -> None:
+        reg.save_model(model_name, version, fitted, preprocessing(ws))
+        rows = [
+            (model_name, version, r["split"], r["segment"], r["metric"], float(r["value"]), int(r["n_rows"]), int(r["n_positives"]), _now())
+            for r in evals
+        ]
+        reg.append("evaluations", ws.spark.createDataFrame(rows, ws.raw("evaluations").schema))
+
+    version = reg.register(model_name, {
+        "run_id": run_id, "decision_threshold": Decimal(f"{threshold:.5f}"), "feature_version": C.FEATURE_VERSION,
+        "metrics": json.dumps(finite_metrics(metrics)),
+    }, save)
     return version, threshold, metrics

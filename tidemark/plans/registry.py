@@ -245,7 +245,7 @@ def apply_stage_events(versions: DataFrame, events: DataFrame) -> DataFrame:
     """
     at = lambda stage: F.max(F.when(F.col("stage") == stage, F.col("changed_at")))
     latest = events.groupBy("model_name", "version").agg(
-        F.max_by(F.struct("stage", "notes"), F.col("changed_at")).alias("e"),
+        F.max_by(F.struct("stage", "notes"), F.struct("changed_at", "change_id")).alias("e"),
         at("production").alias("last_promoted"), at("archived").alias("last_archived"),
     )
     joined = versions.join(latest, ["model_name", "version"], "left")

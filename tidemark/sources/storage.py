@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it knows it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -20,12 +20,12 @@ def _located(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
-    fs, hadoop_path = _located(spark, path)
+    fs, hadoop_path = located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _located(spark, path)
+    fs, hadoop_path = located(spark, path)
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 

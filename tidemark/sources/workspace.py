@@ -81,6 +81,12 @@ class Workspace:
             return empty_table(self.spark, name)
         return read_table(self.spark, self.source_dir, name)
 
+    def given_stage_changes(self) -> DataFrame:
+        """The registry's log of stage changes; empty if the source has none."""
+        if not table_exists(self.source_dir, "stage_changes"):
+            return self.spark.createDataFrame([], "change_id bigint")
+        return self.spark.read.parquet(table_path(self.source_dir, "stage_changes"))
+
     # -- clean ----------------------------------------------------------
     def tagged(self, name: str) -> DataFrame:
         """Distinct rows of a source table with ``copies`` and their ``rule``."""
