@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.jobs import history, registry
+from tidemark.jobs import drift, history, registry
 from tidemark.jobs.common import workspace
 from tidemark.jobs.registered import Registry
 from tidemark.sources.commits import claim
@@ -50,3 +50,23 @@ def test_promotion_continues_the_log_of_stage_changes(spark, source, tmp_path):
     assert log.count() == given.count() + outcome.events.count() == log.select("change_id").distinct().count()
     newest = log.where(F.col("model_name") == "churn-risk-60d").orderBy(F.desc("change_id")).limit(2).collect()
     assert all(r.latest and r.changed_at for r in newest)
+
+
+def test_drift_checks_continue_the_given_log(spark, source, tmp_path):
+    report = drift.drift_report(spark, source, str(tmp_path)).collect()
+    drift.drift_report(spark, source, str(tmp_path))
+    given, log = (history.drift_history(spark, source, path) for path in (None, str(tmp_path)))
+    assert log.count() == given.count() + 2 * len(report)
+    new = log.orderBy(F.desc("checked_at")).limit(len(report)).collect()
+    assert {r.feature: r.psi for r in new} == {r.feature: r.psi for r in report} == {r.feature: r.previous_psi for r in new}
+
+
+def test_frozen_bins_stay_when_data_comes(spark, source, tmp_path):
+    """A second source with other usage is measured against the bins of the first."""
+    bins = drift.frozen_drift_bins(spark, source, str(tmp_path)).collect()
+    other = data_dir("odd")
+    assert sorted(drift.frozen_drift_bins(spark, other, str(tmp_path)).collect()) == sorted(bins)
+    assert sorted(drift.frozen_drift_bins(spark, other).collect()) != sorted(bins)
+    latest = drift.drift_latest_batch(spark, source, str(tmp_path)).collect()
+    assert {r.feature for r in latest} <= {b.feature for b in bins} and latest
+    assert all(r.status == ("ALERT" if r.psi >= 0.25 else "WARN" if r.psi >= 0.1 else "OK") for r in latest)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.plans import outcomes, split
+from tidemark.sources.commits import read_entries
 from tidemark.sources.workspace import Workspace
 
 
@@ -40,6 +41,12 @@ def scored_outcomes(ws: Workspace) -> DataFrame:
     )
 
 
-def outcome_rows(ws: Workspace) -> DataFrame:
+def predictions(ws: Workspace, log_path: str | None = None) -> DataFrame:
+    """The given prediction log, and what scoring jobs appended at ``log_path``."""
+    given = ws.raw("prediction_log")
+    return given.unionByName(read_entries(ws.spark, log_path, given)) if log_path else given
+
+
+def outcome_rows(ws: Workspace, log_path: str | None = None) -> DataFrame:
     """Matured outcomes of every scored (account, date)."""
-    return outcomes.outcomes(ws.raw("prediction_log"), ws.clean("accounts"), last_usage(ws))
+    return outcomes.outcomes(predictions(ws, log_path), ws.clean("accounts"), last_usage(ws))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.common import workspace
+from tidemark.jobs.drift import drift_checks
 from tidemark.jobs.registered import Registry
 from tidemark.plans import history
 from tidemark.sources.tables import table_path
@@ -23,9 +24,12 @@ def stage_history(spark: SparkSession, source_dir: str, registry_dir: str | None
     return history.stage_history(changes)
 
 
-def drift_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drift checks over time, each next to the feature's previous value."""
-    return history.drift_history(spark.read.parquet(table_path(source_dir, "drift_checks")))
+def drift_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+    """Drift checks over time, each next to the feature's previous value.
+
+    With ``history_path`` the checks that drift reports appended there count too.
+    """
+    return history.drift_history(drift_checks(workspace(spark, source_dir), history_path))
 
 
 def constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:

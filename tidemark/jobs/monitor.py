@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs import drift, scores
-from tidemark.jobs.common import outcome_rows, workspace
+from tidemark.jobs.common import outcome_rows, predictions, workspace
 from tidemark.plans import outcomes
 
 
-def monitor_run(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+def monitor_run(spark: SparkSession, source_dir: str, state_dir: str | None = None, log_path: str | None = None) -> DataFrame:
     """Run every monitoring step; one summary row per step and finding.
 
     Columns: step, subject, status, value. Drift rows carry the PSI, live
     rows the PR-AUC of each deployed version, prediction drift the ratio of
-    batch means; maturation reports the outcomes inserted.
+    batch means; maturation reports the outcomes inserted. Scores that were
+    appended at ``log_path`` are monitored like those of the given log.
     """
     ws = workspace(spark, source_dir)
     base = state_dir or ws.run_folder("monitor")
     report = drift.drift_report(spark, source_dir, history_path=f"{base}/drift_history")
-    matured = scores.outcome_maturation(spark, source_dir, outcome_path=f"{base}/outcome")
-    log = ws.raw("prediction_log")
-    live = outcomes.live_performance(log, outcome_rows(ws))
+    log = predictions(ws, log_path)
+    matured = scores.outcome_maturation(spark, source_dir, outcome_path=f"{base}/outcome", log=log)
+    live = outcomes.live_performance(log, outcome_rows(ws, log_path))
     pdrift = outcomes.prediction_drift(log)
     version = F.concat_ws(" v", "model_name", F.col("version").cast("string"))
     parts = [

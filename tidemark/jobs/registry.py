@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
-from tidemark.jobs.common import workspace
+from tidemark.jobs.common import predictions, workspace
 from tidemark.jobs.registered import STAGE_CHANGES, Registry
 from tidemark.plans import registry
 
@@ -66,6 +66,22 @@ def promotion_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return registry.promotion_gate(ws.raw("model_versions"), ws.raw("evaluations"), ws.raw("prediction_log"))
 
 
+def gate(
+    spark: SparkSession,
+    source_dir: str,
+    model: str = C.MODEL_NAME,
+    version: int = CHALLENGER_VERSION,
+    registry_dir: str | None = None,
+    log_path: str | None = None,
+) -> DataFrame:
+    """The gate's checks of one version, whatever its stage."""
+    ws = workspace(spark, source_dir)
+    reg = Registry(ws, registry_dir or ws.run_folder("registry"))
+    state = reg.versions()
+    target = state.where((F.col("model_name") == model) & (F.col("version") == version))
+    return registry.promotion_gate(state, reg.table("evaluations"), predictions(ws, log_path), candidates=target)
+
+
 def promote(
     spark: SparkSession,
     source_dir: str,
@@ -73,18 +89,17 @@ def promote(
     version: int = CHALLENGER_VERSION,
     force: bool = False,
     registry_dir: str | None = None,
+    log_path: str | None = None,
 ) -> registry.PromotionOutcome:
     """Run the gate for one version and append the resulting stage changes.
 
-    ``registry_dir`` holds what earlier runs registered and changed.
+    ``registry_dir`` holds what earlier runs registered and changed, and
+    ``log_path`` the predictions they logged, with their scoring times.
     """
     ws = workspace(spark, source_dir)
     reg = Registry(ws, registry_dir or ws.run_folder("registry"))
     state = reg.versions()
-    target = state.where((F.col("model_name") == model) & (F.col("version") == version))
-    checks = registry.promotion_gate(
-        state, reg.table("evaluations"), ws.raw("prediction_log"), candidates=target
-    ).collect()
+    checks = gate(spark, source_dir, model, version, reg.folder, log_path).collect()
     if not checks:
         raise ValueError(f"no version {version} of {model}")
     failed = [r["check"] for r in checks if not r["skipped"] and not r["passed"]]

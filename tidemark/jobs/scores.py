@@ -1,4 +1,7 @@
-"""Jobs over logged scores and their matured outcomes."""
+"""Jobs over logged scores and their matured outcomes.
+
+Jobs with a ``log_path`` also read what scoring jobs appended there.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
-from tidemark.jobs.common import last_usage, outcome_rows, scored_outcomes as _scored, workspace
+from tidemark.jobs.common import last_usage, outcome_rows, predictions, scored_outcomes as _scored, workspace
 from tidemark.operators.ranking import exact_quantiles
 from tidemark.plans import economics, evaluation, outcomes, registry
 from tidemark.plans.outcomes import outcome_name
@@ -136,26 +139,26 @@ def outcome_maturation(
     return batch
 
 
-def live_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def live_performance(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """Quality of each deployed version on predictions with a known outcome."""
     ws = workspace(spark, source_dir)
-    return outcomes.live_performance(ws.raw("prediction_log"), outcome_rows(ws))
+    return outcomes.live_performance(predictions(ws, log_path), outcome_rows(ws, log_path))
 
 
-def pending_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def pending_labels(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """Predictions still waiting for their outcome per version and date."""
     ws = workspace(spark, source_dir)
-    return outcomes.pending_labels(ws.raw("prediction_log"), outcome_rows(ws))
+    return outcomes.pending_labels(predictions(ws, log_path), outcome_rows(ws, log_path))
 
 
-def prediction_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def prediction_drift(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """Mean probability of the two latest batches per version."""
-    return outcomes.prediction_drift(workspace(spark, source_dir).raw("prediction_log"))
+    return outcomes.prediction_drift(predictions(workspace(spark, source_dir), log_path))
 
 
-def score_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_summary(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """Scored, flagged and flagged value per scoring batch."""
-    return outcomes.score_summary(workspace(spark, source_dir).raw("prediction_log"))
+    return outcomes.score_summary(predictions(workspace(spark, source_dir), log_path))
 
 
 def top_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +167,7 @@ def top_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.top_risk_accounts(ws.raw("prediction_log"), ws.clean("accounts"))
 
 
-def latency_p95(spark: SparkSession, source_dir: str) -> DataFrame:
+def latency_p95(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """95th percentile of logged latency per model version."""
-    return registry.latency_p95(workspace(spark, source_dir).raw("prediction_log"))
+    return registry.latency_p95(predictions(workspace(spark, source_dir), log_path))
 
