@@ -100,33 +100,33 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _hashed(stretches: list[dict]) -> tuple[np.ndarray, ...]:
-    """Document, start and hash of every string of the stretches, and whether its stretch is the only one."""
+    """Document, start and hash of every string; whether its stretch is the only one and its group dealt to several tasks."""
     codes = BYTE_CODES[np.frombuffer(b"".join(s["bytes"] for s in stretches), np.uint8)]
     sizes = np.array([len(s["bytes"]) for s in stretches])
     strings = sizes - LENGTH + 1
     offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
     hashes = window_hashes(codes, LENGTH)[np.repeat(np.cumsum(sizes) - sizes, strings) + offset]
-    docs, start, single = (np.repeat([s[name] for s in stretches], strings) for name in ("doc_id", "start", "single"))
-    return docs, start + offset, hashes.view(np.int64), single
-
-
-def _string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            yield pd.DataFrame(dict(zip(["doc_id", "start", "string", "single"], _hashed(batch.to_dict("records")), strict=True)))
+    docs, start, single, dealt = (np.repeat([s[name] for s in stretches], strings) for name in ("doc_id", "start", "single", "dealt"))
+    return docs, start + offset, hashes.view(np.int64), single, dealt
 
 
 def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of repeated strings; equal strings have one seed, so each row holds all of them."""
+    """Runs of strings that repeat within the batch; of groups dealt to several tasks also each different string.
+
+    A string that may still repeat in another task comes with its place.
+    """
     for batch in batches:
         if not len(batch):
             continue
-        docs, start, hashes, single = _hashed([s for group in batch["stretches"] for s in group])
+        docs, start, hashes, single, dealt = _hashed([s for group in batch["stretches"] for s in group])
         _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        kept = (n[at] > 1) & single
-        docs, start = docs[kept], start[kept]
-        first = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1))
-        yield pd.DataFrame({"doc_id": docs[first], "start": start[first], "strings": np.diff(first, append=len(docs))})
+        kept = np.flatnonzero((n[at] > 1) & single)
+        first = np.flatnonzero((np.diff(docs[kept], prepend=-1) != 0) | (np.diff(start[kept], prepend=-9) != 1))
+        yield pd.DataFrame({"doc_id": docs[kept][first], "start": start[kept][first], "strings": np.diff(first, append=len(kept)), "string": None})
+        if dealt.any():
+            one = np.flatnonzero(dealt)[np.unique(hashes[dealt], return_index=True)[1]]
+            alone = (n[at[one]] == 1) & single[one]
+            yield pd.DataFrame({"doc_id": docs[one], "start": start[one], "strings": alone.astype(int), "string": hashes[one]})
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -142,15 +142,16 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     several = written(stretches.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
     shown = stretches.join(several, "seed", "left_semi").groupBy("one.doc_id").agg(F.collect_list(F.struct("seed", "one.start", "one.strings", (F.col("n") == 1).alias("single"))).alias("stretches"))
     shown = written(texts.join(shown, "doc_id").mapInPandas(_stretch_rows, "seed long, doc_id long, start long, single boolean, bytes binary"))
-    few = shown.join(several.where(F.col("kinds") <= GROUP_LIMIT), "seed", "left_semi")
-    groups = few.groupBy("seed").agg(F.collect_list(F.struct("doc_id", "start", "single", "bytes")).alias("stretches")).select("stretches")
-    parts = groups.mapInPandas(_repeats_in_groups, "doc_id long, start long, strings long")
-    # A seed with more stretches is not gathered in one task: its strings are counted one by one.
-    many = shown.join(several.where(F.col("kinds") > GROUP_LIMIT), "seed", "left_semi")
-    strings = written(many.select("doc_id", "start", "single", "bytes").mapInPandas(_string_rows, "doc_id long, start long, string long, single boolean"))
+    # The stretches around a frequent seed are dealt to several tasks. Most repeats show in each of
+    # them; strings that a task has once are then looked up among the different strings of the others.
+    tasks = several.select("seed", F.ceil(F.col("kinds") / GROUP_LIMIT).alias("tasks"))
+    stretch = F.struct("doc_id", "start", "single", "bytes", (F.col("tasks") > 1).alias("dealt"))
+    groups = shown.join(tasks, "seed").groupBy("seed", F.pmod(F.xxhash64("doc_id", "start"), "tasks")).agg(F.collect_list(stretch).alias("stretches"))
+    found = written(groups.select("stretches").mapInPandas(_repeats_in_groups, "doc_id long, start long, strings long, string long"))
+    strings = found.where("string is not null")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    parts = parts.unionByName(strings.where("single").join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("strings")))
-    return whole.unionByName(parts)
+    late = strings.where("strings = 1").join(twice, "string", "left_semi")
+    return whole.unionByName(found.where("string is null").drop("string")).unionByName(late.drop("string"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
