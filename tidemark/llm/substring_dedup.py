@@ -24,8 +24,8 @@ LENGTH = 200
 SEED = 64
 # Texts are hashed in blocks whose positions fit in so many bits.
 PLACE_BITS = 20
-# Up to so many different stretches around one seed are compared in one task.
-GROUP_LIMIT = 500
+# Up to so many different stretches, of at most 336 bytes, are compared at once.
+GROUP_LIMIT = 10_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**64 - 1, 256, np.uint64)
 
@@ -110,23 +110,33 @@ def _hashed(stretches: list[dict]) -> tuple[np.ndarray, ...]:
     return docs, start + offset, hashes.view(np.int64), single, dealt
 
 
-def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of strings that repeat within the batch; of groups dealt to several tasks also each different string.
+def _repeats(stretches: list[dict]) -> Iterator[pd.DataFrame]:
+    """Runs of strings that repeat within the stretches; of groups dealt to several tasks also each different string.
 
     A string that may still repeat in another task comes with its place.
     """
+    docs, start, hashes, single, dealt = _hashed(stretches)
+    _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    kept = np.flatnonzero((n[at] > 1) & single)
+    first = np.flatnonzero((np.diff(docs[kept], prepend=-1) != 0) | (np.diff(start[kept], prepend=-9) != 1))
+    yield pd.DataFrame({"doc_id": docs[kept][first], "start": start[kept][first], "strings": np.diff(first, append=len(kept)), "string": None})
+    if dealt.any():
+        one = np.flatnonzero(dealt)[np.unique(hashes[dealt], return_index=True)[1]]
+        alone = (n[at[one]] == 1) & single[one]
+        yield pd.DataFrame({"doc_id": docs[one], "start": start[one], "strings": alone.astype(int), "string": hashes[one]})
+
+
+def _repeats_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Equal strings lie in one group, so as many groups are compared together as the limit allows."""
+    held: list[dict] = []
     for batch in batches:
-        if not len(batch):
-            continue
-        docs, start, hashes, single, dealt = _hashed([s for group in batch["stretches"] for s in group])
-        _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        kept = np.flatnonzero((n[at] > 1) & single)
-        first = np.flatnonzero((np.diff(docs[kept], prepend=-1) != 0) | (np.diff(start[kept], prepend=-9) != 1))
-        yield pd.DataFrame({"doc_id": docs[kept][first], "start": start[kept][first], "strings": np.diff(first, append=len(kept)), "string": None})
-        if dealt.any():
-            one = np.flatnonzero(dealt)[np.unique(hashes[dealt], return_index=True)[1]]
-            alone = (n[at[one]] == 1) & single[one]
-            yield pd.DataFrame({"doc_id": docs[one], "start": start[one], "strings": alone.astype(int), "string": hashes[one]})
+        for group in batch["stretches"]:
+            if held and len(held) + len(group) > GROUP_LIMIT:
+                yield from _repeats(held)
+                held = []
+            held.extend(group)
+    if held:
+        yield from _repeats(held)
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
