@@ -1,4 +1,4 @@
-"""Column helpers: exact decimal ratios, calendar months, closeness, codes."""
+"""Column helpers: exact decimal ratios, calendar months, closeness."""
 
 from __future__ import annotations
 
@@ -34,10 +34,6 @@ def whole_months_between(later: Column, earlier: Column) -> Column:
     )
 
 
-def normalised_code(col: Column) -> Column:
-    return F.lower(F.trim(col))
-
-
 def differs(a: Column, b: Column, rtol: float = 1e-5, atol: float = 1e-8) -> Column:
     """True when two values differ: nulls equal nulls, numbers compared with tolerance."""
     a_d, b_d = a.cast("double"), b.cast("double")
@@ -48,11 +44,3 @@ def differs(a: Column, b: Column, rtol: float = 1e-5, atol: float = 1e-8) -> Col
         .when(one_null, F.lit(True))
         .otherwise(F.abs(a_d - b_d) > F.lit(atol) + F.lit(rtol) * F.abs(b_d))
     )
-
-
-def micros_between(later: Column, earlier: Column) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
-
-
-def half_even(col: Column, digits: int) -> Column:
-    return F.bround(col, digits)
