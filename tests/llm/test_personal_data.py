@@ -83,3 +83,21 @@ def test_long_document_does_not_fill_the_sample(spark):
 def test_nothing_to_learn_from(spark):
     model = pii.fit(docs(spark).where("false"))
     assert pii.find("4111 1111 1111 1111 or 12", model) == ([(2, 0, 19)], [(2, 0, 19)])
+
+
+def test_each_region_meets_the_spans_that_overlap_it(monkeypatch):
+    # A made-up log; the stand-in model adds every region that it is asked about.
+    text = "".join(f"{i} from 10.0.{i % 300}.7 call +49 30 {1000000 + i} or 030 {1000000 + i}\n" for i in range(400))
+    fixed, asked = pii.patterns(text), []
+    monkeypatch.setattr(pii.Lattice, "of", staticmethod(lambda text, start, end: (start, end)))
+
+    class Model:
+        def decode(self, region):
+            asked.append(region)
+            return [(0, *region)]
+
+    _, spans = pii.find(text, Model())
+    near = {r: [s for s in fixed if s[1] < r[1] and s[2] > r[0]] for r in pii.regions(text)}
+    expected = [r for r, found in near.items() if not found or sum(s[2] - s[1] for s in found) < r[1] - r[0] - 6]
+    assert asked == expected and asked
+    assert spans == sorted(fixed + [(0, *r) for r in asked if not near[r]])

@@ -287,9 +287,12 @@ def fit(docs: DataFrame, most: int = TRAINING_REGIONS) -> SegmentModel:
 def find(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those with the model's additions; both by kind and start."""
     fixed = patterns(text)
-    added = []
+    # Regions and spans are walked together, so long texts take time in proportion.
+    added, near, coming = [], [], sorted(fixed, key=lambda s: -s[1])
     for start, end in regions(text):
-        near = [s for s in fixed if s[1] < end and s[2] > start]
+        while coming and coming[-1][1] < end:
+            near.append(coming.pop())
+        near = [s for s in near if s[2] > start]
         if not near or sum(s[2] - s[1] for s in near) < end - start - 6:
             added += [s for s in model.decode(Lattice.of(text, start, end)) if all(s[2] <= f[1] or s[1] >= f[2] for f in near)]
     return fixed, sorted(fixed + added)
