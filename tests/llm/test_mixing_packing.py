@@ -49,6 +49,16 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(mix.collect()) == sorted(found)
 
 
+def test_long_documents_are_taken_more_often(spark):
+    # A third of source "b" is wanted, from as many short documents as long ones.
+    rows = [(i, "b", 400 if i % 2 else 25) for i in range(8000)] + [(8000 + i, "a", 850) for i in range(1000)]
+    rows = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for power, least, most in [(0.5, 2.0, 4.0), (0.0, 0.85, 1.15)]:
+        taken = {r["size"]: r.n for r in mixing.mix(rows, (2, 0.5), power=power).where("source = 'b' and copies > 0").groupBy("size").agg({"*": "count"}).toDF("size", "n").collect()}
+        odds = {size: n / (4000 - n) for size, n in taken.items()}
+        assert least <= odds[400] / odds[25] <= most * (1.25 if power else 1)
+
+
 def test_mixed_documents_repeat_rows(spark):
     frame = docs(spark, TEXTS * 6)
     copies = {r.doc_id: r.copies for r in mixing.mix(mixing.document_sizes(frame)).collect()}
@@ -59,6 +69,11 @@ def test_mixed_documents_repeat_rows(spark):
     assert mixing.mixed_documents(frame.where("false")).count() == 0
 
 
+def test_documents_without_ids_are_mixed_as_well(spark):
+    frame = spark.createDataFrame([(None if i % 2 else i, f"text {i} of one source", "a") for i in range(20)], "doc_id long, text string, source string")
+    assert sorted(mixing.mixed_documents(frame).collect(), key=str) == sorted(frame.collect(), key=str)
+
+
 def test_pack_balances_without_padding():
     lengths = [int(x) for x in np.random.default_rng(3).pareto(1.0, 900) * 200 + 1]
     pieces = packing.pack(lengths)

@@ -1,11 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-A source's target divided by its size says how often each of its documents is
-wanted: the whole part is taken as certain copies, the fraction is the
-probability of one more. Documents are ranked by the odds of a random number
-over the odds of that probability, and the first ones are taken until the
-source has its words. One further document, the one that fits best, fills
-the gap that the last whole document leaves.
+A source's target divided by its size says how often its documents are wanted:
+the whole part is taken as certain copies of each, and a sample gets one more.
+Long documents are likelier to be in it than short ones. Documents are ranked by
+the odds of a random number over the odds of their own inclusion, and the first
+ones are taken until the source has its words. One further document, the one
+that fits best, fills the gap that the last whole document leaves.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import documents, word_count, written
+from tidemark.llm.text import documents, id_or_text_hash, word_count, written
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3.0
 # Ranks are cut into so many ranges per source; only the range at the cut is sorted by row.
 RANGES = 1024
 SEED = 17
+# The odds of inclusion grow with a document's size to this power; 0 treats all alike.
+LENGTH_POWER = 0.5
+# Steps that halve the interval in which a source's odds lie.
+HALVINGS = 50
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MAX_COPIES) -> DataFrame:
@@ -53,33 +57,68 @@ def _random(seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(2**52)
 
 
-def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MAX_COPIES, seed: int = SEED) -> DataFrame:
+def _length_odds(size: Column, power: float) -> Column:
+    """Odds of a document before its source's factor: equal for sizes with the same number of binary digits."""
+    return F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(size, F.lit(1)))) * power)
+
+
+def odds_factors(sizes: DataFrame, targets: DataFrame, power: float = LENGTH_POWER) -> DataFrame:
+    """``targets`` with ``factor``: times a document's length odds, it gives the odds of one more copy.
+
+    The factor makes the expected words of the sample equal to ``left``. It is
+    found on the words per source and length class, of which there are few.
+    """
+    classes = sizes.where("size > 0").groupBy(F.col("source").alias("s"), _length_odds(F.col("size"), power).alias("odds")).agg(F.sum("size").alias("words"))
+    classes = classes.groupBy("s").agg(F.sort_array(F.collect_list(F.struct("odds", "words"))).alias("classes"))
+    joined = targets.join(classes, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+
+    # Kept off both ends, where nearly all ranks would fall into one range.
+    least = F.col("source_size") / RANGES
+    wanted = F.greatest(least, F.least(F.col("left"), F.col("source_size") - least))
+
+    def halved(bounds: Column, _: Column) -> Column:
+        middle = (bounds["low"] + bounds["high"]) / 2
+        odds = lambda c: F.exp(middle) * c["odds"]
+        words = F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["words"] * odds(c) / (1 + odds(c)))
+        few = words < wanted
+        return F.struct(F.when(few, middle).otherwise(bounds["low"]).alias("low"), F.when(few, bounds["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(-40.0).alias("low"), F.lit(40.0).alias("high"))
+    factor = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), start, halved, lambda bounds: F.exp(bounds["high"]))
+    return joined.withColumn("factor", factor).drop("classes")
+
+
+def mix(
+    sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MAX_COPIES, seed: int = SEED, power: float = LENGTH_POWER
+) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for rows ``doc_id, source, size``.
 
     ``copies`` is how often the mix repeats a document, at most ``most``. The
     same input and seed give the same mix. Null sources form a source of their
-    own; documents of size 0 are never taken. Rows that repeat an id share its
-    fate.
+    own; documents of size 0 are never taken. Rows that repeat an id and size
+    share their fate; those without an id are drawn together.
     """
     targets = source_targets(sizes, weights, most)
     whole = F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
     targets = targets.withColumn("whole", whole.cast("int")).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
-    chance = F.greatest(F.col("left") / F.nullif("source_size", F.lit(0)), F.lit(1e-12))
-    targets = written(targets.withColumn("chance_odds", chance / (1 - chance)))
-    # Within a source the rank is monotone in the random number, so that its ranges cut the rank.
-    drawn = sizes.withColumn("u", _random(seed)).withColumn("range", F.floor(F.col("u") * RANGES))
+    targets = written(odds_factors(sizes, targets, power))
+    # The rank is odds over odds, r; u = r / (1 + r) orders alike and lies between 0 and 1, with the cut near one half.
+    factors = targets.select(F.col("source").alias("s"), "factor")
+    number = _random(seed)
+    rank = number / (1 - number) / (F.col("factor") * _length_odds(F.col("size"), power))
+    drawn = sizes.join(factors, F.col("source").eqNullSafe(F.col("s"))).select(*sizes.columns, (rank / (1 + rank)).alias("u"))
+    drawn = drawn.withColumn("range", F.least(F.floor(F.col("u") * RANGES), F.lit(RANGES - 1)))
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("range")
     ranges = ranges.withColumn("before", F.sum("words").over(upto) - F.col("words"))
-    cut = ranges.join(targets.select(F.col("source").alias("s"), "left", "chance_odds"), F.col("source").eqNullSafe(F.col("s"))).where(
+    cut = ranges.join(targets.select(F.col("source").alias("s"), "left"), F.col("source").eqNullSafe(F.col("s"))).where(
         "before <= left and left < before + words"
     ).drop("s", "words")
     rows = drawn.where("size > 0").alias("d").join(
-        cut.select(F.col("source").alias("s"), F.col("range").alias("r"), "before", "left", "chance_odds"),
+        cut.select(F.col("source").alias("s"), F.col("range").alias("r"), "before", "left"),
         F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")),
     )
-    rank = F.col("u") / (1 - F.col("u")) / F.col("chance_odds")
-    order = Window.partitionBy("source").orderBy(rank, "doc_id")
+    order = Window.partitionBy("source").orderBy("u", "doc_id")
     rows = rows.withColumn("sum", F.col("before") + F.sum("size").over(order))
     # The last document that fits, and the words that are missing after it.
     last = written(
@@ -114,9 +153,14 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, with their columns."""
-    taken = mix(document_sizes(docs)).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, docs["doc_id"] == taken["_mixed_id"])
+    """The documents as often as the mix takes them, with their columns.
+
+    Documents without an id take part like any other, told apart by their texts.
+    """
+    name = id_or_text_hash(docs)
+    sizes = document_sizes(docs.select(name.alias("doc_id"), "source", "text"))
+    taken = mix(sizes).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
+    repeated = docs.join(taken, name == taken["_mixed_id"])
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.text import documents, text_or_empty, written
+from tidemark.llm.text import documents, id_or_text_hash, text_or_empty, written
 
 BITS = 64
 # Larger groups of equal keys are split by further key bits before a task compares them.
@@ -156,9 +156,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one that names it."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """One document of each near-duplicate group: the one that names it.
+
+    That is the one with the smallest id. A document without an id stays only
+    if no document of its group has one. Rows that repeat an id stay together.
+    """
+    name = id_or_text_hash(docs)
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, name == kept["_kept_id"], "left_semi")
 
 
 def document_near_duplicates(spark, source_dir: str) -> DataFrame:

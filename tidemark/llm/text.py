@@ -29,6 +29,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def id_or_text_hash(docs: DataFrame) -> Column:
+    """A document's id; for one without, a hash of its text that lies above usual ids."""
+    return F.coalesce(docs["doc_id"], F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(docs["text"]), 2))
+
+
 def word_count(text: Column) -> Column:
     """Number of words; null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
