@@ -1,4 +1,4 @@
-"""The monitoring job: drift, drift history, outcome maturation, live quality, prediction drift."""
+"""The monitoring job (drift, outcome maturation, live quality, prediction drift), and the alarms raised after it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs import drift, scores
 from tidemark.jobs.common import outcome_rows, predictions, workspace
-from tidemark.plans import outcomes
+from tidemark.plans import alerts, outcomes
 
 
 def monitor_run(spark: SparkSession, source_dir: str, state_dir: str | None = None, log_path: str | None = None) -> DataFrame:
@@ -41,3 +41,22 @@ def monitor_run(spark: SparkSession, source_dir: str, state_dir: str | None = No
                       F.col("status"), F.col("ratio").alias("value")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def monitoring_alerts(
+    spark: SparkSession, source_dir: str, log_path: str | None = None, registry_dir: str | None = None, low: float = 0.5, high: float = 2.0
+) -> DataFrame:
+    """The five conditions that call for a look at the production model, and which of them hold.
+
+    Scores appended at ``log_path``, by earlier sessions too, count like those
+    of the given log; ``registry_dir`` is where this library's versions are kept.
+    """
+    ws = workspace(spark, source_dir)
+    model, version = drift.production_version(ws, registry_dir=registry_dir)
+    ours = (F.col("model_name") == model) & (F.col("version") == F.lit(version).cast("int"))
+    log = predictions(ws, log_path).where(ours)
+    batches = outcomes.score_summary(log).select("reference_date", "scored", "flagged")
+    return alerts.monitoring_alerts(
+        drift.drift_report(spark, source_dir), outcomes.prediction_drift(log), outcomes.live_performance(log, outcome_rows(ws, log_path)),
+        batches, low, high,
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark import contract as C
 from tidemark.jobs.common import last_usage, outcome_rows, predictions, scored_outcomes as _scored, workspace
 from tidemark.operators.ranking import exact_quantiles
-from tidemark.plans import economics, evaluation, outcomes, registry
+from tidemark.plans import economics, evaluation, fairness, outcomes, registry
 from tidemark.plans.outcomes import outcome_name
 from tidemark.sources.storage import path_exists, read_parquet, write_parquet
 
@@ -39,6 +39,13 @@ def expected_value_at_threshold(spark: SparkSession, source_dir: str) -> DataFra
     return out.drop("point")
 
 
+def group_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calibration and missed churners per segment, country and industry of each model."""
+    ws = workspace(spark, source_dir)
+    groups = ws.clean("accounts").select("account_id", "country", "industry")
+    return fairness.group_fairness(_scored(ws).join(groups, "account_id", "left"), ["segment", "country", "industry"])
+
+
 class NoScores(ValueError):
     """The scored set is empty."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import features as feat
-from tidemark.plans import restatement, store_ops, usage_steps
+from tidemark.plans import account_state, restatement, store_ops, usage_steps
 from tidemark.sources import quality
 from tidemark.sources.storage import read_parquet, write_parquet
 from tidemark.sources.tables import RAW_TABLES
@@ -69,6 +69,12 @@ def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return _spine(ws).select("reference_date", "account_id", *feat.label_columns(ws.calendar()))
 
 
+def account_state_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan, seats and billed amount per spine row as they were then, with their changes in 90 days."""
+    ws = _ws(spark, source_dir)
+    return account_state.account_state(_spine(ws), ws.clean("account_events"), ws.clean("invoices"))
+
+
 def usage_account_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Workspace usage rolled up to one row per account and day."""
     return usage_steps.usage_account_day(_ws(spark, source_dir).clean("usage_daily"))

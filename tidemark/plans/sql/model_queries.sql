@@ -539,3 +539,121 @@ nulls AS (SELECT feature, sum(1 - present) AS null_rows FROM mlong GROUP BY feat
 med AS (SELECT feature, median(value) AS fill_value FROM plong WHERE split = 'train' GROUP BY feature)
 SELECT feature, null_rows, null_rows > 0 AS indicator, fill_value
 FROM numeric JOIN nulls USING (feature) LEFT JOIN med USING (feature)
+-- name: group_fairness
+, g AS (
+    SELECT so.*, unnest(['segment', 'country', 'industry']) AS attribute, unnest([so.segment, a.country, a.industry]) AS group_value
+    FROM so LEFT JOIN acc a USING (account_id)
+),
+c AS (
+    SELECT model_name, attribute, group_value, count(*) AS rows, count(*) FILTER (WHERE label) AS positives,
+           count(*) FILTER (WHERE label AND decision) AS caught, avg(probability) AS mean_predicted
+    FROM g GROUP BY ALL
+),
+t AS (SELECT model_name, count(*) FILTER (WHERE label) AS p, count(*) FILTER (WHERE label AND decision) AS tp FROM so GROUP BY ALL)
+SELECT model_name, attribute, group_value, rows, positives, mean_predicted, positives / rows AS observed,
+       positives / rows - mean_predicted AS calibration_gap, caught / nullif(positives, 0) AS recall,
+       caught / nullif(positives, 0) - (tp - caught) / nullif(p - positives, 0) AS recall_difference, positives >= 20 AS evaluable
+FROM c JOIN t USING (model_name)
+-- name: drift_between_periods
+, ql AS (
+    UNPIVOT (
+        SELECT CAST(date_trunc('quarter', reference_date) AS DATE) AS q,
+               CAST(contract_term_months AS DOUBLE) AS contract_term_months, CAST(has_csm AS DOUBLE) AS has_csm,
+               CAST(tenure_days AS DOUBLE) AS tenure_days, CAST(days_to_renewal AS DOUBLE) AS days_to_renewal,
+               CAST(mrr_eur AS DOUBLE) AS mrr_eur, CAST(seats AS DOUBLE) AS seats,
+               CAST(had_downgrade_180d AS DOUBLE) AS had_downgrade_180d, CAST(had_upgrade_180d AS DOUBLE) AS had_upgrade_180d,
+               CAST(active_users_28d_avg AS DOUBLE) AS active_users_28d_avg, CAST(seat_utilisation_28d AS DOUBLE) AS seat_utilisation_28d,
+               CAST(sessions_28d AS DOUBLE) AS sessions_28d, CAST(api_calls_28d AS DOUBLE) AS api_calls_28d,
+               CAST(features_used_28d AS DOUBLE) AS features_used_28d, CAST(usage_trend_28d_vs_90d AS DOUBLE) AS usage_trend_28d_vs_90d,
+               CAST(days_since_last_use AS DOUBLE) AS days_since_last_use, CAST(zero_usage_days_28d AS DOUBLE) AS zero_usage_days_28d,
+               CAST(error_rate_28d AS DOUBLE) AS error_rate_28d, CAST(tickets_90d AS DOUBLE) AS tickets_90d,
+               CAST(tickets_p1_90d AS DOUBLE) AS tickets_p1_90d, CAST(open_tickets AS DOUBLE) AS open_tickets,
+               CAST(avg_resolution_hours_90d AS DOUBLE) AS avg_resolution_hours_90d, CAST(avg_satisfaction_180d AS DOUBLE) AS avg_satisfaction_180d,
+               CAST(late_payments_180d AS DOUBLE) AS late_payments_180d, CAST(failed_payments_90d AS DOUBLE) AS failed_payments_90d,
+               CAST(max_days_overdue_180d AS DOUBLE) AS max_days_overdue_180d, CAST(last_nps_score AS DOUBLE) AS last_nps_score,
+               CAST(days_since_nps AS DOUBLE) AS days_since_nps, CAST(champion_left_180d AS DOUBLE) AS champion_left_180d,
+               CAST(qbr_held_180d AS DOUBLE) AS qbr_held_180d
+        FROM store
+    ) ON COLUMNS(* EXCLUDE (q)) INTO NAME feature VALUE value
+),
+qe AS (
+    SELECT q, feature,
+           list_sort(list_distinct(quantile_cont(value, [0.0, 0.1, 0.2, 0.30000000000000004, 0.4, 0.5,
+               0.6000000000000001, 0.7000000000000001, 0.8, 0.9, 1.0]))) AS edges, count(*) AS n
+    FROM ql GROUP BY q, feature
+),
+qb AS (
+    SELECT e.q AS bq, l.q AS cq, feature, 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x <= l.value)) AS bin, count(*) AS c
+    FROM ql l JOIN qe e USING (feature) WHERE e.q <= l.q GROUP BY ALL
+),
+qp AS (
+    SELECT b.q AS bq, c.q AS cq, b.feature, b.n AS bn, c.n AS cn, b.edges
+    FROM qe b JOIN qe c ON b.feature = c.feature AND b.q < c.q AND b.n >= 50 AND c.n >= 50
+),
+qa AS (SELECT * EXCLUDE (edges), len(edges) AS k, unnest(generate_series(1, greatest(len(edges) - 1, 1))) AS bin FROM qp),
+qs AS (
+    SELECT a.bq, a.cq, a.feature, a.bn, a.cn, a.k, coalesce(x.c, 0) / a.bn + 1e-6 AS e, coalesce(y.c, 0) / a.cn + 1e-6 AS v
+    FROM qa a LEFT JOIN qb x ON x.bq = a.bq AND x.cq = a.bq AND x.feature = a.feature AND x.bin = a.bin
+              LEFT JOIN qb y ON y.bq = a.bq AND y.cq = a.cq AND y.feature = a.feature AND y.bin = a.bin
+),
+qr AS (SELECT bq, cq, feature, bn, cn, CASE WHEN k < 3 THEN 0.0 ELSE sum((v - e) * ln(v / e)) END AS psi FROM qs GROUP BY bq, cq, feature, bn, cn, k)
+SELECT bq AS baseline_quarter, cq AS current_quarter, feature, psi,
+       CASE WHEN psi >= 0.25 THEN 'ALERT' WHEN psi >= 0.10 THEN 'WARN' ELSE 'OK' END AS status, bn AS baseline_n, cn AS current_n
+FROM qr
+-- name: monitoring_alerts
+, j AS (SELECT p.*, oc.churned FROM prediction_log p LEFT JOIN oc USING (account_id, reference_date)),
+lpm AS (SELECT * FROM j WHERE churned IS NOT NULL),
+lpv AS (SELECT model_name, version, probability AS p, count(*) AS c, sum(CAST(churned AS INTEGER)) AS pos FROM lpm GROUP BY ALL),
+lpt AS (
+    SELECT model_name, version, count(churned) AS matched, count(*) FILTER (WHERE churned) AS positives,
+           count(*) FILTER (WHERE churned IS NULL) AS pending,
+           count(*) FILTER (WHERE decision AND churned) AS tp, count(*) FILTER (WHERE decision AND NOT churned) AS fp,
+           avg(power(probability - CAST(churned AS INTEGER), 2)) FILTER (WHERE churned IS NOT NULL) AS brier
+    FROM j GROUP BY ALL
+),
+lpc AS (
+    SELECT *, sum(pos) OVER (PARTITION BY model_name, version ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp_ge,
+           sum(c) OVER (PARTITION BY model_name, version ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_ge,
+           coalesce(sum(c - pos) OVER (PARTITION BY model_name, version ORDER BY p ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+    FROM lpv
+),
+lpr AS (
+    SELECT model_name, version, sum(pos / positives * tp_ge / n_ge) AS pr_auc,
+           sum(pos * (neg_below + 0.5 * (c - pos))) / (any_value(positives) * (any_value(matched) - any_value(positives))) AS roc_auc
+    FROM lpc JOIN lpt USING (model_name, version) GROUP BY model_name, version
+),
+lp AS (SELECT model_name, version, matched, positives,
+       CASE WHEN positives > 0 AND positives < matched THEN pr_auc END AS pr_auc,
+       CASE WHEN positives > 0 AND positives < matched THEN roc_auc END AS roc_auc,
+       CASE WHEN positives > 0 AND positives < matched THEN brier END AS brier,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN positives > 0 THEN tp / positives ELSE 0.0 END AS recall,
+       2350.0 * tp - 350.0 * fp AS realised_value_eur, pending
+FROM lpt LEFT JOIN lpr USING (model_name, version) WHERE matched > 0),
+b AS (
+    SELECT model_name, version, reference_date, avg(probability) AS m, avg(CAST(decision AS DOUBLE)) AS fr, count(*) AS rows
+    FROM prediction_log GROUP BY ALL
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY reference_date DESC) AS pos,
+           sum(rows) OVER (PARTITION BY model_name, version) AS predictions,
+           lead(reference_date) OVER (PARTITION BY model_name, version ORDER BY reference_date DESC) AS ed,
+           lead(m) OVER (PARTITION BY model_name, version ORDER BY reference_date DESC) AS em
+    FROM b
+),
+ours AS (SELECT version FROM prod WHERE model_name = 'churn-risk-60d'),
+rep AS (SELECT psi FROM psi_num UNION ALL SELECT psi FROM psi_cat),
+dr AS (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE psi >= 0.25) END AS alerts, count(*) FILTER (WHERE psi >= 0.10) AS drifting FROM rep),
+pr AS (SELECT max(CASE WHEN ed IS NOT NULL AND em <> 0 THEN round(m / em, 4) END) AS ratio FROM r WHERE pos = 1 AND model_name = 'churn-risk-60d' AND version IN (FROM ours)),
+lv AS (SELECT max(pr_auc - positives / matched) AS gain, max(realised_value_eur) AS worth FROM lp WHERE model_name = 'churn-risk-60d' AND version IN (FROM ours)),
+pl AS (SELECT * FROM prediction_log WHERE model_name = 'churn-risk-60d' AND version IN (FROM ours)),
+fl AS (
+    SELECT avg(CAST(decision AS DOUBLE)) FILTER (WHERE reference_date = (SELECT max(reference_date) FROM pl))
+           / nullif(avg(CAST(decision AS DOUBLE)) FILTER (WHERE reference_date < (SELECT max(reference_date) FROM pl)), 0) AS shift
+    FROM pl
+)
+SELECT 1 AS priority, 'feature_drift' AS condition, CAST(alerts AS DOUBLE) AS value, alerts > 0 AS firing FROM dr
+UNION ALL SELECT 2, 'unexplained_score_drift', ratio, CASE WHEN ratio IS NOT NULL THEN (ratio < 0.5 OR ratio > 2) AND drifting = 0 END FROM pr, dr
+UNION ALL SELECT 3, 'ranking_lost', gain, gain < 0 FROM lv
+UNION ALL SELECT 4, 'flag_rate_shift', shift, shift < 0.5 OR shift > 2 FROM fl
+UNION ALL SELECT 5, 'negative_value', worth, worth < 0 FROM lv

@@ -176,3 +176,33 @@ SELECT reference_date, 'active_users_28d_avg' AS feature, CAST(known.active_user
 SELECT reference_date, feature, count(*) AS accounts, count(*) FILTER (WHERE known IS DISTINCT FROM final) AS restated,
        count(*) FILTER (WHERE known IS NULL AND final IS NOT NULL) AS appeared
 FROM sides GROUP BY reference_date, feature
+-- name: account_state_asof
+, ch AS (
+    SELECT account_id, occurred_at, occurred_at || coalesce(event_id, '') AS o,
+           CASE WHEN event_type LIKE 'seat%' AND json_type(detail, '$.seats_before') LIKE '%BIGINT' AND json_type(detail, '$.seats_after') LIKE '%BIGINT'
+                THEN [CAST(detail->>'$.seats_before' AS INTEGER), CAST(detail->>'$.seats_after' AS INTEGER)] END AS s,
+           CASE WHEN event_type LIKE 'plan%' AND json_type(detail, '$.from_plan') = 'VARCHAR' AND json_type(detail, '$.to_plan') = 'VARCHAR'
+                THEN [detail->>'$.from_plan', detail->>'$.to_plan'] END AS p
+    FROM events_c WHERE event_type IN ('seat_increase', 'seat_decrease', 'plan_upgrade', 'plan_downgrade')
+),
+days AS (
+    SELECT reference_date, account_id, signup_date, seats, plan, back, CAST(reference_date - back AS DATE) AS x
+    FROM (SELECT *, unnest([0, 90]) AS back FROM spine)
+),
+st AS (
+    SELECT d.reference_date, d.account_id, d.signup_date, d.back,
+           coalesce(arg_max(s[2], o) FILTER (WHERE s IS NOT NULL AND occurred_at < x), arg_min(s[1], o) FILTER (WHERE s IS NOT NULL AND occurred_at >= x), d.seats) AS seats,
+           coalesce(arg_max(p[2], o) FILTER (WHERE p IS NOT NULL AND occurred_at < x), arg_min(p[1], o) FILTER (WHERE p IS NOT NULL AND occurred_at >= x), d.plan) AS plan
+    FROM days d LEFT JOIN ch USING (account_id) GROUP BY d.reference_date, d.account_id, d.signup_date, d.back, d.seats, d.plan
+),
+bi AS (
+    SELECT d.reference_date, d.account_id, d.back, arg_max(amount_eur, issued_at || coalesce(invoice_id, '')) AS billed
+    FROM days d JOIN invoices_c i ON i.account_id = d.account_id AND i.amount_eur > 0 AND i.issued_at < d.x GROUP BY ALL
+)
+SELECT n.reference_date, n.account_id, n.plan, n.seats,
+       CASE WHEN n.signup_date < n.reference_date - 90 THEN n.seats - w.seats END AS seats_change_90d,
+       b.billed AS billed_eur, 100.0 * (b.billed - c.billed) / CAST(c.billed AS DOUBLE) AS billed_change_90d_pct
+FROM st n JOIN st w ON n.reference_date = w.reference_date AND n.account_id = w.account_id AND w.back = 90
+LEFT JOIN bi b ON b.reference_date = n.reference_date AND b.account_id = n.account_id AND b.back = 0
+LEFT JOIN bi c ON c.reference_date = n.reference_date AND c.account_id = n.account_id AND c.back = 90
+WHERE n.back = 0
