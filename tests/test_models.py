@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 from tidemark import contract as C
 from tidemark.jobs import serving, training
 from tidemark.operators.ranking import roc_auc
+from tidemark.plans import model
 from tidemark.plans.model import stopping_round
 
 
@@ -33,6 +34,27 @@ def test_boosting_waits_before_it_stops(spark, source):
     assert roc_auc(scores, [], "probability", "label").first()["auc"] > 0.7
 
 
+def test_boosting_is_fitted_once(spark, monkeypatch):
+    """No round is fitted twice, and the model ends at the round that is best on the hold-out rows."""
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(Vectors.dense(i % 10, i % 7), float(i % 10 > 4 or i % 7 == 0), 1.0, i % 6 == 0) for i in range(600)]
+    vectors = spark.createDataFrame(rows, ["features", "_y", "_w", "_holdout"])
+    fitted = []
+    monkeypatch.setattr(model, "MAX_ROUNDS", 6)
+    monkeypatch.setattr(model, "boosted_trees", lambda rounds, make=model.boosted_trees: fitted.append(rounds) or make(rounds))
+    monkeypatch.setattr(model, "stopping_round", lambda losses: 4)
+    kept = model.fit_boosted(vectors, model.FEW_ROWS)
+    assert fitted == [6] and kept.getNumTrees == 4
+    shorter = model.boosted_trees(4).fit(vectors.where("not _holdout"))
+    scores = [[r[0][1] for r in m.transform(vectors).select("probability").collect()] for m in (kept, shorter)]
+    assert scores[0] == scores[1]
+
+
+def test_passes_over_few_rows_start_few_tasks():
+    assert [model.pass_tasks(n, 12) for n in (10, 80_000, 5_000_000, 50_000_000)] == [1, 3, 12, 100]
+
+
 def test_calibration_keeps_brier(spark, source):
     def brier(df):
         return df.agg(F.avg(F.pow(F.col("probability") - F.col("label").cast("double"), 2))).first()[0]
