@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tests.conftest import data_dir
 from tidemark.plans import features as feat
+from tidemark.sources.clean import distinct_rows
 from tidemark.sources.workspace import Workspace
 
 
@@ -18,3 +21,16 @@ def test_store_plan_has_no_product_joins_and_prunes_columns(spark):
     assert not any("loaded_at" in s or "company_name" in s or "detail" in s for s in scans)
     # Clean tables are read from their keep partition only.
     assert all("rule" not in s or "PartitionFilters" in s for s in scans)
+
+
+def test_usage_rows_are_counted_after_their_shuffle_only(spark):
+    """Counting before it as well would keep nearly every row of a file in memory."""
+    rows = [("A1", "W1", dt.date(2024, 1, 5), 3), ("A1", "W1", dt.date(2024, 1, 5), 3), ("A1", None, None, 3)]
+    usage = spark.createDataFrame(rows, "account_id string, workspace_id string, usage_date date, sessions int")
+    distinct = distinct_rows("usage_daily", usage)
+    assert sorted(r["copies"] for r in distinct.collect()) == [1, 2]
+    assert distinct.columns == [*usage.columns, "copies"]
+    plan = distinct._jdf.queryExecution().sparkPlan().toString()
+    prepared = distinct._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Aggregate" in plan and prepared.count("Exchange") == 1
+    assert "Aggregate" not in prepared[prepared.index("Exchange"):]
