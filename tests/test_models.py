@@ -34,8 +34,8 @@ def test_boosting_waits_before_it_stops(spark, source):
     assert roc_auc(scores, [], "probability", "label").first()["auc"] > 0.7
 
 
-def test_boosting_is_fitted_once(spark, monkeypatch):
-    """No round is fitted twice, and the model ends at the round that is best on the hold-out rows."""
+def test_boosting_grows_while_it_looks_for_its_rounds(spark, monkeypatch):
+    """One fit on the rows without hold-out, one on all rows, which ends at the best round."""
     from pyspark.ml.linalg import Vectors
 
     rows = [(Vectors.dense(i % 10, i % 7), float(i % 10 > 4 or i % 7 == 0), 1.0, i % 6 == 0) for i in range(600)]
@@ -44,9 +44,9 @@ def test_boosting_is_fitted_once(spark, monkeypatch):
     monkeypatch.setattr(model, "MAX_ROUNDS", 6)
     monkeypatch.setattr(model, "boosted_trees", lambda rounds, make=model.boosted_trees: fitted.append(rounds) or make(rounds))
     monkeypatch.setattr(model, "stopping_round", lambda losses: 4)
-    kept = model.fit_boosted(vectors, model.FEW_ROWS)
-    assert fitted == [6] and kept.getNumTrees == 4
-    shorter = model.boosted_trees(4).fit(vectors.where("not _holdout"))
+    [kept] = model.fit_boosted(vectors, model.FEW_ROWS, [vectors])
+    assert fitted == [6, 6] and kept.getNumTrees == 4
+    shorter = model.boosted_trees(4).fit(vectors)
     scores = [[r[0][1] for r in m.transform(vectors).select("probability").collect()] for m in (kept, shorter)]
     assert scores[0] == scores[1]
 
