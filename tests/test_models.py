@@ -55,6 +55,23 @@ def test_passes_over_few_rows_start_few_tasks():
     assert [model.pass_tasks(n, 12) for n in (10, 80_000, 5_000_000, 50_000_000)] == [1, 3, 12, 100]
 
 
+def test_folds_are_dealt_once_for_all_fits(spark, monkeypatch):
+    """Fits pass over their rows many times, so these are read as written, not ranked again."""
+    rows = [("2024-01-01", f"A{i:02}", i % 4 == 0) for i in range(24)]
+    train = spark.createDataFrame(rows, "reference_date string, account_id string, label boolean")
+    seen = []
+
+    def stop(parts, *others):
+        seen.extend(parts)
+        raise InterruptedError
+
+    monkeypatch.setattr(model, "fit_parts", stop)
+    with pytest.raises(InterruptedError):
+        model.fit_calibrated(train, "logistic")
+    assert [p.count() for p in seen] == [16, 16, 16]
+    assert all("Exchange" not in p._jdf.queryExecution().executedPlan().toString() for p in seen)
+
+
 def test_calibration_keeps_brier(spark, source):
     def brier(df):
         return df.agg(F.avg(F.pow(F.col("probability") - F.col("label").cast("double"), 2))).first()[0]
