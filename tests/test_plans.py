@@ -6,6 +6,7 @@ import datetime as dt
 
 from tests.conftest import data_dir
 from tidemark.plans import features as feat
+from tidemark.plans.usage_steps import counted_account_days
 from tidemark.sources.clean import distinct_rows
 from tidemark.sources.workspace import Workspace
 
@@ -34,3 +35,14 @@ def test_usage_rows_are_counted_after_their_shuffle_only(spark):
     prepared = distinct._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert "Aggregate" in plan and prepared.count("Exchange") == 1
     assert "Aggregate" not in prepared[prepared.index("Exchange"):]
+
+
+def test_account_days_are_counted_in_one_shuffle(spark):
+    day = dt.date(2024, 1, 5)
+    rows = [("A1", "W1", day, 3, 4, 5, 1, 0), ("A1", "W2", day, 1, 1, None, 2, 1), ("A1", "W2", day, 1, 2, 1, None, 0), ("A2", "W3", None, 1, 1, 1, 1, 0)]
+    columns = "active_users int, sessions int, api_calls bigint, features_used int, error_events int"
+    usage = spark.createDataFrame(rows, f"account_id string, workspace_id string, usage_date date, {columns}")
+    days = counted_account_days(usage)
+    assert sorted(tuple(r) for r in days.collect()) == [("A1", day, 5, 7, 6, 2, 1, 2), ("A2", None, 1, 1, 1, 1, 0, 1)]
+    plan = days._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
