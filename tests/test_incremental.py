@@ -16,7 +16,7 @@ from tidemark.plans import features as feat
 from tidemark.plans import store_ops
 from tidemark.plans.usage_steps import usage_account_day
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import loads
+from tidemark.streaming import deltas, loads
 
 
 def test_usage_stream_restart_counts_once(spark):
@@ -46,6 +46,20 @@ def test_usage_stream_restart_counts_once(spark):
     assert ("A2", D(2023, 1, 2)) not in rows and ("A2", D(2023, 1, 3)) not in rows
 
 
+def test_stream_state_grows_in_number_of_partitions(spark, monkeypatch):
+    """A large table gets more state partitions, not larger ones, and a restart keeps their number."""
+    source = write_source(spark, {"accounts": [account("A1", D(2022, 1, 1))], "usage_daily": daily_usage("A1", D(2023, 1, 1), 30)})
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for size in (500, 50):
+        monkeypatch.setattr(deltas, "STATE_PARTITION_BYTES", size)
+        assert loads.usage_stream_rollup(spark, source, f"{state}/t", f"{state}/c").count() == 30
+        partitions = len([name for name in os.listdir(f"{state}/c/state/0") if name.isdigit()])
+        assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if size == 500:
+            first = partitions
+    assert partitions == first
+
+
 def test_stream_rollup_equals_batch_rollup_without_late_rows(spark):
     source = data_dir("sf0.001")
     from tidemark.jobs import streams

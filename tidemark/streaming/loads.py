@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.calendar import MICROS_PER_DAY
 from tidemark.sources.clean import USAGE_COUNTS
 from tidemark.sources.tables import SCHEMAS, read_table
-from tidemark.streaming.deltas import compact, read_deltas, read_stream, run_to_deltas
+from tidemark.streaming.deltas import compact, read_deltas, read_stream, run_to_deltas, state_session
 
 MAX_LATENESS_DAYS = 60
 
@@ -71,8 +71,9 @@ def usage_stream_rollup(
     keeps the rows of each account-day in its state store, so copies count once
     whenever they arrive, and a restart goes on from the last finished batch.
     """
-    accounts = read_table(spark, source_dir, "accounts")
-    stream = usage_rows(read_stream(spark, source_dir, "usage_daily"), accounts)
+    session = state_session(spark, source_dir, "usage_daily")
+    accounts = read_table(session, source_dir, "accounts")
+    stream = usage_rows(read_stream(session, source_dir, "usage_daily"), accounts)
     run_to_deltas(usage_days(stream), table_dir, checkpoint_dir, lambda batch: batch, output_mode="update")
     compact(spark, table_dir, USAGE_DAYS, newest_days, compact_after)
     return newest_days(read_deltas(spark, table_dir, USAGE_DAYS)).drop("rows")
