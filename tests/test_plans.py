@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.build import usage, write_source
 from tests.conftest import data_dir
 from tidemark.plans import features as feat
 from tidemark.plans.usage_steps import counted_account_days
+from tidemark.sources import storage
 from tidemark.sources.clean import distinct_rows
+from tidemark.sources.tables import table_path
 from tidemark.sources.workspace import Workspace
 
 
@@ -37,6 +40,16 @@ def test_usage_rows_are_counted_after_their_shuffle_only(spark):
     assert "Aggregate" not in prepared[prepared.index("Exchange"):]
 
 
+def test_larger_usage_is_cleaned_in_more_tasks(spark, monkeypatch):
+    """With the session's own number of tasks, those of a large table spill."""
+    folder = write_source(spark, {"usage_daily": [usage(f"A{i}", dt.date(2024, 1, 5)) for i in range(500)] * 2})
+    rows = spark.read.parquet(table_path(folder, "usage_daily"))
+    monkeypatch.setattr(storage, "TASK_BYTES", storage.file_bytes(rows) // 9)
+    distinct = distinct_rows("usage_daily", rows)
+    assert distinct.rdd.getNumPartitions() == 10 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert distinct.count() == distinct.where("copies = 2").count() == 500
+
+
 def test_account_days_are_counted_in_one_shuffle(spark):
     day = dt.date(2024, 1, 5)
     rows = [("A1", "W1", day, 3, 4, 5, 1, 0), ("A1", "W2", day, 1, 1, None, 2, 1), ("A1", "W2", day, 1, 2, 1, None, 0), ("A2", "W3", None, 1, 1, 1, 1, 0)]
