@@ -8,11 +8,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tests.llm.rows import TEXTS, docs
 from tidemark.llm import mixing, packing
-from tidemark.llm.tokens import WordTokenizer
+from tidemark.llm.tokens import WordTokenizer, shared_tokenizer
 
 
 def targets_by_hand(sizes: dict, weights=(5, 2, 1)) -> dict:
@@ -123,3 +123,12 @@ def test_runs_of_mixed_white_space_get_the_librarys_ids():
     texts = ["a \u00a0 \u00a0 b", "x\n \ny"] + ["".join(pick.choice(parts) for _ in range(pick.randrange(30))) for _ in range(3000)]
     for text in texts:
         assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_tasks_of_a_process_share_their_words(tmp_path):
+    path = tmp_path / "vocabulary.json"
+    path.write_text(Tokenizer(models.BPE()).to_str())
+    first = shared_tokenizer(str(path))
+    assert shared_tokenizer(str(path)) is first
+    os.utime(path, ns=(0, 0))
+    assert shared_tokenizer(str(path)) is not first

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import documents, text_or_empty
-from tidemark.llm.tokens import WordTokenizer
+from tidemark.llm.tokens import shared_tokenizer
 
 CAPACITY = 1024
 # Documents packed together; a block's sequences are independent of other blocks.
@@ -76,7 +76,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_co
         raise ValueError("capacity must be a power of two")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         end = END_ID.to_bytes(4, "little")
         base = TaskContext.get().partitionId() << 40
         for batch in batches:

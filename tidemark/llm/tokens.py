@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 CACHE_WORDS = 1_000_000
 # Plain Latin letters, then punctuation, then perhaps a line break and the next
@@ -76,3 +77,13 @@ class WordTokenizer:
                 return self.whole(text)
             rest = b"".join([self._word(word) for word in words])
         return (self.whole(first) if first else b"") + rest
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, changed: int) -> WordTokenizer:
+    return WordTokenizer(path)
+
+
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps its words from one task to the next."""
+    return _tokenizer(path, os.stat(path).st_mtime_ns)
