@@ -6,11 +6,12 @@ import datetime as dt
 
 from tests.build import usage, write_source
 from tests.conftest import data_dir
+from tidemark.operators.calendar import make_calendar
 from tidemark.plans import features as feat
-from tidemark.plans.usage_steps import counted_account_days
+from tidemark.plans.usage_steps import counted_account_days, usage_steps
 from tidemark.sources import storage
 from tidemark.sources.clean import distinct_rows
-from tidemark.sources.tables import table_path
+from tidemark.sources.tables import SCHEMAS, table_path
 from tidemark.sources.workspace import Workspace
 
 
@@ -50,6 +51,14 @@ def test_larger_usage_is_cleaned_in_more_tasks(spark, monkeypatch):
     assert distinct.count() == distinct.where("copies = 2").count() == 500
 
 
+def test_usage_steps_are_summed_in_one_shuffle(spark):
+    day = dt.date(2024, 1, 5)
+    rows = [usage("A1", day), usage("A1", day, workspace="W2"), usage("A1", day + dt.timedelta(days=1)), usage("A2", day)]
+    steps = usage_steps(spark.createDataFrame(rows, SCHEMAS["usage_daily"]), make_calendar(day, day + dt.timedelta(days=200), 120, 14))
+    assert sorted((r.account_id, r.all_n, r.all_users) for r in steps.collect()) == [("A1", 2, 9), ("A2", 1, 3)]
+    assert steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 def test_account_days_are_counted_in_one_shuffle(spark):
     day = dt.date(2024, 1, 5)
     rows = [("A1", "W1", day, 3, 4, 5, 1, 0), ("A1", "W2", day, 1, 1, None, 2, 1), ("A1", "W2", day, 1, 2, 1, None, 0), ("A2", "W3", None, 1, 1, 1, 1, 0)]
