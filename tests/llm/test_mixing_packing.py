@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from tests.llm.rows import TEXTS, docs
 from tidemark.llm import mixing, packing
@@ -125,6 +125,21 @@ def test_runs_of_mixed_white_space_get_the_librarys_ids():
         assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_words_need_no_splitting(tmp_path, monkeypatch):
+    """Plain words and marks go straight to the merges, unless the vocabulary normalises its texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "First plain words, Überréaliste (so);\nNext ones -- it's 7 ok."
+    words, split = WordTokenizer(path), []
+    monkeypatch.setattr(words, "whole", lambda part, whole=words.whole: split.append(part) or whole(part))
+    tokenizer = Tokenizer.from_file(path)
+    assert np.frombuffer(words.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert split == [" (so);\nNext", " --", " it's", " 7", "First"]
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.save(str(tmp_path / "lower.json"))
+    lower = WordTokenizer(str(tmp_path / "lower.json"))
+    assert np.frombuffer(lower.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_tasks_of_a_process_share_their_words(tmp_path):
     path = tmp_path / "vocabulary.json"
     path.write_text(Tokenizer(models.BPE()).to_str())
