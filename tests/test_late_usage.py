@@ -25,6 +25,12 @@ def test_versions_of_an_account_day(spark):
     ]
 
 
+def test_versions_take_one_shuffle(spark):
+    versions = account_day_versions(spark.createDataFrame([usage("A", D(2023, 3, 1))], SCHEMAS["usage_daily"]))
+    active = versions.where("active_users > 0").groupBy("account_id", "month", "usage_date").count()
+    assert active._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_rows_landed_on_the_reference_date_were_known(spark):
     """The only reference date is 2023-05-01, 120 days after the first usage."""
     r = D(2023, 5, 1)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidemark import contract as C
 from tidemark.operators.calendar import Calendar
 from tidemark.plans.features import KEY, usage_feature_columns
+from tidemark.sources.storage import deal
+
+ACCOUNT_DAY = ("account_id", "month", "usage_date")
 
 USAGE_FEATURES = (
     "active_users_28d_avg", "seat_utilisation_28d", "sessions_28d", "api_calls_28d", "features_used_28d",
@@ -26,17 +29,24 @@ def account_day_versions(clean_usage: DataFrame) -> DataFrame:
     """Account-day totals as they stood from ``known_from`` until the day before ``known_until``.
 
     Both are days of loading; ``known_until`` is null for the totals of today.
-    Rows that landed on the same day make one version.
+    Rows that landed on the same day make one version. Rows are dealt by account
+    and month once, which serves the sums, the order of the versions and later
+    groups per day, and leaves few rows per account to send on to its windows.
     """
-    landed = clean_usage.groupBy("account_id", "usage_date", F.to_date("loaded_at").alias("known_from")).agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in ("active_users", "sessions", "api_calls", "error_events")],
+    counts = ("active_users", "sessions", "api_calls", "error_events")
+    rows = clean_usage.select(
+        "account_id", F.trunc("usage_date", "month").alias("month"), "usage_date",
+        F.to_date("loaded_at").alias("known_from"), *counts, "features_used",
+    )
+    landed = deal(rows, "account_id", "month").groupBy(*ACCOUNT_DAY, "known_from").agg(
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in counts],
         F.max(F.coalesce(F.col("features_used"), F.lit(0))).alias("features_used"),
     )
-    order = Window.partitionBy("account_id", "usage_date").orderBy("known_from")
+    order = Window.partitionBy(*ACCOUNT_DAY).orderBy("known_from")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return landed.select(
-        "account_id", "usage_date", "known_from", F.lead("known_from").over(order).alias("known_until"),
-        *[F.sum(c).over(so_far).alias(c) for c in ("active_users", "sessions", "api_calls", "error_events")],
+        *ACCOUNT_DAY, "known_from", F.lead("known_from").over(order).alias("known_until"),
+        *[F.sum(c).over(so_far).alias(c) for c in counts],
         F.max("features_used").over(so_far).alias("features_used"),
     )
 
@@ -77,7 +87,7 @@ def last_use_known_and_final(spine_keys: DataFrame, versions: DataFrame, cal: Ca
     Activity never goes away with later rows, so an active day is known from its
     first active version on. Days are folded per account and day of appearance.
     """
-    active = versions.where("active_users > 0").groupBy("account_id", "usage_date").agg(F.min("known_from").alias("known_from"))
+    active = versions.where("active_users > 0").groupBy(*ACCOUNT_DAY).agg(F.min("known_from").alias("known_from"))
     # At a reference date, days before it count, and so do loads on the date itself.
     seen_after = F.greatest(F.col("usage_date"), F.date_sub("known_from", 1))
     parts = [
